@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 DIALECT = {
@@ -37,10 +38,7 @@ def read_csv(
 
 def write_csv(rows: DataFrame, folder: str, rows_per_file: int = 2_000_000) -> None:
     """Write a new folder of files, each small enough for one task to read back."""
-    writer = rows.write.options(
-        **DIALECT,
-        emptyValue="",
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
-        maxRecordsPerFile=rows_per_file,
-    )
-    writer.csv(folder)
+    # As text a time has a space before the hour, and a fraction of a second only where it has one.
+    times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    spelled = rows.withColumns({name: F.col(name).cast("string") for name in times})
+    spelled.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(folder)

@@ -1,5 +1,6 @@
 """Run a stream into a store exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +22,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query copies the session's settings when it starts, so starts take turns.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -82,7 +86,7 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(deliver).trigger(**trigger)
-    with _defaults(store.spark, _STATE_SETTINGS):
+    with _STARTING, _defaults(store.spark, _STATE_SETTINGS):
         query = writer.start(checkpointLocation=child(store.root, "_streams", name))
     try:
         query.awaitTermination()
