@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import start_session, write_inputs
+from tests.support import campaign, customers, purchase, start_session, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +36,27 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def thirteen(tmp_path_factory) -> str:
+    """Thirteen purchases whose reports can be worked out by hand. Campaign D sells nothing."""
+    baskets = {
+        "c1": [("A", 100), ("A", 50), ("B", 30), (None, 40)],
+        "c2": [("B", 80), (None, 20), (None, 60), (None, 70)],
+        "c3": [("A", 60), ("B", 90), ("C", 120)],
+        "c4": [(None, 10)],
+        "c5": [(None, 55)],
+    }
+    bought = [(customer, *item) for customer, items in baskets.items() for item in items]
+    return write_inputs(
+        tmp_path_factory.mktemp("thirteen"),
+        purchases=[purchase(number, *row) for number, row in enumerate(bought)],
+        customers=customers(*baskets),
+        campaigns=[
+            campaign("A", "search", 1000),
+            campaign("B", "social", 500),
+            campaign("C", "search", 200),
+            campaign("D", "email", 300),
+        ],
+    )
