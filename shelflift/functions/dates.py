@@ -21,6 +21,9 @@ class Period:
         if self.end < self.start:
             raise ValueError(f"the period ends on {self.end}, before it starts on {self.start}")
 
+    def __str__(self) -> str:
+        return f"{self.start} to {self.end}"
+
     @classmethod
     def year(cls, year: int) -> "Period":
         return cls(date(year, 1, 1), date(year, 12, 31))

@@ -13,6 +13,14 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def first_rows(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Of each batch, the first row for every value of ``keys``."""
+    for batch in batches:
+        numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+        yield batch.take(firsts["row_min"].combine_chunks())
+
+
 def shared_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each batch of rows that list their sets, how many rows each two sets have in common.
 

@@ -36,6 +36,7 @@ from shelflift.plans.ingest.csv_deliveries import (
 )
 from shelflift.plans.ingest.extracts import (
     dashboard_csv_extract,
+    purchases_of_arm,
     purchases_with_ad_channel,
     purchases_with_campaign,
 )
@@ -112,6 +113,7 @@ from shelflift.plans.warehouse.full_load import (
     star_schema_load,
     warehouse_row_counts,
 )
+from shelflift.plans.warehouse.previews import purchase_calendar, purchase_keys, purchase_numbers
 from shelflift.streaming.attribution import stream_campaign_daily_revenue, stream_linear_mta
 from shelflift.streaming.ingest import stream_fact_ingest, stream_feed_upsert
 from shelflift.streaming.monitors import stream_exposure_share, stream_lift_monitor
@@ -188,8 +190,12 @@ __all__ = [
     "product_csv_load",
     "product_dimension_load",
     "propensity_weighted_lift",
+    "purchase_calendar",
     "purchase_credits",
     "purchase_csv_ingest",
+    "purchase_keys",
+    "purchase_numbers",
+    "purchases_of_arm",
     "purchases_with_ad_channel",
     "purchases_with_campaign",
     "raked_aov_lift",

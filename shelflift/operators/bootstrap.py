@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelflift.functions import kernels
 from shelflift.operators.ordering import number_rows
+from shelflift.session import shuffle_partitions
 
 BLOCK_SIZE = 8_192
 
@@ -41,8 +42,7 @@ def bootstrap_sums(
         return drawn.assign(resample=np.arange(ORIGINAL, resamples, dtype=np.int32))
 
     # Drawing costs far more than the bytes suggest, so adaptive execution must not merge tasks.
-    session = units.sparkSession
-    tasks = min(count // block_size + 1, int(session.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(count // block_size + 1, shuffle_partitions(units.sparkSession))
     blocks = numbered.drop(key).withColumn("block", F.expr(f"int(unit div {block_size})"))
     schema = ", ".join([*(f"{name} bigint" for name in names), "resample int"])
     partial = blocks.repartitionById(tasks, "block").groupBy("block").applyInPandas(draw, schema)

@@ -1,6 +1,6 @@
 """The constraints that a database would enforce on insert, as queries for their violations."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from shelflift.functions.money import revenue_sum
 from shelflift.operators.attribution import campaign_credits, credit_tiers, customer_totals
 from shelflift.operators.constraints import union_all
-from shelflift.sources.scratch import stage
+from shelflift.sources.scratch import staged
 from shelflift.sources.store import Change
 
 # Postings are appended; after this many, the ledger is netted into one folder again.
-POSTINGS_PER_COMPACTION = 64
+POSTINGS_PER_COMPACTION = 24
 
 
 def post(
@@ -35,10 +35,12 @@ def post(
         change.replace(ledger, _balances(entries))
         change.replace(tiers, credit_tiers(change.read(ledger)))
     else:
-        entries = stage(entries)
-        history = stage(change.read(ledger).join(entries, "customer_id", "semi"))
-        change.replace(tiers, _restated(change.read(tiers), history, entries))
-        change.append(ledger, entries)
+        with (
+            staged(entries) as posted,
+            staged(change.read(ledger).join(posted, "customer_id", "semi")) as history,
+        ):
+            change.replace(tiers, _restated(change.read(tiers), history, posted))
+            change.append(ledger, posted)
         if len(change.folders(ledger)) > POSTINGS_PER_COMPACTION:
             change.replace(ledger, _balances(change.read(ledger)))
     return campaign_credits(change.read(tiers))

@@ -26,6 +26,9 @@ FEATURES = (
 # Text columns that a code book turns into the numbers ``<name>_enc``.
 CODED = ("loyalty_tier", "product_category")
 
+# The features before coding.
+TRAITS = tuple(name.removesuffix("_enc") for name in FEATURES)
+
 
 def customer_traits(customers: DataFrame) -> DataFrame:
     """The customers whose profile is complete enough to learn from, with its features."""
@@ -83,17 +86,12 @@ def code_book(
     return counts.select("feature", "value", code.alias("code"), "example_count")
 
 
-def encode(
-    rows: DataFrame,
-    book: DataFrame,
-    coded: Sequence[str] = CODED,
-    spread_by: str = "transaction_id",
-) -> DataFrame:
+def encode(rows: DataFrame, book: DataFrame, coded: Sequence[str] = CODED) -> DataFrame:
     """Replace coded text by its number from a stored code book; null for a value not in it."""
     encoded = rows
     for name in coded:
         codes = book.where(F.col("feature") == name).select(
             F.col("value").alias(name), F.col("code").alias(f"{name}_enc")
         )
-        encoded = lookup(encoded, codes, name, profile=rows, spread_by=spread_by)
+        encoded = lookup(encoded, codes, name, profile=rows, spread_by=F.struct(*rows.columns))
     return encoded.drop(*coded)

@@ -56,14 +56,26 @@ def first_running_campaign(
     The choice is made once per day and matching value, not once per purchase.
     """
     keys = ["day", *matching]
-    choices = schedule.groupBy(*keys).agg(
-        F.min("campaign_id").alias("tagged_campaign_id"), F.count("*").alias("eligible_campaigns")
-    )
-    return _lookup_by_day(purchases, choices, keys, "left", days).select(
-        *purchases.columns,
-        "tagged_campaign_id",
-        F.col("tagged_campaign_id").isNotNull().alias("tagged_exposed"),
-        or_zero("eligible_campaigns").alias("eligible_campaigns"),
+    choices = schedule.groupBy(*keys).agg(*_choice())
+    return _tags(_lookup_by_day(purchases, choices, keys, "left", days))
+
+
+def first_eligible_campaign(purchases: DataFrame, pairs: DataFrame, eligible: Column) -> DataFrame:
+    """Tag each purchase with the lowest of its ``running_campaigns`` that meets any condition."""
+    choices = pairs.where(eligible).groupBy("transaction_id").agg(*_choice())
+    return _tags(purchases.select("transaction_id").join(choices, "transaction_id", "left"))
+
+
+def _choice() -> list[Column]:
+    return [F.min("campaign_id").alias("lowest"), F.count("*").alias("candidates")]
+
+
+def _tags(chosen: DataFrame) -> DataFrame:
+    return chosen.select(
+        "transaction_id",
+        F.col("lowest").alias("tagged_campaign_id"),
+        F.col("lowest").isNotNull().alias("tagged_exposed"),
+        or_zero("candidates").alias("eligible_campaigns"),
     )
 
 

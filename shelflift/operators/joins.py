@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelflift.session import shuffle_partitions
+
 # Every key outside the busiest 100 holds under 1% of the rows, which adaptive execution evens out.
 _HOT_KEYS = 100
 _PROFILE_FRACTION = 0.01
@@ -26,7 +28,7 @@ def fits_broadcast(table: DataFrame, row_count: int | None = None) -> bool:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The busiest values of a column, judged from a sample. They steer load, never results."""
+    """The busiest values of a column, estimated from a sample. They steer load, never results."""
     sampled = rows.select(key).sample(_PROFILE_FRACTION, seed=0).where(F.col(key).isNotNull())
     busiest = sampled.groupBy(key).count().orderBy(F.desc("count"), key).limit(_HOT_KEYS)
     return [row[key] for row in busiest.collect()]
@@ -39,7 +41,7 @@ def lookup(
     how: str = "left",
     *,
     profile: DataFrame | None = None,
-    spread_by: str = "transaction_id",
+    spread_by: Column | str = "transaction_id",
     table_rows: int | None = None,
 ) -> DataFrame:
     """Equi-join ``rows`` to ``table``; ``how`` is left, inner, semi or anti.
@@ -54,7 +56,7 @@ def lookup(
 
     lead = F.col(keys[0])
     hot = lead.isin(hot_keys(rows if profile is None else profile, keys[0]))
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salt = F.when(lead.isNull() | hot, F.pmod(F.xxhash64(spread_by), salts)).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
     salted = rows.withColumn("_salt", salt.cast("int"))

@@ -88,7 +88,7 @@ def merge_dimension(change: Change, dimension: Dimension, incoming: DataFrame) -
 def with_surrogate_keys(
     changed: DataFrame, stored: DataFrame, key: str, surrogate_key: str
 ) -> DataFrame:
-    """``differences`` as rows of ``stored``: updates keep their number, inserts get the next ones."""
+    """``differences`` as rows of ``stored``: updates keep their number, inserts count on."""
     values = [name for name in stored.columns if name != surrogate_key]
     is_new = F.col("change") == INSERTED
     inserted = number_rows(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflift.functions.money import or_zero
+from shelflift.session import shuffle_partitions
 from shelflift.sources.scratch import stage
 
 # monotonically_increasing_id keeps the position within a partition in its lowest 33 bits.
@@ -65,7 +66,8 @@ def _before(
     )
     within_slice = aggregate(value).over(earlier.partitionBy("_slice").orderBy(*order))
     return (
-        sliced.withColumn("_within", within_slice)
+        sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+        .withColumn("_within", within_slice)
         .join(F.broadcast(carried), "_slice")
         .select(*rows.columns, combine(F.col("_carried"), F.col("_within")).alias(name))
     )

@@ -60,11 +60,16 @@ def dated_outside(period: Period) -> Rules:
     }
 
 
+def reason(rules: Rules) -> Column:
+    """All the rules that a row breaks, as text; null if it breaks none."""
+    broken = F.concat_ws("; ", *(F.when(rule, text) for text, rule in rules.items()))
+    return F.nullif(broken, F.lit(""))
+
+
 def screen(rows: DataFrame, rules: Rules) -> Screened:
-    """Split rows by rules that are never null. ``reason`` lists all that a row breaks."""
+    """Split rows by rules, none of which may be null."""
     broken = reduce(or_, rules.values())
-    reasons = F.concat_ws("; ", *(F.when(rule, reason) for reason, rule in rules.items()))
-    return Screened(rows.where(~broken), rows.where(broken).withColumn("reason", reasons))
+    return Screened(rows.where(~broken), rows.where(broken).withColumn("reason", reason(rules)))
 
 
 def conform_purchases(deliveries: DataFrame, period: Period) -> Screened:

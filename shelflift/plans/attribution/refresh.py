@@ -47,7 +47,7 @@ def attribution_refresh(
         old, new = concurrently(
             spark,
             lambda: stage(change.read(TOUCHES).join(delivered, PURCHASES.key, "semi")),
-            lambda: stage(_touches(sales, delivered.where("ad_exposed"))),
+            lambda: stage(_touches(sales.with_purchases(delivered), delivered.where("ad_exposed"))),
         )
         concurrently(
             spark,

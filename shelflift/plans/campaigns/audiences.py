@@ -84,7 +84,7 @@ def approx_top_products(spark: SparkSession, source: Source, share: float = 0.01
     cut = 0.75 * share
     candidates = int(1 / cut) + 1
     tracked = max(_TRACKED_PRODUCTS, 50 * candidates)
-    leaders = F.call_function("approx_top_k", F.col("product_id"), F.lit(candidates), F.lit(tracked))
+    leaders = F.expr(f"approx_top_k(product_id, {candidates}, {tracked})")
     channels = (
         sales.with_ad_channel(purchases)
         .groupBy("channel")

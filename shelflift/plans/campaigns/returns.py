@@ -79,7 +79,7 @@ def roas_cube(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def campaign_margin_return(spark: SparkSession, source: Source) -> DataFrame:
-    """Judge campaigns by gross margin, and split their revenue into on-target and halo sales."""
+    """Set gross margin against budget, and split each campaign's revenue by category."""
     sales = open_sales(spark, source)
     exposed = sales.purchases(
         "campaign_id", "product_id", "total_amount", where=F.col("ad_exposed")

@@ -1,6 +1,6 @@
 """Which campaigns were running when a purchase was made."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.functions.dates import REPORTING_PERIOD, Period, day_of
@@ -58,17 +58,23 @@ def active_campaigns(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def tag_exposure(spark: SparkSession, source: Source) -> DataFrame:
+def tag_exposure(spark: SparkSession, source: Source, eligible: Column | None = None) -> DataFrame:
     """Tag each purchase with the first running campaign that targets its product's category.
 
     This derives exposure from the schedule alone, to stand in for or to check the recorded tags.
+    ``eligible`` replaces the targeting rule by any condition on the campaign's columns and the
+    purchase's ``transaction_id``, ``customer_id``, ``product_id``, ``day`` and ``category``.
     """
     sales = open_sales(spark, source)
     days = sales.table(PURCHASES).select(day_of().alias("day"))
-    schedule = flights.during_flights(days.distinct(), sales.campaigns).select(
-        "day", "campaign_id", F.col("target_category").alias("category")
-    )
-    purchases = sales.purchases(day_of().alias("day"), "product_id")
-    categorised = sales.attach(purchases, PRODUCTS, "category")
-    tagged = flights.first_running_campaign(categorised, schedule, days, matching=["category"])
-    return tagged.drop("day", "product_id", "category")
+    schedule = flights.during_flights(days.distinct(), sales.campaigns)
+
+    def categorised(*columns: str) -> DataFrame:
+        purchases = sales.purchases(day_of().alias("day"), "product_id", *columns)
+        return sales.attach(purchases, PRODUCTS, "category")
+
+    if eligible is None:
+        targeted = schedule.withColumnRenamed("target_category", "category")
+        return flights.first_running_campaign(categorised(), targeted, days, ["category"])
+    pairs = flights.running_campaigns(categorised("customer_id"), schedule, days)
+    return flights.first_eligible_campaign(sales.purchases("ad_exposed"), pairs, eligible)

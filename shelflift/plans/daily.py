@@ -1,4 +1,4 @@
-"""The daily run: check the inputs, load the warehouse, run the analyses, list what was delivered."""
+"""The daily run: check the inputs, load the warehouse, run the analyses and list the outputs."""
 
 import logging
 import time

@@ -49,7 +49,7 @@ def propensity_weighted_lift(
         sample(F.col("total_amount")).alias("amounts"),
     )
     book = stage(features.code_book(named_cells, tiers, weight="weight"))
-    cells = features.encode(named_cells, book, tiers, spread_by="amounts")
+    cells = features.encode(named_cells, book, tiers)
     model = LogisticModel.fit(cells, [*PROPENSITY_TRAITS, "loyalty_tier_enc"])
 
     exposed, amounts = F.col("label") == 1, F.col("amounts")

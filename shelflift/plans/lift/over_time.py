@@ -1,4 +1,4 @@
-"""Lift week by week and flight by flight. Purchases are summed per day before flights are matched."""
+"""Lift week by week and flight by flight. Flights are matched with daily sums, not purchases."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

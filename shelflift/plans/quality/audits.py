@@ -46,10 +46,10 @@ def exposure_consistency_check(spark: SparkSession, source: Source) -> DataFrame
         .when(day_of() < F.col("start_date"), "before_flight")
         .when(day_of() > F.col("end_date"), "after_flight")
     )
-    judged = matched.select(
+    checked = matched.select(
         "transaction_id", issue.alias("issue"), "campaign_id", "ad_exposed", "total_amount"
     )
-    return judged.where(F.col("issue").isNotNull()).distinct()
+    return checked.where(F.col("issue").isNotNull()).distinct()
 
 
 def late_arrival_report(spark: SparkSession, source: Source, grace_days: int = 1) -> DataFrame:

@@ -18,6 +18,7 @@ from shelflift.sources.store import Store, quarantine_of
 MONTHLY_FACT = "fact_monthly_purchases"
 LANDED = "landed_purchases"
 
+_PERIOD = f"{MONTHLY_FACT}.period"
 _RUNS = f"{MONTHLY_FACT}.runs"
 _FINISHED = f"{MONTHLY_FACT}.finished"
 
@@ -38,6 +39,9 @@ def load_by_month(
     rows and its record are published together; ``on_written`` is called just before that.
     """
     with store.change() as change:
+        begun_for = change.marks.setdefault(_PERIOD, str(period))
+        if begun_for != str(period):
+            raise ValueError(f"the load in {store.root} covers {begun_for}, not {period}")
         run = change.marks[_RUNS] = change.marks.get(_RUNS, 0) + 1
     if not store.has(LANDED):
         dated, others = screen(sales.table(PURCHASES), dated_outside(period))
@@ -51,7 +55,7 @@ def load_by_month(
         with store.change() as change:
             finished = change.marks.get(_FINISHED, {})
             if str(month) not in finished:
-                change.append(MONTHLY_FACT, change.read(LANDED, [month]).distinct())
+                change.append(MONTHLY_FACT, change.read(LANDED, [month]).distinct(), month)
                 on_written(month)
                 change.marks[_FINISHED] = finished | {str(month): run}
 

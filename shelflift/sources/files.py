@@ -58,11 +58,20 @@ class Files:
         finally:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
-            raise FileExistsError(path)
-
-    def create_temporary_folder(self, parent: str) -> str:
-        """Make a new, uniquely named folder that is removed when the application ends."""
-        folder = child(parent, f"shelflift-{uuid.uuid4().hex}")
-        self._system.mkdirs(self._path(folder))
-        self._system.deleteOnExit(self._path(folder))
-        return folder
+            raise FileExistsError(path) if self.exists(path) else OSError(f"cannot create {path}")
+
+
+class TemporaryFolder(Files):
+    """A new, uniquely named folder inside ``parent``. It goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, parent)
+        self.path = child(parent, f"shelflift-{uuid.uuid4().hex}")
+        self._created = self._path(self.path)
+        self._system.mkdirs(self._created)
+        self._system.deleteOnExit(self._created)
+
+    def close(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._created, True)
+        self._system.cancelDeleteOnExit(self._created)

@@ -71,6 +71,10 @@ class Sales:
             campaigns=campaigns,
         )
 
+    def with_purchases(self, purchases: DataFrame) -> "Sales":
+        """The same tables around other purchases, one row each, such as a delivery or a batch."""
+        return Sales(lambda spec: purchases if spec is PURCHASES else self.table(spec), False)
+
     def table(self, spec: TableSpec) -> DataFrame:
         """A table as delivered, repeated rows included."""
         if spec.name not in self._tables:

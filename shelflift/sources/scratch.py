@@ -1,10 +1,12 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflift.sources.files import Files, child
+from shelflift.sources.files import TemporaryFolder, child
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,8 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder on shared storage that lasts as long as the application."""
-    parent = shared_folder(spark)
-    return Files(spark, parent).create_temporary_folder(parent)
+    return TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def checkpoint(summary: DataFrame) -> DataFrame:
@@ -34,7 +35,18 @@ def checkpoint(summary: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute a large result once, as Parquet, so that each reader scans only its own columns."""
+    return _through_parquet(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``stage`` for the length of a block, so that a stream does not pile up scratch files."""
     spark = rows.sparkSession
-    folder = child(scratch_folder(spark), "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with closing(TemporaryFolder(spark, shared_folder(spark))) as folder:
+        yield _through_parquet(rows, folder.path)
+
+
+def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    path = child(folder, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,15 +6,16 @@ then names the folders that make up each table. A job that stops midway leaves t
 force: readers see all of a change or none of it. Nothing is ever deleted.
 
     <root>/_manifests/00000007.json
-    <root>/fact_transactions/<write id>/month_sk=202401/part-*.parquet
-    <root>/attribution_results/<write id>/part-*.csv
+    <root>/fact_transactions/<generation>-<random id>/month_sk=202401/part-*.parquet
+    <root>/attribution_results/<generation>-<random id>/part-*.csv
 """
 
 import json
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,13 @@ from shelflift.sources.files import Files, child
 from shelflift.sources.scratch import scratch_folder
 
 UNDATED = 0
+
+# Once a month has this many folders of one generation, they become one of the next. A stream's
+# table then has few folders however long it runs, and a row is rewritten only a few times.
+FOLDERS_PER_MERGE = 32
+
 _MONTH = "month_sk"
+_PUBLISHING = threading.Lock()
 
 
 class ConcurrentChange(RuntimeError):
@@ -77,7 +84,7 @@ class Change(Snapshot):
         self,
         name: str,
         rows: DataFrame,
-        month: Column | None = None,
+        month: Column | int | None = None,
         replacing: Collection[int] = (),
     ) -> None:
         """Add rows by column name. They take the place of the months in ``replacing``."""
@@ -87,7 +94,8 @@ class Change(Snapshot):
         if set(rows.columns) != set(schema.names):
             raise ValueError(f"{name} has the columns {schema.names}, not {rows.columns}")
         kept = [folder for folder in table["folders"] if _month_of(folder) not in replacing]
-        self.tables[name] = {**table, "folders": kept + self._write(name, rows.to(schema), month)}
+        folders = kept + self._write(name, rows.to(schema), month)
+        self.tables[name] = {**table, "folders": self._merged(name, folders, schema)}
 
     def export(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, as header CSV files."""
@@ -104,10 +112,14 @@ class Change(Snapshot):
         self.tables[name] = _entry("model", StructType(), [_new_folder(name)])
         return self.folders(name)[0]
 
-    def _write(self, name: str, rows: DataFrame, month: Column | None) -> list[str]:
-        folder = _new_folder(name)
+    def _write(
+        self, name: str, rows: DataFrame, month: Column | int | None, generation: int = 0
+    ) -> list[str]:
+        folder = _new_folder(name, generation)
+        if isinstance(month, int):
+            folder = child(folder, f"{_MONTH}={month}")
         path = child(self.root, folder)
-        if month is None:
+        if not isinstance(month, Column):
             rows.write.parquet(path)
             return [folder]
         # Rebalancing splits busy months and merges quiet ones into files of even size.
@@ -115,6 +127,17 @@ class Change(Snapshot):
         filed.hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(path)
         return [child(folder, part) for part in Files(self.spark, path).subfolders(path)]
 
+    def _merged(self, name: str, folders: list[str], schema: StructType) -> list[str]:
+        peers = defaultdict(list)
+        for folder in folders:
+            peers[_month_of(folder), _generation_of(folder)].append(folder)
+        for (month, generation), group in peers.items():
+            if len(group) >= FOLDERS_PER_MERGE:
+                paths = (child(self.root, folder) for folder in group)
+                rows = self.spark.read.schema(schema).parquet(*paths)
+                group[:] = self._write(name, rows, month, generation + 1)
+        return [folder for group in peers.values() for folder in group]
+
 
 class Store:
     """An output folder. Without one, outputs go to scratch space and end with the application."""
@@ -123,7 +146,6 @@ class Store:
         self.spark = spark
         self.root = scratch_folder(spark) if root is None else str(root)
         self._files = Files(spark, self.root)
-        self._publishing = threading.Lock()
 
     def snapshot(self) -> Snapshot:
         """The newest published state. Read related tables from one snapshot."""
@@ -142,16 +164,9 @@ class Store:
         change = Change(self.spark, self.root, dict(base.tables), dict(base.marks))
         yield change
         tables, marks = _altered(base.tables, change.tables), _altered(base.marks, change.marks)
-        if not tables and not marks:
-            return
-        with self._publishing:
-            version = self._newest_version()
-            newest = self._load(version)
-            overtaken = tables.keys() & _altered(base.tables, newest.tables).keys()
-            if overtaken:
-                raise ConcurrentChange(f"changed meanwhile in {self.root}: {sorted(overtaken)}")
-            manifest = {"tables": newest.tables | tables, "marks": newest.marks | marks}
-            self._files.create_text(self._manifest(version + 1), json.dumps(manifest, indent=1))
+        if tables or marks:
+            with _PUBLISHING:
+                self._publish(base, tables, marks)
 
     def superseded(self) -> list[str]:
         """Folders that no table uses any more, for housekeeping to remove while no job runs."""
@@ -166,6 +181,19 @@ class Store:
             if child(parent, name) not in used | partly_used
         )
 
+    def _publish(self, base: Snapshot, tables: dict, marks: dict) -> None:
+        """Write the next manifest, on top of whatever other jobs have published since ``base``."""
+        while True:
+            version = self._newest_version()
+            newest = self._load(version)
+            overtaken = tables.keys() & _altered(base.tables, newest.tables).keys()
+            if overtaken:
+                raise ConcurrentChange(f"changed meanwhile in {self.root}: {sorted(overtaken)}")
+            manifest = {"tables": newest.tables | tables, "marks": newest.marks | marks}
+            with suppress(FileExistsError):
+                self._files.create_text(self._manifest(version + 1), json.dumps(manifest, indent=1))
+                return
+
     def _manifest(self, version: int) -> str:
         return child(self.root, "_manifests", f"{version:08d}.json")
 
@@ -194,8 +222,12 @@ def quarantine_of(name: str) -> str:
     return f"{name}_quarantine"
 
 
-def _new_folder(name: str) -> str:
-    return child(name, uuid.uuid4().hex)
+def _new_folder(name: str, generation: int = 0) -> str:
+    return child(name, f"{generation}-{uuid.uuid4().hex}")
+
+
+def _generation_of(folder: str) -> int:
+    return int(folder.split("/")[1].partition("-")[0])
 
 
 def _entry(file_format: str, schema: StructType, folders: list[str]) -> dict:

@@ -7,13 +7,12 @@ from shelflift.functions.dates import day_of
 from shelflift.functions.money import revenue_sum
 from shelflift.operators import credit_ledger
 from shelflift.operators.attribution import LINEAR
-from shelflift.operators.joins import lookup
 from shelflift.schemas import CAMPAIGNS, CUSTOMERS, PURCHASES
 from shelflift.session import cached
 from shelflift.sources.inputs import stream_input
 from shelflift.sources.sales import open_inputs
 from shelflift.sources.store import Change, Store
-from shelflift.streaming.runner import CATCH_UP, Pace, new_purchases, run_stream
+from shelflift.streaming.runner import CATCH_UP, Pace, first_seen, new_purchases, run_stream
 
 CAMPAIGN_DAILY_REVENUE = "campaign_daily_revenue"
 LINEAR_CREDITS = "linear_credits"
@@ -40,8 +39,7 @@ def stream_campaign_daily_revenue(
     )
     is_purchase = F.col("kind") == "purchase"
     totals = (
-        events.where(F.col("subject").isNotNull())
-        .dropDuplicates([*group, "kind", "subject"])
+        first_seen(events.where(F.col("subject").isNotNull()), [*group, "kind", "subject"])
         .groupBy(*group)
         .agg(
             F.count_if(is_purchase).alias("txn_count"),
@@ -78,10 +76,9 @@ def stream_linear_mta(
     )
 
     def post(change: Change, batch: DataFrame) -> None:
-        with cached(batch) as touches:
-            for spec in (CAMPAIGNS, CUSTOMERS):
-                known = sales.table(spec).select(spec.key)
-                touches = lookup(touches, known, spec.key, "semi", profile=batch)
+        with cached(batch):
+            arrived = sales.with_purchases(batch)
+            touches = arrived.only_known(arrived.only_known(batch, CAMPAIGNS), CUSTOMERS)
             credits = credit_ledger.post(change, LINEAR_CREDITS, touches)
         change.replace(
             LINEAR_CREDITS,

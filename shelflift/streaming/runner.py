@@ -4,9 +4,11 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from shelflift.functions import kernels
 from shelflift.schemas import PURCHASES
 from shelflift.session import empty_frame
 from shelflift.sources.files import child
@@ -48,13 +50,23 @@ def new_purchases(
     *columns: Column | str,
     where: Column | None = None,
 ) -> DataFrame:
-    """The stream of purchases that meet ``where``, each once: id and ``columns`` (by default all)."""
+    """Each arriving purchase that meets ``where``, once: its id and ``columns`` (or all)."""
     rows = stream_input(spark, str(input_dir), PURCHASES, pace.batch_bytes)
     if where is not None:
         rows = rows.where(where)
     if columns:
         rows = rows.select(PURCHASES.key, *columns)
-    return rows.dropDuplicates([PURCHASES.key])
+    return first_seen(rows, [PURCHASES.key])
+
+
+def first_seen(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row of a stream for each value of ``keys``.
+
+    On a stream ``dropDuplicates`` shuffles every row, so a flood of copies would land in a single
+    task. Copies that arrive close together are therefore dropped where they are read.
+    """
+    thinned = stream.mapInArrow(partial(kernels.first_rows, keys=keys), stream.schema)
+    return thinned.dropDuplicates(keys)
 
 
 def run_stream(

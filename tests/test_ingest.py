@@ -45,7 +45,8 @@ def test_every_purchase_line_is_stored_or_quarantined(spark, awkward, tmp_path):
 
 def test_product_lines_are_quarantined_for_three_kinds_of_reason(spark, awkward, tmp_path):
     stored = jobs.product_csv_load(spark, awkward, str(tmp_path)).count()
-    reasons = column(Store(spark, str(tmp_path)).read("dim_product_quarantine"), "line_id", "reason")
+    quarantine = Store(spark, str(tmp_path)).read("dim_product_quarantine")
+    reasons = column(quarantine, "line_id", "reason")
     lines = run_sql(awkward, "FROM csv_lines WHERE feed = 'products' AND line_no > 1")
     assert stored + len(reasons) == lines.num_rows
     kinds = {"bad base_price", "product_name is too long", "product_id came before"}

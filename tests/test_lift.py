@@ -97,9 +97,9 @@ def test_q_values_follow_benjamini_and_hochberg(spark):
 def test_equal_differences_have_no_t_statistic(spark, tmp_path):
     buyers = [f"c{number}" for number in range(9)]
     rows = [
-        purchase(2 * number + exposed, buyer, amount=f"{number}.{exposed}", ad_exposed=bool(exposed))
+        purchase(2 * number + arm, buyer, amount=f"{number}.{arm}", ad_exposed=bool(arm))
         for number, buyer in enumerate(buyers)
-        for exposed in (0, 1)
+        for arm in (0, 1)
     ]
     inputs = write_inputs(tmp_path, purchases=rows, customers=customers(*buyers))
     (row,) = records(jobs.paired_customer_test(session_with(spark, AS_IF_LARGE), inputs))

@@ -58,8 +58,9 @@ def seasonal_tables() -> dict[str, list[dict]]:
             ad_exposed=chance.random() < (0.95 if 5 <= moment.month <= 8 else 0.05),
         )
 
-    unscorable = [{"customer_id": "new"}, {"quantity": None}, {"product_id": "rare"}]
-    feed = [bought(number) for number in range(300)]
+    feed = [delivery(number, bought(number) | {"transaction_id": None}) for number in range(300)]
+    faults = [{"customer_id": "new"}, {"quantity": None}, {"product_id": "rare"}]
+    unscorable = [feed[at] | fault | {"delivery_id": -1 - at} for at, fault in enumerate(faults)]
     return {
         "purchases": [bought(number) for number in range(2_000)],
         "customers": [
@@ -68,8 +69,7 @@ def seasonal_tables() -> dict[str, list[dict]]:
         ],
         "products": [{"product_id": f"p{number}", "base_price": number} for number in range(200)]
         + [{"product_id": "rare", "base_price": 1, "category": "never sold"}],
-        "purchase_feed": [delivery(-1 - at, feed[at] | fault) for at, fault in enumerate(unscorable)]
-        + [delivery(number, row | {"transaction_id": None}) for number, row in enumerate(feed)],
+        "purchase_feed": unscorable + feed,
     }
 
 
@@ -137,7 +137,8 @@ def test_each_fold_is_scored_by_the_optimum_of_the_others(spark, small, tmp_path
     found = by_key(jobs.cross_validated_scores(spark, small, str(tmp_path)), "transaction_id")
     rows = [found[example["transaction_id"]] for example in examples]
     assert len(found) == len(examples)
-    assert len({(r["customer_id"], r["fold"]) for r in rows}) == len({r["customer_id"] for r in rows})
+    fold_of_customer = {row["customer_id"]: row["fold"] for row in rows}
+    assert all(row["fold"] == fold_of_customer[row["customer_id"]] for row in rows)
 
     folds, scores = (np.array([row[name] for row in rows]) for name in ("fold", "probability"))
     reported = column(Store(spark, str(tmp_path)).read("fold_auc"), "fold", "auc")

@@ -89,7 +89,8 @@ def test_crashes_and_batch_boundaries_do_not_change_the_result(survivors, name):
 def test_every_streamed_purchase_is_stored_or_quarantined_once(survivors):
     inputs, store, fact = survivors["stream_fact_ingest"].result()
     quarantined = store.read("fact_streamed_purchases_quarantine").count()
-    assert fact.num_rows + quarantined == run_sql(inputs, "SELECT DISTINCT * FROM purchases").num_rows
+    purchases = run_sql(inputs, "SELECT DISTINCT * FROM purchases")
+    assert fact.num_rows + quarantined == purchases.num_rows
 
 
 def test_every_streamed_delivery_is_counted_or_quarantined_once(survivors):
