@@ -57,7 +57,10 @@ def lookup(
     lead = F.col(keys[0])
     hot = lead.isin(hot_keys(rows if profile is None else profile, keys[0]))
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salt = F.when(lead.isNull() | hot, F.pmod(F.xxhash64(spread_by), salts)).otherwise(0)
+    # The partition number separates exact copies, which no column can. A retried task reads the
+    # same rows under the same number, so unlike a random salt it survives the loss of an executor.
+    spread = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), salts)
+    salt = F.when(lead.isNull() | hot, spread).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
     salted = rows.withColumn("_salt", salt.cast("int"))
     copied = table.withColumn("_salt", F.explode(every_salt))

@@ -123,10 +123,10 @@ def new_to_brand(spark: SparkSession, source: Source) -> DataFrame:
 
     def branded(purchases: DataFrame) -> DataFrame:
         matched = sales.attach(purchases, PRODUCTS, "brand", how="inner")
-        return matched.where(dated & F.col("brand").isNotNull())
+        return matched.where(F.col("brand").isNotNull())
 
     firsts = (
-        branded(sales.table(PURCHASES))
+        branded(sales.table(PURCHASES).where(dated))
         .groupBy("customer_id", "brand")
         .agg(F.min("transaction_date").alias("transaction_date"), F.lit(True).alias("is_new"))
     )
@@ -136,7 +136,7 @@ def new_to_brand(spark: SparkSession, source: Source) -> DataFrame:
         "transaction_date",
         "campaign_id",
         "total_amount",
-        where=F.col("ad_exposed"),
+        where=F.col("ad_exposed") & dated,
     )
     touches = sales.only_known(sales.only_known(exposed, CAMPAIGNS), CUSTOMERS)
     moments = (

@@ -94,5 +94,6 @@ def price_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _priced(sales: Sales) -> DataFrame:
-    lines = sales.attach(sales.table(PURCHASES), PRODUCTS, "base_price", how="inner")
-    return with_list_prices(lines.dropna(subset=["base_price", "discount_pct", "quantity"]))
+    lines = sales.table(PURCHASES).dropna(subset=["discount_pct", "quantity"])
+    listed = sales.attach(lines, PRODUCTS, "base_price", how="inner")
+    return with_list_prices(listed.where(F.col("base_price").isNotNull()))

@@ -24,6 +24,10 @@ class Files:
     def is_folder(self, path: str) -> bool:
         return self._system.isDirectory(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def encoded_path(self, path: str) -> str:
         """The absolute path without scheme and host, percent-encoded as in Spark's metadata."""
         return self._system.makeQualified(self._path(path)).toUri().getRawPath().rstrip("/")

@@ -48,9 +48,8 @@ def read_input(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return with_defaults(rows, spec)
 
 
-def stream_input(spark: SparkSession, folder: str, spec: TableSpec, batch_bytes: int) -> DataFrame:
-    """Follow a raw table's files as they arrive, about ``batch_bytes`` of them at a time."""
-    path = locate(spark, folder, spec)
+def stream_input(spark: SparkSession, path: str, spec: TableSpec, batch_bytes: int) -> DataFrame:
+    """Follow the files of the table at ``path`` as they arrive, about ``batch_bytes`` at a time."""
     reader = spark.readStream.schema(_delivered_schema(spark, path, spec))
     reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if path.endswith(".csv"):

@@ -9,10 +9,8 @@ from shelflift.operators import credit_ledger
 from shelflift.operators.attribution import LINEAR
 from shelflift.schemas import CAMPAIGNS, CUSTOMERS, PURCHASES
 from shelflift.session import cached
-from shelflift.sources.inputs import stream_input
-from shelflift.sources.sales import open_inputs
-from shelflift.sources.store import Change, Store
-from shelflift.streaming.runner import CATCH_UP, Pace, first_seen, new_purchases, run_stream
+from shelflift.sources.store import Change
+from shelflift.streaming.runner import CATCH_UP, Arrivals, Pace, first_seen
 
 CAMPAIGN_DAILY_REVENUE = "campaign_daily_revenue"
 LINEAR_CREDITS = "linear_credits"
@@ -26,9 +24,9 @@ def stream_campaign_daily_revenue(
     A stream cannot count distinct values. So each row raises two events, 'this purchase was made'
     and 'this customer bought', and only the first of equal events goes on to be counted.
     """
-    campaigns = open_inputs(spark, input_dir).campaigns.select("campaign_id", "channel")
-    rows = stream_input(spark, str(input_dir), PURCHASES, pace.batch_bytes)
-    touches = rows.where("ad_exposed").dropna(subset=["campaign_id", "transaction_date"])
+    arrivals = Arrivals(spark, PURCHASES, input_dir, output_dir, pace)
+    campaigns = arrivals.sales.campaigns.select("campaign_id", "channel")
+    touches = arrivals.rows().where("ad_exposed").dropna(subset=["campaign_id", "transaction_date"])
     group = ["campaign_id", "purchase_date"]
     subjects = F.create_map(F.lit("purchase"), "transaction_id", F.lit("buyer"), "customer_id")
     events = touches.select(
@@ -53,8 +51,7 @@ def stream_campaign_daily_revenue(
         report = known.select(*group, "channel", "txn_count", "buyers", "revenue")
         change.replace(CAMPAIGN_DAILY_REVENUE, report)
 
-    store = Store(spark, output_dir)
-    return run_stream(totals, store, CAMPAIGN_DAILY_REVENUE, refresh, pace, "complete")
+    return arrivals.maintain(CAMPAIGN_DAILY_REVENUE, totals, refresh, "complete")
 
 
 def stream_linear_mta(
@@ -64,21 +61,15 @@ def stream_linear_mta(
 
     Each batch is posted to the credit ledger, which recomputes only the batch's own customers.
     """
-    sales = open_inputs(spark, input_dir)
-    exposed = new_purchases(
-        spark,
-        input_dir,
-        pace,
-        "customer_id",
-        "campaign_id",
-        "total_amount",
-        where=F.col("ad_exposed"),
+    arrivals = Arrivals(spark, PURCHASES, input_dir, output_dir, pace)
+    exposed = arrivals.distinct(
+        "customer_id", "campaign_id", "total_amount", where=F.col("ad_exposed")
     )
 
     def post(change: Change, batch: DataFrame) -> None:
         with cached(batch):
-            arrived = sales.with_purchases(batch)
-            touches = arrived.only_known(arrived.only_known(batch, CAMPAIGNS), CUSTOMERS)
+            sales = arrivals.sales.with_purchases(batch)
+            touches = sales.only_known(sales.only_known(batch, CAMPAIGNS), CUSTOMERS)
             credits = credit_ledger.post(change, LINEAR_CREDITS, touches)
         change.replace(
             LINEAR_CREDITS,
@@ -90,4 +81,4 @@ def stream_linear_mta(
             ),
         )
 
-    return run_stream(exposed, Store(spark, output_dir), LINEAR_CREDITS, post, pace)
+    return arrivals.maintain(LINEAR_CREDITS, exposed, post)

@@ -11,10 +11,8 @@ from shelflift.operators.screening import conform_purchases, dated_outside, scre
 from shelflift.operators.star import fact_rows, keyed_dimension
 from shelflift.schemas import DIMENSIONS, PURCHASE_FEED, PURCHASES, Dimension
 from shelflift.session import cached, concurrently
-from shelflift.sources.inputs import stream_input
-from shelflift.sources.sales import open_inputs
-from shelflift.sources.store import Change, Store, quarantine_of
-from shelflift.streaming.runner import CATCH_UP, Pace, new_purchases, run_stream
+from shelflift.sources.store import Change, quarantine_of
+from shelflift.streaming.runner import CATCH_UP, Arrivals, Pace
 
 STREAMED_FACT = "fact_streamed_purchases"
 NEWEST_DELIVERIES = "newest_deliveries"
@@ -32,11 +30,11 @@ def stream_fact_ingest(
     Purchases outside ``period`` are quarantined. Dimensions that the output folder lacks are
     numbered and stored first, so keys stay the same across restarts.
     """
-    sales, store = open_inputs(spark, input_dir), Store(spark, output_dir)
+    arrivals = Arrivals(spark, PURCHASES, input_dir, output_dir, pace)
 
     def provide(change: Change, dimension: Dimension) -> None:
         if dimension.name not in change.tables:
-            rows = sales.table(dimension.source)
+            rows = arrivals.sales.table(dimension.source)
             change.replace(dimension.name, keyed_dimension(rows, dimension))
 
     def append(change: Change, batch: DataFrame) -> None:
@@ -46,9 +44,9 @@ def stream_fact_ingest(
             change.append(STREAMED_FACT, fact_rows(dated, dimensions), month_of_key())
             change.append(quarantine_of(STREAMED_FACT), others)
 
-    with store.change() as setup:
+    with arrivals.store.change() as setup:
         concurrently(spark, *(partial(provide, setup, dimension) for dimension in DIMENSIONS))
-    return run_stream(new_purchases(spark, input_dir, pace), store, STREAMED_FACT, append, pace)
+    return arrivals.maintain(STREAMED_FACT, arrivals.distinct(), append)
 
 
 def stream_feed_upsert(
@@ -75,6 +73,6 @@ def stream_feed_upsert(
             swap_rows(change, NEWEST_DELIVERIES, rivals, winners, key, month_key())
         change.append(quarantine_of(NEWEST_DELIVERIES), invalid)
 
-    feed = stream_input(spark, str(input_dir), PURCHASE_FEED, pace.batch_bytes)
-    table = run_stream(feed, Store(spark, output_dir), NEWEST_DELIVERIES, merge, pace)
+    arrivals = Arrivals(spark, PURCHASE_FEED, input_dir, output_dir, pace)
+    table = arrivals.maintain(NEWEST_DELIVERIES, arrivals.rows(), merge)
     return table.select(*PURCHASES.columns, "delivery_id", "deliveries")

@@ -8,9 +8,9 @@ from shelflift.functions.labels import ORGANIC, or_none
 from shelflift.functions.money import ratio
 from shelflift.operators import channels
 from shelflift.operators.significance import reported, welch_test
-from shelflift.sources.sales import open_inputs
-from shelflift.sources.store import Change, Store
-from shelflift.streaming.runner import CATCH_UP, Pace, new_purchases, run_stream
+from shelflift.schemas import PURCHASES
+from shelflift.sources.store import Change
+from shelflift.streaming.runner import CATCH_UP, Arrivals, Pace
 
 LIFT_MONITOR = "lift_monitor"
 EXPOSURE_SHARE = "exposure_share"
@@ -23,9 +23,10 @@ def stream_lift_monitor(
 
     The stream keeps three exact sums per campaign, from which the whole report follows.
     """
-    campaigns = open_inputs(spark, input_dir).campaigns
+    arrivals = Arrivals(spark, PURCHASES, input_dir, output_dir, pace)
+    campaigns = arrivals.sales.campaigns
     priced = F.col("total_amount").isNotNull()
-    purchases = new_purchases(spark, input_dir, pace, "campaign_id", "total_amount", where=priced)
+    purchases = arrivals.distinct("campaign_id", "total_amount", where=priced)
     totals = purchases.groupBy("campaign_id").agg(*channels.campaign_totals())
 
     def refresh(change: Change, current: DataFrame) -> None:
@@ -42,7 +43,7 @@ def stream_lift_monitor(
         )
         change.replace(LIFT_MONITOR, report)
 
-    return run_stream(totals, Store(spark, output_dir), LIFT_MONITOR, refresh, pace, "complete")
+    return arrivals.maintain(LIFT_MONITOR, totals, refresh, "complete")
 
 
 def stream_exposure_share(
@@ -57,10 +58,8 @@ def stream_exposure_share(
     The stream counts per day, and the windows are summed from the days. A sliding ``window`` over
     the purchases would copy each of them once per day of its length.
     """
-    purchases = new_purchases(
-        spark,
-        input_dir,
-        pace,
+    arrivals = Arrivals(spark, PURCHASES, input_dir, output_dir, pace)
+    purchases = arrivals.distinct(
         day_of().alias("day"),
         or_none("channel").alias("channel"),
         "ad_exposed",
@@ -79,4 +78,4 @@ def stream_exposure_share(
         share = ratio("exposed_count", "txn_count")
         change.replace(EXPOSURE_SHARE, windows.withColumn("exposed_share", share))
 
-    return run_stream(daily, Store(spark, output_dir), EXPOSURE_SHARE, refresh, pace, "complete")
+    return arrivals.maintain(EXPOSURE_SHARE, daily, refresh, "complete")

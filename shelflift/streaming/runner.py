@@ -1,7 +1,7 @@
-"""Run a stream into a store exactly once."""
+"""Run a stream from an input folder into a store, exactly once."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -9,14 +9,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelflift.functions import kernels
-from shelflift.schemas import PURCHASES
-from shelflift.session import empty_frame
-from shelflift.sources.files import child
-from shelflift.sources.inputs import stream_input
+from shelflift.schemas import TableSpec
+from shelflift.session import empty_frame, shuffle_partitions
+from shelflift.sources.files import Files, child
+from shelflift.sources.inputs import locate, stream_input
+from shelflift.sources.sales import Sales
 from shelflift.sources.store import Change, Store
 
 # The ids already seen outgrow any heap, so state goes to RocksDB, which uploads only its changes.
-_STATE_SETTINGS = {
+# A session that has chosen otherwise keeps its choice.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,6 +26,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+_INPUT_BYTES_PER_PARTITION = 64 * 2**20
+
 # A query copies the session's settings when it starts, so starts take turns.
 _STARTING = threading.Lock()
 
@@ -43,22 +48,6 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def new_purchases(
-    spark: SparkSession,
-    input_dir: str,
-    pace: Pace,
-    *columns: Column | str,
-    where: Column | None = None,
-) -> DataFrame:
-    """Each arriving purchase that meets ``where``, once: its id and ``columns`` (or all)."""
-    rows = stream_input(spark, str(input_dir), PURCHASES, pace.batch_bytes)
-    if where is not None:
-        rows = rows.where(where)
-    if columns:
-        rows = rows.select(PURCHASES.key, *columns)
-    return first_seen(rows, [PURCHASES.key])
-
-
 def first_seen(stream: DataFrame, keys: list[str]) -> DataFrame:
     """The first row of a stream for each value of ``keys``.
 
@@ -69,26 +58,75 @@ def first_seen(stream: DataFrame, keys: list[str]) -> DataFrame:
     return thinned.dropDuplicates(keys)
 
 
-def run_stream(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    apply: Callable[[Change, DataFrame], None],
-    pace: Pace,
-    output_mode: str = "append",
-) -> DataFrame:
-    """Let ``apply`` write each micro-batch, and return the table ``name`` once the stream ends.
-
-    What a batch writes is published together with the batch's number. If Spark replays it after a
-    restart, the number shows that it has been applied already.
-    """
-    mark = f"{name}.batch"
-
-    def deliver(batch: DataFrame, number: int) -> None:
-        with store.change() as change:
+class Arrivals:
+    """One input table read as a stream, the static ``sales`` beside it and the output ``store``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        spec: TableSpec,
+        input_dir: str,
+        output_dir: str | None,
+        pace: Pace,
+    ) -> None:
+        self.sales = Sales.from_folder(spark, input_dir)
+        self.store = Store(spark, output_dir)
+        self._spark, self._spec, self._pace = spark, spec, pace
+        self._path = locate(spark, str(input_dir), spec)
+        self._one_off = output_dir is None and pace.interval is None
+
+    def rows(self) -> DataFrame:
+        """The rows as they arrive."""
+        return stream_input(self._spark, self._path, self._spec, self._pace.batch_bytes)
+
+    def distinct(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
+        """The first row of each id that meets ``where``: the id and ``columns`` (or all)."""
+        rows = self.rows() if where is None else self.rows().where(where)
+        key = self._spec.key
+        return first_seen(rows.select(key, *columns) if columns else rows, [key])
+
+    def maintain(
+        self,
+        name: str,
+        stream: DataFrame,
+        apply: Callable[[Change, DataFrame], None],
+        output_mode: str = "append",
+    ) -> DataFrame:
+        """Let ``apply`` write each micro-batch, and return the table ``name`` when the stream ends.
+
+        What a batch writes is published together with the batch's number. If Spark replays it
+        after a restart, the number shows that it has been applied already.
+        """
+        interval = self._pace.interval
+        writer = (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(partial(self._deliver, name, apply))
+            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        )
+        with _STARTING, _settings(self._spark, self._stream_settings()):
+            query = writer.start(checkpointLocation=child(self.store.root, "_streams", name))
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+        if not self.store.has(name):
+            # No file has arrived yet. An empty batch gives the tables their shape.
+            with self.store.change() as change:
+                apply(change, empty_frame(self._spark, stream.schema))
+        return self.store.read(name)
+
+    def _deliver(
+        self, name: str, apply: Callable[[Change, DataFrame], None], batch: DataFrame, number: int
+    ) -> None:
+        mark = f"{name}.batch"
+        # Spark turns adaptive execution off to protect the stream's state. The writes of a batch
+        # have no state, and need it to size their files.
+        adaptive = {_ADAPTIVE: self._spark.conf.get(_ADAPTIVE)}
+        with _settings(batch.sparkSession, adaptive), self.store.change() as change:
             applied = change.marks.get(mark, -1)
             if number < applied:
-                raise RuntimeError(f"the stream's checkpoint is older than {name} in {store.root}")
+                raise RuntimeError(f"the stream's checkpoint is older than {name} in {change.root}")
             if number == applied:
                 # The batch still has to run, or Spark's own state would miss it.
                 batch.write.format("noop").mode("append").save()
@@ -96,30 +134,28 @@ def run_stream(
                 apply(change, batch)
                 change.marks[mark] = number
 
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(deliver).trigger(**trigger)
-    with _STARTING, _defaults(store.spark, _STATE_SETTINGS):
-        query = writer.start(checkpointLocation=child(store.root, "_streams", name))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-    if not store.has(name):
-        # No file has arrived yet. An empty batch gives the tables their shape.
-        with store.change() as change:
-            apply(change, empty_frame(store.spark, stream.schema))
-    return store.read(name)
+    def _stream_settings(self) -> dict[str, str]:
+        spark = self._spark
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if self._one_off:
+            # State keeps its first number of partitions for good, which is the session's. Only a
+            # stream that will never be resumed can be sized to the files that it finds.
+            needed = Files(spark, self._path).size(self._path) // _INPUT_BYTES_PER_PARTITION
+            wanted = max(needed, spark.sparkContext.defaultParallelism)
+            settings["spark.sql.shuffle.partitions"] = str(min(wanted, shuffle_partitions(spark)))
+        return settings
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """For a moment, apply those settings that the session has not chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -7,10 +7,8 @@ from shelflift.operators.classifiers import LogisticModel
 from shelflift.plans.models.examples import deliveries_to_score
 from shelflift.plans.models.training import fit_logistic
 from shelflift.schemas import PURCHASE_FEED
-from shelflift.sources.inputs import stream_input
-from shelflift.sources.sales import open_inputs
-from shelflift.sources.store import Change, Store
-from shelflift.streaming.runner import CATCH_UP, Pace, run_stream
+from shelflift.sources.store import Change
+from shelflift.streaming.runner import CATCH_UP, Arrivals, Pace
 
 LOGISTIC_MODEL = "logistic_model"
 LOGISTIC_CODE_BOOK = "logistic_code_book"
@@ -29,7 +27,8 @@ def stream_exposure_scoring(
     The model and its code book are stored before the first batch and never refitted, so a delivery
     gets the same score whenever it arrives.
     """
-    sales, store = open_inputs(spark, input_dir), Store(spark, output_dir)
+    arrivals = Arrivals(spark, PURCHASE_FEED, input_dir, output_dir, pace)
+    sales, store = arrivals.sales, arrivals.store
     if not store.has(LOGISTIC_MODEL):
         fitted, codes = fit_logistic(sales, period)
         with store.change() as setup:
@@ -43,5 +42,4 @@ def stream_exposure_scoring(
         scores = deliveries.select("delivery_id", "scorable", probability.alias("probability"))
         change.append(STREAMED_SCORES, scores)
 
-    feed = stream_input(spark, str(input_dir), PURCHASE_FEED, pace.batch_bytes)
-    return run_stream(feed, store, STREAMED_SCORES, score, pace)
+    return arrivals.maintain(STREAMED_SCORES, arrivals.rows(), score)

@@ -119,11 +119,13 @@ def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:
 
 
 def add_file(folder: Path | str, name: str, rows: Iterable[dict]) -> None:
-    """Deliver one more file of a table."""
+    """Deliver one more file of a table. A running stream sees it only once it is whole."""
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     number = len(list(table_folder.iterdir()))
-    pq.write_table(arrow_table(name, rows), table_folder / f"part-{number}.parquet")
+    unfinished = table_folder / "_unfinished"
+    pq.write_table(arrow_table(name, rows), unfinished)
+    unfinished.rename(table_folder / f"part-{number}.parquet")
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
@@ -131,9 +133,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
             path = Path(folder) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(
-                name
-            )
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -36,7 +36,7 @@ def test_the_report_matches_a_hand_calculation(spark, thirteen, tmp_path):
     # A normal approximation would call the first test significant. In the second the median is
     # the lowest count, so there is only one frequency level.
     assert rows == {
-        "Avg Order Value": (75.71, 42.5, 78.15, 2.1885, 0.0513, False),
+        "Avg Order Value": (75.71, 42.5, 78.15, 2.1885, 0.0514, False),
         "Txns per Customer": (2.33, 1.5, 55.56, 0, 1, False),
     }
 

@@ -33,10 +33,20 @@ def test_salted_lookup_equals_a_plain_join(skewed, table, how):
     assert_same(lookup(skewed, table, "key", how), skewed.join(table, "key", how))
 
 
+def busiest_task(rows) -> int:
+    loads = rows.groupBy(F.spark_partition_id().alias("task")).count()
+    return max(column(loads, "task", "count").values())
+
+
 def test_salted_lookup_spreads_hot_and_null_keys(skewed, table):
-    joined = lookup(skewed, table, "key").withColumn("task", F.spark_partition_id())
-    loads = column(joined.groupBy("task").count(), "task", "count")
-    assert max(loads.values()) < ROWS / 6
+    assert busiest_task(lookup(skewed, table, "key")) < ROWS / 6
+
+
+def test_salted_lookup_spreads_copies_of_one_row(large, table):
+    original = F.expr("if(id % 3 = 0, 0, id)")
+    rows = large.range(ROWS, numPartitions=24)
+    copied = rows.select(original.alias("transaction_id"), original.alias("key"))
+    assert busiest_task(lookup(copied, table, "key")) < ROWS / 6
 
 
 def test_only_tables_within_the_threshold_are_broadcast(spark):

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelflift.session import literal_frame
-from shelflift.sources.scratch import shared_folder
+from shelflift.sources.scratch import shared_folder, staged
 from shelflift.sources.store import ConcurrentChange, Store
 from tests.support import by_key, records
 
@@ -68,6 +69,27 @@ def test_append_goes_by_column_name_and_can_replace_single_months(spark, store):
     assert store.superseded() == february
 
 
+def test_many_small_appends_are_merged_month_by_month(spark, store, monkeypatch):
+    monkeypatch.setattr("shelflift.sources.store.FOLDERS_PER_MERGE", 3)
+    with store.change() as change:
+        change.append("a", spark.range(-1, 0), month=202401)
+        january = change.folders("a")
+        for number in range(7):
+            change.append("a", spark.range(number, number + 1), month=202402)
+    published = store.snapshot()
+    assert ids(published.read("a", [202402])) == list(range(7))
+    assert len(published.folders("a", [202402])) == 3
+    assert published.folders("a", [202401]) == january
+
+
+def test_rows_staged_for_a_block_are_removed_after_it(spark):
+    with staged(spark.range(3)) as rows:
+        assert ids(rows) == [0, 1, 2]
+        file = Path(urlparse(rows.inputFiles()[0]).path)
+        assert file.is_relative_to(urlparse(shared_folder(spark)).path)
+    assert not file.exists()
+
+
 def test_changes_merge_unless_they_write_the_same_table(spark, store):
     with store.change() as outer:
         outer.replace("a", spark.range(1))

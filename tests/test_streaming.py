@@ -1,6 +1,7 @@
 """Streams end at the batch answer, whatever the arrival order and wherever they crash."""
 
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -21,6 +22,7 @@ from tests.support import (
     assert_matches_sql,
     by_key,
     delivery,
+    purchase,
     records,
     run_sql,
     write_inputs,
@@ -105,6 +107,31 @@ def test_a_stream_without_files_has_an_empty_table(spark, tmp_path):
     assert jobs.stream_exposure_share(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_running_stream_takes_in_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
+    inputs, store = write_inputs(tmp_path / "in"), Store(spark, str(tmp_path / "out"))
+    session = spark.newSession()
+    settings = session.conf.getAll
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 300
+        while store.snapshot().marks.get("exposure_share.batch", -1) < number:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="1 second")
+        running = pool.submit(jobs.stream_exposure_share, session, inputs, store.root, pace=pace)
+        try:
+            wait_for_batch(0)
+            add_file(inputs, "purchases", [purchase(1), purchase(2, campaign="A")])
+            wait_for_batch(1)
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert [row["exposed_share"] for row in records(running.result())] == [0.5] * 7
+    assert session.conf.getAll == settings
+
+
 def test_deliveries_are_scored_once_by_the_model_stored_at_the_start(spark, tmp_path):
     tables = awkward_tables()
     resent = [
