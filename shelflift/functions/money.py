@@ -16,6 +16,16 @@ def revenue_sum(amount: Column | str = "total_amount") -> Column:
     return or_zero(F.sum(amount)).cast(REVENUE)
 
 
+def cents(amount: str = "total_amount") -> Column:
+    """An amount as a whole number of cents."""
+    return (F.col(amount) * 100).cast("bigint")
+
+
+def from_cents(total: Column) -> Column:
+    """A whole number of cents as an amount."""
+    return (total.cast("decimal(20,0)") / 100).cast(REVENUE)
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """An unrounded quotient as a double; null for a null or zero denominator."""
     return F.try_divide(_double(numerator), _double(denominator))
@@ -29,17 +39,15 @@ def lift_pct(value: Column | str, baseline: Column | str) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """The quotient of two exact numbers, rounded half to even, as a double.
 
-    The remainder of a whole-number division decides the direction. Dividing first would round
-    twice, which can turn a near tie into a tie. Null for a null or zero denominator.
+    Dividing first would round twice, which can turn a near tie into a tie. Instead the quotient is
+    cut to whole halves of the last place, and moved on by a quarter if anything was cut off. That
+    number is rounded like the true one. Null for a null or zero denominator.
     """
-    dividend = F.abs(numerator) * 10**places
-    divisor = F.abs(denominator)
-    remainder = F.try_mod(dividend, divisor)
-    units = F.try_divide(dividend - remainder, divisor).cast("decimal(28,0)")
-    excess = remainder * 2 - divisor
-    round_up = (excess > 0) | ((excess == 0) & (units % 2 == 1))
-    sign = (F.signum(numerator) * F.signum(denominator)).cast("int")
-    return ((units + round_up.cast("int")) * sign).cast("double") / 10**places
+    doubled = numerator * (2 * 10**places)
+    remainder = F.try_mod(doubled, denominator)
+    halves = F.try_divide(doubled - remainder, denominator).cast("double")
+    cut_off = F.signum(remainder) * F.signum(denominator)
+    return F.bround(halves / 2 + cut_off / 4) / 10**places
 
 
 def _double(value: Column | str) -> Column:

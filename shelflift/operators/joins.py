@@ -55,6 +55,9 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
 
     lead = F.col(keys[0])
+    if fits_broadcast(rows.select(lead)):
+        # A small delivery needs little of a large table, so only that part is shuffled.
+        table = table.join(F.broadcast(rows.select(lead)), keys[0], "semi")
     hot = lead.isin(hot_keys(rows if profile is None else profile, keys[0]))
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     # The partition number separates exact copies, which no column can. A retried task reads the

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelflift.operators.joins import fits_broadcast
 from shelflift.operators.ordering import number_rows
 from shelflift.operators.star import highest_key
 from shelflift.schemas import Dimension
@@ -33,15 +34,28 @@ def _pick(
     return picked.select(key, "_version.*", *picked.columns[2:])
 
 
-def differences(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The incoming rows (one per key) that are new or differ from the stored ones.
+def stored_versions(
+    change: Change, name: str, incoming: DataFrame, key: str, month: Column | None = None
+) -> DataFrame:
+    """The rows of a stored table that have the key of an incoming row (one per key).
 
-    They gain ``change`` and the stored row as the struct ``previous``. Nulls equal nulls. The
-    stored table is cut down to the incoming keys first, so a small delivery does not shuffle it.
+    Few keys are broadcast, and the table is not shuffled at all. Many are first matched against
+    the table's keys alone, so that only the months that hold any of them are shuffled whole.
     """
-    previous = stored.join(incoming.select(key), key, "semi").select(
-        key, F.struct(*stored.columns).alias("previous")
-    )
+    keys, stored = incoming.select(key), change.read(name)
+    if fits_broadcast(keys):
+        return stored.join(F.broadcast(keys), key, "semi")
+    if month is not None:
+        stored = change.read(name, months_of(stored.join(keys, key, "semi"), month))
+    return stored.join(keys, key, "semi")
+
+
+def differences(versions: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The incoming rows that are new or differ from their ``stored_versions``.
+
+    They gain ``change`` and the stored row as the struct ``previous``. Nulls equal nulls.
+    """
+    previous = versions.select(key, F.struct(*versions.columns).alias("previous"))
     is_new = F.col("previous").isNull()
     before = F.struct(*(F.col("previous")[name].alias(name) for name in incoming.columns))
     changed = incoming.join(previous, key, "left").where(
@@ -70,7 +84,7 @@ def swap_rows(
 
 def upsert(change: Change, name: str, incoming: DataFrame, key: str, month: Column) -> DataFrame:
     """Insert or replace whole rows of a table filed by month, and return the ``differences``."""
-    changed = differences(change.read(name), incoming, key)
+    changed = differences(stored_versions(change, name, incoming, key, month), incoming, key)
     swap_rows(change, name, displaced(changed), changed.select(*incoming.columns), key, month)
     return changed
 
@@ -78,7 +92,8 @@ def upsert(change: Change, name: str, incoming: DataFrame, key: str, month: Colu
 def merge_dimension(change: Change, dimension: Dimension, incoming: DataFrame) -> DataFrame:
     """Insert or replace whole rows of a dimension, and return the ``differences``."""
     stored = change.read(dimension.name)
-    changed = differences(stored, incoming, dimension.key)
+    versions = stored_versions(change, dimension.name, incoming, dimension.key)
+    changed = differences(versions, incoming, dimension.key)
     keyed = with_surrogate_keys(changed, stored, dimension.key, dimension.surrogate_key)
     untouched = stored.join(changed.select(dimension.key), dimension.key, "anti")
     change.replace(dimension.name, keyed.unionByName(untouched))

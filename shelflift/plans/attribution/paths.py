@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.functions.dates import MICROS_PER_MINUTE, wall_clock_micros
-from shelflift.functions.money import ratio, revenue_sum
+from shelflift.functions.money import cents, from_cents, or_zero, ratio
 from shelflift.operators import journeys
 from shelflift.operators.markov import removal_effects
 from shelflift.schemas import CAMPAIGNS, CUSTOMERS, PURCHASES
@@ -47,14 +47,16 @@ def lookback_linear_attribution(
     Unlike the linear rule of the attribution report, this one conserves revenue.
     """
     sales = open_inputs(spark, source)
-    steps = sales.purchases("customer_id", wall_clock_micros().alias("at"), "total_amount")
+    # An amount is summed once per campaign seen, which whole cents make far cheaper than decimals.
+    steps = sales.purchases("customer_id", wall_clock_micros().alias("at"), cents().alias("cents"))
     touches = _touches(sales, _timed(sales).where("ad_exposed"))
     credited = journeys.with_campaigns_seen(steps, touches, days, profile=sales.table(PURCHASES))
     shares = credited.withColumn("ways", F.size("seen")).select(
-        F.explode("seen").alias("campaign_id"), "ways", "total_amount"
+        F.explode("seen").alias("campaign_id"), "ways", "cents"
     )
     tiers = shares.groupBy("campaign_id", "ways").agg(
-        F.count("*").cast("decimal(20,0)").alias("purchases"), revenue_sum().alias("revenue")
+        F.count("*").cast("decimal(20,0)").alias("purchases"),
+        from_cents(or_zero(F.sum("cents"))).alias("revenue"),
     )
     credits = tiers.groupBy("campaign_id").agg(
         F.sum("purchases").cast("bigint").alias("assisted_purchases"),

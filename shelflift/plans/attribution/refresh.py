@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelflift.functions.dates import REPORTING_PERIOD, Period, month_key
 from shelflift.operators import credit_ledger
 from shelflift.operators.attribution import LAST_TOUCH, LINEAR
-from shelflift.operators.merging import swap_rows
+from shelflift.operators.merging import stored_versions, swap_rows
 from shelflift.plans.warehouse.fact_updates import newest_valid_purchases
 from shelflift.schemas import CAMPAIGNS, CUSTOMERS, PURCHASE_FEED, PURCHASES
 from shelflift.session import concurrently
@@ -46,7 +46,7 @@ def attribution_refresh(
         delivered = newest_valid_purchases(change, sales.table(PURCHASE_FEED), period)
         old, new = concurrently(
             spark,
-            lambda: stage(change.read(TOUCHES).join(delivered, PURCHASES.key, "semi")),
+            lambda: stage(stored_versions(change, TOUCHES, delivered, PURCHASES.key, month_key())),
             lambda: stage(_touches(sales.with_purchases(delivered), delivered.where("ad_exposed"))),
         )
         concurrently(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelflift.functions.dates import REPORTING_PERIOD, Period, day_of
 from shelflift.functions.labels import ORGANIC
 from shelflift.functions.moments import pooled_by_arm, sample
-from shelflift.functions.money import lift_pct, or_zero, ratio
+from shelflift.functions.money import cents, lift_pct, or_zero, ratio
 from shelflift.operators import features
 from shelflift.operators.bootstrap import ORIGINAL, bootstrap_sums
 from shelflift.operators.classifiers import LogisticModel, weighted_cells
@@ -106,15 +106,15 @@ def bootstrap_lift_interval(
     sales = open_sales(spark, source)
     priced = F.col("total_amount").isNotNull()
     purchases = sales.purchases("customer_id", "ad_exposed", "total_amount", where=priced)
-    exposed, cents = F.col("ad_exposed"), (F.col("total_amount") * 100).cast("bigint")
+    exposed = F.col("ad_exposed")
     customers = (
         purchases.groupBy("customer_id")
         .agg(
             F.lit(1).alias("customers"),
             F.count_if(exposed).alias("exposed_count"),
             F.count_if(~exposed).alias("organic_count"),
-            or_zero(F.sum(F.when(exposed, cents))).alias("exposed_cents"),
-            or_zero(F.sum(F.when(~exposed, cents))).alias("organic_cents"),
+            or_zero(F.sum(F.when(exposed, cents()))).alias("exposed_cents"),
+            or_zero(F.sum(F.when(~exposed, cents()))).alias("organic_cents"),
         )
         .join(sales.customers, "customer_id", "semi")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.functions.dates import day_of, wall_clock_micros
+from shelflift.functions.money import cents
 from shelflift.operators.metrics import area_under_roc, class_report, confusion_counts
 from shelflift.session import literal_frame
 from shelflift.sources.sales import Source, open_inputs, open_sales
@@ -15,7 +16,7 @@ def roc_auc(spark: SparkSession, source: Source) -> DataFrame:
     signals = {
         "transaction_date": wall_clock_micros(),
         "quantity": F.col("quantity"),
-        **{name: F.col(name) * 100 for name in ("unit_price", "discount_pct", "total_amount")},
+        **{name: cents(name) for name in ("unit_price", "discount_pct", "total_amount")},
     }
     purchases = open_inputs(spark, source).purchases(
         F.col("ad_exposed").cast("int").alias("label"),

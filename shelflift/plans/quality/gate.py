@@ -68,8 +68,7 @@ def check_inputs(
     def check(spec: TableSpec) -> InputStatus:
         minimum = minimums.get(spec.name, 0)
         try:
-            # Taking rows without columns stops at the first files that hold enough of them.
-            short = minimum - len(sales.table(spec).select().take(minimum))
+            short = max(minimum - sales.table(spec).count(), 0)
         except MissingInput:
             return InputStatus(spec.name, minimum, MISSING, minimum)
         return InputStatus(spec.name, minimum, TOO_FEW_ROWS if short else OK, short)

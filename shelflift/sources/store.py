@@ -105,7 +105,7 @@ class Change(Snapshot):
 
     def report(self, name: str, summary: DataFrame, *order: Column | str) -> None:
         """Export a summary, with a row per campaign, channel or the like, as one sorted file."""
-        self.export(name, summary.repartition(1).sortWithinPartitions(*order))
+        self.export(name, summary.coalesce(1).sortWithinPartitions(*order))
 
     def model_folder(self, name: str) -> str:
         """A new folder into which a model, published under ``name``, saves itself."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.functions.dates import REPORTING_PERIOD, Period, month_key, month_of_key
-from shelflift.operators.merging import newest, swap_rows
+from shelflift.operators.merging import newest, stored_versions, swap_rows
 from shelflift.operators.screening import conform_purchases, dated_outside, screen
 from shelflift.operators.star import fact_rows, keyed_dimension
 from shelflift.schemas import DIMENSIONS, PURCHASE_FEED, PURCHASES, Dimension
@@ -66,8 +66,8 @@ def stream_feed_upsert(
         valid, invalid = conform_purchases(batch, period)
         arrived = valid.withColumn("deliveries", F.lit(1).cast("bigint"))
         change.create(NEWEST_DELIVERIES, arrived.schema)
-        rivals = change.read(NEWEST_DELIVERIES).join(valid.select(key).distinct(), key, "semi")
-        with cached(rivals):
+        ids = valid.select(key).distinct()
+        with cached(stored_versions(change, NEWEST_DELIVERIES, ids, key, month_key())) as rivals:
             versions = arrived.unionByName(rivals).withColumnRenamed("deliveries", "counted")
             winners = newest(versions, key, F.sum("counted").alias("deliveries")).drop("counted")
             swap_rows(change, NEWEST_DELIVERIES, rivals, winners, key, month_key())

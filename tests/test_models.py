@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from fractions import Fraction
 
@@ -73,6 +74,15 @@ def seasonal_tables() -> dict[str, list[dict]]:
     }
 
 
+@pytest.fixture(scope="module", autouse=True)
+def full_size(request, spark, medium):
+    """A hundred trees take minutes, so they grow in the background while the other tests run."""
+    store = Store(spark)
+    with ThreadPoolExecutor(1) as pool:
+        wanted = any("full_size" in item.name for item in request.session.items)
+        yield wanted and (pool.submit(jobs.model_comparison, spark, medium, store.root), store)
+
+
 @pytest.fixture(scope="module")
 def seasonal(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("seasonal"), **seasonal_tables())
@@ -188,24 +198,6 @@ def test_the_boosted_fit_is_repeatable_in_another_row_order(spark, model_run, tm
     assert_same(again, model_run[1].read("feature_importance"))
 
 
-def test_full_size_models_are_compared_on_the_stored_holdout(spark, medium, tmp_path):
-    found = by_key(jobs.model_comparison(spark, medium, str(tmp_path)), "model")
-    holdout = Store(spark, str(tmp_path)).read("holdout_scores").toArrow()
-    labels = holdout["label"].to_numpy()
-    examples = len(training_table(medium)[0])
-    for name, score in {"Logistic Regression": "logistic", "Gradient Boosting": "boosted"}.items():
-        scores = holdout[score].to_numpy()
-        assert tuple(found[name].values())[1:] == pytest.approx(
-            (
-                examples - len(labels),
-                math.ceil(examples / 5),
-                brute_force.auc(labels, scores),
-                np.mean((scores > 0.5) == labels),
-            )
-        )
-    assert found["Gradient Boosting"]["auc"] > found["Logistic Regression"]["auc"] - 0.02
-
-
 def test_deliveries_are_scored_by_the_stored_model(spark, seasonal, tmp_path):
     output = str(tmp_path / "out")
     scores = jobs.boosted_batch_scoring(spark, seasonal, output, boosting=FEW_TREES).toArrow()
@@ -263,3 +255,22 @@ def test_customers_who_answer_ads_rank_above_those_who_buy_anyway(spark, tmp_pat
     leaders = [ranking[place]["customer_id"] for place in range(1, 151)]
     assert sum(name.startswith("responsive") for name in leaders) >= 145
     assert records(Store(spark, output).read("conversion_auc"))[0]["auc"] > 0.8
+
+
+def test_full_size_models_are_compared_on_the_stored_holdout(medium, full_size):
+    comparison, store = full_size
+    found = by_key(comparison.result(), "model")
+    holdout = store.read("holdout_scores").toArrow()
+    labels = holdout["label"].to_numpy()
+    examples = len(training_table(medium)[0])
+    for name, score in {"Logistic Regression": "logistic", "Gradient Boosting": "boosted"}.items():
+        scores = holdout[score].to_numpy()
+        assert tuple(found[name].values())[1:] == pytest.approx(
+            (
+                examples - len(labels),
+                math.ceil(examples / 5),
+                brute_force.auc(labels, scores),
+                np.mean((scores > 0.5) == labels),
+            )
+        )
+    assert found["Gradient Boosting"]["auc"] > found["Logistic Regression"]["auc"] - 0.02

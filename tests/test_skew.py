@@ -33,6 +33,15 @@ def test_salted_lookup_equals_a_plain_join(skewed, table, how):
     assert_same(lookup(skewed, table, "key", how), skewed.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_few_rows_are_looked_up_in_a_large_table(spark, how):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    rows = session.range(90).selectExpr("id AS transaction_id", "nullif(id % 30, 7) AS key")
+    table = session.range(0, ROWS, 2).selectExpr("id AS key", "id * 10 AS value")
+    assert fits_broadcast(rows) and not fits_broadcast(table)
+    assert_same(lookup(rows, table, "key", how), rows.join(table, "key", how))
+
+
 def busiest_task(rows) -> int:
     loads = rows.groupBy(F.spark_partition_id().alias("task")).count()
     return max(column(loads, "task", "count").values())
