@@ -64,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     listings = {
         "tables": "List an output folder's tables and where their files are.",
-        "superseded": "List the folders that an output folder no longer uses.",
+        "superseded": "List the files and folders that an output folder no longer uses.",
     }
     for name, summary in listings.items():
         commands.add_parser(name, help=summary, description=summary).add_argument("folder")
@@ -73,11 +73,13 @@ def _parser() -> argparse.ArgumentParser:
         job = getattr(jobs, name)
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=text)
+        command = commands.add_parser(
+            name, help=summary, description=text, formatter_class=argparse.RawTextHelpFormatter
+        )
         command.add_argument("input", help="the folder of input tables")
         command.add_argument("--output", metavar="FOLDER", help="where to keep the results")
         command.add_argument("--rows", type=int, default=20, help="how many rows to print")
-        for parameter in inspect.signature(job).parameters.keys() & _OPTIONS.keys():
+        for parameter in sorted(inspect.signature(job).parameters.keys() & _OPTIONS.keys()):
             flag, placeholder, convert, advice = _OPTIONS[parameter]
             command.add_argument(
                 flag, dest=parameter, metavar=placeholder, type=convert, help=advice

@@ -62,7 +62,7 @@ def daily_measurement_run(
         return _delivery_report(store, finished=set())
 
     create_tables(store)
-    if not run("load", partial(load_warehouse, sales=inputs, period=period)):
+    if not run("load", partial(_reload, sales=inputs, period=period)):
         return _delivery_report(store, finished=set())
 
     warehouse = open_sales(spark, store.root)
@@ -75,6 +75,12 @@ def daily_measurement_run(
     return _delivery_report(store, finished={"load", *compress(analyses, outcomes)})
 
 
+def _reload(change: Change, sales: Sales, period: Period) -> None:
+    """Load the warehouse, which puts every earlier analysis out of date."""
+    load_warehouse(change, sales=sales, period=period)
+    change.marks.update(dict.fromkeys(map(_mark, OUTPUTS)))
+
+
 def _deliver_lift_reports(change: Change, sales: Sales) -> None:
     deliver_ab_tests(change, sales)
     deliver_channel_lift(change, sales)
@@ -84,7 +90,7 @@ def _run_task(
     store: Store, run_date: str, retry_seconds: float, task: str, work: Callable[[Change], object]
 ) -> bool:
     """Publish a task's outputs unless this date's are there already; say whether they now are."""
-    mark = f"daily.{task}"
+    mark = _mark(task)
     for attempt in range(1, RETRIES + 2):
         try:
             with store.change() as change:
@@ -101,6 +107,11 @@ def _run_task(
     return False
 
 
+def _mark(task: str) -> str:
+    """The mark that holds the run date for which a task's outputs were published."""
+    return f"daily.{task}"
+
+
 def _delivery_report(store: Store, finished: set[str]) -> DataFrame:
     published = store.snapshot()
 

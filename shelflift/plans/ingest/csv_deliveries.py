@@ -12,6 +12,7 @@ from shelflift.operators.csv_records import parse_records
 from shelflift.operators.merging import oldest
 from shelflift.operators.screening import overlong_text, screen
 from shelflift.operators.star import keyed_dimension
+from shelflift.plans.warehouse.full_load import require_unused_keys
 from shelflift.schemas import CSV_FEEDS, CUSTOMERS, DIM_PRODUCT, PRODUCTS, PURCHASES, TableSpec
 from shelflift.session import concurrently
 from shelflift.sources.csv_lines import data_lines, delivered_lines
@@ -97,6 +98,7 @@ def product_csv_load(
     )
     store = Store(spark, output_dir)
     with store.change() as change:
+        require_unused_keys(change, DIM_PRODUCT)
         concurrently(
             spark,
             partial(change.replace, DIM_PRODUCT.name, winners.drop("line_id")),

@@ -1,6 +1,7 @@
 """Small file operations through Hadoop, so that they work on every file system Spark can read."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +47,11 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def names_matching(self, pattern: str) -> Iterator[str]:
+        """The names of the files that match a glob pattern, from the last in order to the first."""
+        entries = self._system.globStatus(self._path(pattern)) or []
+        return (entry.getPath().getName() for entry in reversed(entries))
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

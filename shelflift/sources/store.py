@@ -32,6 +32,7 @@ UNDATED = 0
 # table then has few folders however long it runs, and a row is rewritten only a few times.
 FOLDERS_PER_MERGE = 32
 
+_MANIFESTS = "_manifests"
 _MONTH = "month_sk"
 _PUBLISHING = threading.Lock()
 
@@ -49,6 +50,12 @@ class Snapshot:
         self.tables = tables
         self.marks = marks
 
+    def schema(self, name: str) -> StructType:
+        """The schema that a table was written with."""
+        if name not in self.tables:
+            raise KeyError(f"{self.root} has no table {name}, only {sorted(self.tables)}")
+        return StructType.fromJson(self.tables[name]["schema"])
+
     def folders(self, name: str, months: Collection[int] | None = None) -> list[str]:
         """Where a table's files are, optionally only those of some yyyyMM months."""
         return [
@@ -58,13 +65,11 @@ class Snapshot:
         ]
 
     def read(self, name: str, months: Collection[int] | None = None) -> DataFrame:
-        """Read a table with the schema it was written with."""
-        table = self.tables[name]
-        schema = StructType.fromJson(table["schema"])
-        folders = self.folders(name, months)
+        """Read a table, optionally only some yyyyMM months of it."""
+        schema, folders = self.schema(name), self.folders(name, months)
         if not folders:
             return empty_frame(self.spark, schema)
-        if table["format"] == "csv":
+        if self.tables[name]["format"] == "csv":
             return read_csv(self.spark, folders, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
@@ -89,8 +94,7 @@ class Change(Snapshot):
     ) -> None:
         """Add rows by column name. They take the place of the months in ``replacing``."""
         self.create(name, rows.schema)
-        table = self.tables[name]
-        schema = StructType.fromJson(table["schema"])
+        table, schema = self.tables[name], self.schema(name)
         if set(rows.columns) != set(schema.names):
             raise ValueError(f"{name} has the columns {schema.names}, not {rows.columns}")
         kept = [folder for folder in table["folders"] if _month_of(folder) not in replacing]
@@ -169,17 +173,18 @@ class Store:
                 self._publish(base, tables, marks)
 
     def superseded(self) -> list[str]:
-        """Folders that no table uses any more, for housekeeping to remove while no job runs."""
+        """Old manifests and unused folders, for housekeeping to remove while no job runs."""
         tables = self.snapshot().tables
         used = {folder for table in tables.values() for folder in table["folders"]}
-        partly_used = {folder.rsplit("/", 1)[0] for folder in used} | tables.keys()
-        return sorted(
-            child(self.root, parent, name)
-            for parent in partly_used
+        parents = {folder.rsplit("/", 1)[0] for folder in used} | tables.keys()
+        found = {
+            child(parent, name)
+            for parent in parents
             if self._files.exists(child(self.root, parent))
             for name in self._files.subfolders(child(self.root, parent))
-            if child(parent, name) not in used | partly_used
-        )
+        }
+        manifests = [self._manifest(version) for version in self._versions_from_newest()]
+        return sorted([*manifests[1:], *(child(self.root, one) for one in found - used - parents)])
 
     def _publish(self, base: Snapshot, tables: dict, marks: dict) -> None:
         """Write the next manifest, on top of whatever other jobs have published since ``base``."""
@@ -195,20 +200,14 @@ class Store:
                 return
 
     def _manifest(self, version: int) -> str:
-        return child(self.root, "_manifests", f"{version:08d}.json")
+        return child(self.root, _MANIFESTS, f"{version:08d}.json")
+
+    def _versions_from_newest(self) -> Iterator[int]:
+        names = self._files.names_matching(child(self.root, _MANIFESTS, "*.json"))
+        return (int(name.removesuffix(".json")) for name in names)
 
     def _newest_version(self) -> int:
-        """Versions have no gaps, so a search finds the last without listing a stream's many."""
-        present, absent = 0, 1
-        while self._files.exists(self._manifest(absent)):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if self._files.exists(self._manifest(middle)):
-                present = middle
-            else:
-                absent = middle
-        return present
+        return next(self._versions_from_newest(), 0)
 
     def _load(self, version: int) -> Snapshot:
         if version == 0:

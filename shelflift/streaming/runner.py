@@ -97,6 +97,9 @@ class Arrivals:
         What a batch writes is published together with the batch's number. If Spark replays it
         after a restart, the number shows that it has been applied already.
         """
+        progress = child(self.store.root, "_streams", name)
+        if self.store.has(name) and not Files(self._spark, progress).exists(progress):
+            raise RuntimeError(f"without {progress}, rows already in {name} would count again")
         interval = self._pace.interval
         writer = (
             stream.writeStream.outputMode(output_mode)
@@ -104,7 +107,7 @@ class Arrivals:
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
         with _STARTING, _settings(self._spark, self._stream_settings()):
-            query = writer.start(checkpointLocation=child(self.store.root, "_streams", name))
+            query = writer.start(checkpointLocation=progress)
         try:
             query.awaitTermination()
         finally:

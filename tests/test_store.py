@@ -49,7 +49,7 @@ def test_replacing_a_table_leaves_earlier_readers_and_other_files_alone(spark, s
         change.replace("a", spark.range(7, 9))
     assert (ids(earlier), ids(store.read("a"))) == ([0, 1], [7, 8])
     assert bystander.exists()
-    assert store.superseded() == old_folders
+    assert store.superseded() == [f"{store.root}/_manifests/00000001.json", *old_folders]
 
 
 def test_append_goes_by_column_name_and_can_replace_single_months(spark, store):
@@ -104,11 +104,14 @@ def test_changes_merge_unless_they_write_the_same_table(spark, store):
     assert ids(store.read("a")) == [0, 1, 2, 3]
 
 
-def test_the_newest_of_many_manifests_is_found(store):
+def test_the_newest_manifest_is_found_with_or_without_the_older_ones(store):
     for number in range(11):
         with store.change() as change:
             assert change.marks.get("number", -1) == number - 1
             change.marks["number"] = number
+    for manifest in store.superseded():
+        Path(manifest).unlink()
+    assert store.snapshot().marks == {"number": 10}
 
 
 TEXTS = st.none() | st.text(st.sampled_from(',"\\\r\n\t #;aé🧺﻿ '), max_size=6)

@@ -107,6 +107,14 @@ def test_a_stream_without_files_has_an_empty_table(spark, tmp_path):
     assert jobs.stream_exposure_share(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_stream_does_not_start_over_on_a_table_whose_checkpoint_is_gone(spark, empty):
+    store = Store(spark)
+    with store.change() as change:
+        change.replace("newest_deliveries", spark.range(1))
+    with pytest.raises(RuntimeError, match="would count again"):
+        jobs.stream_feed_upsert(spark, empty, store.root)
+
+
 def test_a_running_stream_takes_in_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
     inputs, store = write_inputs(tmp_path / "in"), Store(spark, str(tmp_path / "out"))
     session = spark.newSession()
