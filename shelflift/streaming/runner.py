@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelflift.functions import kernels
 from shelflift.schemas import TableSpec
-from shelflift.session import empty_frame, shuffle_partitions
+from shelflift.session import cached, empty_frame, shuffle_partitions
 from shelflift.sources.files import Files, child
 from shelflift.sources.inputs import locate, stream_input
 from shelflift.sources.sales import Sales
@@ -126,15 +126,16 @@ class Arrivals:
         # Spark turns adaptive execution off to protect the stream's state. The writes of a batch
         # have no state, and need it to size their files.
         adaptive = {_ADAPTIVE: self._spark.conf.get(_ADAPTIVE)}
-        with _settings(batch.sparkSession, adaptive), self.store.change() as change:
+        with cached(batch), self.store.change() as change:
+            # Spark's state advances only if the whole batch runs, once. That must not depend on
+            # whether ``apply`` reads it twice, has it optimised away or is skipped.
+            batch.count()
             applied = change.marks.get(mark, -1)
             if number < applied:
                 raise RuntimeError(f"the stream's checkpoint is older than {name} in {change.root}")
-            if number == applied:
-                # The batch still has to run, or Spark's own state would miss it.
-                batch.write.format("noop").mode("append").save()
-            else:
-                apply(change, batch)
+            if number > applied:
+                with _settings(batch.sparkSession, adaptive):
+                    apply(change, batch)
                 change.marks[mark] = number
 
     def _stream_settings(self) -> dict[str, str]:

@@ -162,7 +162,10 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in doubles_last]
-    for ours, theirs in zip(*(records(t.sort_by(order)) for t in (actual, expected)), strict=True):
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    if actual.columns == expected.columns:
+        return
+    for ours, theirs in zip(records(actual), records(expected), strict=True):
         assert all(map(_close, ours.values(), theirs.values())), f"{ours}\n!= {theirs}"
 
 

@@ -107,6 +107,11 @@ def test_a_stream_without_files_has_an_empty_table(spark, tmp_path):
     assert jobs.stream_exposure_share(spark, str(tmp_path)).isEmpty()
 
 
+def test_state_advances_even_if_a_batch_cannot_change_the_result(spark, tmp_path):
+    without_campaigns = write_inputs(tmp_path, purchases=[purchase(1, campaign="A")])
+    assert jobs.stream_campaign_daily_revenue(spark, without_campaigns).isEmpty()
+
+
 def test_a_stream_does_not_start_over_on_a_table_whose_checkpoint_is_gone(spark, empty):
     store = Store(spark)
     with store.change() as change:
