@@ -1,5 +1,6 @@
 """Join purchases to a lookup table of any size, even if one key holds a third of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,31 +8,40 @@ from pyspark.sql import functions as F
 
 from shelflift.session import shuffle_partitions
 
+# Spark's broadcast threshold is meant for compressed files; decoded rows may take this much more.
+_DECODED_ALLOWANCE = 6
+
+# Files this many times smaller than the threshold need not have their rows counted.
+_FAR_BELOW = 32
+
 # Every key outside the busiest 100 holds under 1% of the rows, which adaptive execution evens out.
 _HOT_KEYS = 100
 _PROFILE_FRACTION = 0.01
-_SALTS_PER_PARTITION = 4
+_SALTS_PER_PARTITION = 16
 
 
 def fits_broadcast(table: DataFrame, row_count: int | None = None) -> bool:
-    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether a table is small enough by ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The size comes from the files behind the table. For generated rows, whose number no file size
-    bounds, pass their count.
+    The size of the table's files decides clear cases. Near the threshold the rows are counted,
+    since files can compress very well. For generated rows, which no file bounds, pass their count.
     """
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if row_count is None:
-        size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    else:
-        size = row_count * table._jdf.schema().defaultSize()
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+        on_disk = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        if on_disk > threshold or on_disk * _FAR_BELOW <= threshold:
+            return on_disk <= threshold
+        row_count = table.count()
+    return row_count * table._jdf.schema().defaultSize() <= threshold * _DECODED_ALLOWANCE
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The busiest values of a column, estimated from a sample. They steer load, never results."""
-    sampled = rows.select(key).sample(_PROFILE_FRACTION, seed=0).where(F.col(key).isNotNull())
-    busiest = sampled.groupBy(key).count().orderBy(F.desc("count"), key).limit(_HOT_KEYS)
-    return [row[key] for row in busiest.collect()]
+def key_shares(rows: DataFrame, key: str) -> dict[object, float]:
+    """The estimated share of rows of a column's busiest values. They steer load, never results."""
+    sampled = rows.select(key).sample(_PROFILE_FRACTION, seed=0)
+    counts = sampled.rollup(key).agg(F.count("*").alias("rows"))
+    # The rollup's total is the greatest count, and like the missing key it is listed as null.
+    busiest = counts.orderBy(F.desc("rows"), key).limit(_HOT_KEYS + 2).collect()
+    return {value: count / busiest[0].rows for value, count in busiest if value is not None}
 
 
 def lookup(
@@ -47,24 +57,33 @@ def lookup(
     """Equi-join ``rows`` to ``table``; ``how`` is left, inner, semi or anti.
 
     A table that is small enough is broadcast. Otherwise both sides are shuffled: rows whose first
-    key column is hot or null are salted by ``spread_by``, and only the table's hot rows are copied
-    to every salt. ``profile`` is a cheaper frame than ``rows`` in which to look for hot keys.
+    key column is hot or null are salted by ``spread_by``, and the table's rows for a hot key are
+    copied to each of its salts. ``profile`` is a cheaper frame than ``rows`` to find hot keys in.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table, table_rows):
         return rows.join(F.broadcast(table), keys, how)
 
-    lead = F.col(keys[0])
-    if fits_broadcast(rows.select(lead)):
+    lead = keys[0]
+    if fits_broadcast(rows):
         # A small delivery needs little of a large table, so only that part is shuffled.
-        table = table.join(F.broadcast(rows.select(lead)), keys[0], "semi")
-    hot = lead.isin(hot_keys(rows if profile is None else profile, keys[0]))
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        table = table.join(F.broadcast(rows.select(lead).distinct()), lead, "semi")
+
+    all_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salts = _salts_by_share(lead, key_shares(rows if profile is None else profile, lead), all_salts)
     # The partition number separates exact copies, which no column can. A retried task reads the
     # same rows under the same number, so unlike a random salt it survives the loss of an executor.
-    spread = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), salts)
-    salt = F.when(lead.isNull() | hot, spread).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
+    spread = F.xxhash64(spread_by, F.spark_partition_id())
+    salt = F.pmod(spread, F.when(F.col(lead).isNull(), all_salts).otherwise(salts))
     salted = rows.withColumn("_salt", salt.cast("int"))
-    copied = table.withColumn("_salt", F.explode(every_salt))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_by_share(key: str, shares: dict[object, float], all_salts: int) -> Column:
+    """How many salts a key gets: its share of them all, so that copies stay few, and at least 1."""
+    hot = {value: share for value, share in shares.items() if share * all_salts > 1}
+    salts = F.when(~F.col(key).isin(list(hot)), 1)
+    for value, share in hot.items():
+        salts = salts.when(F.col(key) == value, math.ceil(share * all_salts))
+    return salts.otherwise(1)

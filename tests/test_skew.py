@@ -64,6 +64,14 @@ def test_only_tables_within_the_threshold_are_broadcast(spark):
     assert not fits_broadcast(spark.range(1_000), row_count=10**9)
 
 
+def test_a_small_file_of_very_many_rows_is_not_broadcast(spark, tmp_path):
+    path = str(tmp_path / "constant")
+    spark.range(2_000_000, numPartitions=1).select(F.lit(7).alias("key")).write.parquet(path)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    assert sum(file.stat().st_size for file in (tmp_path / "constant").iterdir()) < 100_000
+    assert not fits_broadcast(session.read.parquet(path))
+
+
 def test_rows_are_numbered_without_gaps_in_code_point_order(large):
     names = ["", "B", "a", "ｚ", "🧺", *(f"n{number}" for number in range(500))]
     rows = literal_frame(large, zip(names), "name string").repartition(5)
