@@ -52,6 +52,10 @@ class Files:
         entries = self._system.globStatus(self._path(pattern)) or []
         return (entry.getPath().getName() for entry in reversed(entries))
 
+    def rename(self, path: str, new_path: str) -> None:
+        if not self._system.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"cannot rename {path} to {new_path}")
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

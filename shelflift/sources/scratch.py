@@ -1,13 +1,18 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflift.sources.files import TemporaryFolder, child
 
+_OPEN_STAGES: ContextVar[ExitStack | None] = ContextVar("open_stages", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -17,6 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shelflift-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -34,16 +40,40 @@ def checkpoint(summary: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute a large result once, as Parquet, so that each reader scans only its own columns."""
-    return _through_parquet(rows, scratch_folder(rows.sparkSession))
+    """Compute a large result once, as Parquet, so that each reader scans only its own columns.
+
+    The files last until the enclosing ``freeing_stages`` block ends, or else the application.
+    """
+    return _through_parquet(rows, _stage_folder(rows.sparkSession))
+
+
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``stage`` what ``compute`` returns, and free whatever it staged on the way."""
+    folder = _stage_folder(spark)
+    with freeing_stages():
+        return _through_parquet(compute(), folder)
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """``stage`` for the length of a block, so that a stream does not pile up scratch files."""
-    spark = rows.sparkSession
-    with closing(TemporaryFolder(spark, shared_folder(spark))) as folder:
-        yield _through_parquet(rows, folder.path)
+    with freeing_stages():
+        yield stage(rows)
+
+
+@contextmanager
+def freeing_stages() -> Iterator[None]:
+    """Remove the files of everything staged in the block when it ends."""
+    with ExitStack() as stages:
+        stages.callback(_OPEN_STAGES.reset, _OPEN_STAGES.set(stages))
+        yield
+
+
+def _stage_folder(spark: SparkSession) -> str:
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if (stages := _OPEN_STAGES.get()) is not None:
+        stages.enter_context(closing(folder))
+    return folder.path
 
 
 def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
