@@ -43,7 +43,7 @@ _LINE_NOISE = (
     r"|(?:\d{1,2}[.)]|[a-z]\))[ \t])"
 )
 
-# A paragraph of a known wording counts as evidence from this many letters and digits on.
+# The first paragraph of this many letters and digits is taken for the one that grants a licence.
 _TELLING_PARAGRAPH = 100
 
 
@@ -52,8 +52,8 @@ def scan_licenses(
 ) -> DataFrame:
     """For each ``doc_id``, the sorted ``licenses`` that its ``text`` states.
 
-    ``whole_text`` says whether the text is nothing but one of them. ``wordings`` are pairs of an
-    identifier and a text, by default ``known_licenses()``; their digests are broadcast. A null or
+    ``whole_text`` says whether the text is nothing but a licence, in which case its parts do not
+    count. ``wordings`` are pairs of an identifier and a text, by default ``known_licenses()``; their digests are broadcast. A null or
     empty text states none. Rows with the same id, null included, make one row with all they state.
     """
     wordings = list(known_licenses() if wordings is None else wordings)
@@ -64,6 +64,8 @@ def scan_licenses(
     lines = F.col("lines")
     units = F.concat(F.array(lines), F.split(lines, "\n\n"), F.split(lines, "\n"))
     unit = F.replace("unit", F.lit("\n"))
+    as_a_whole = F.collect_set(F.when(F.col("place") == 0, F.col("license")))
+    is_whole = F.size(as_a_whole) > 0
     return (
         documents.select("doc_id", _canonical_lines(whole_text()).alias("lines"))
         .select("doc_id", F.posexplode_outer(F.array_distinct(units)).alias("place", "unit"))
@@ -71,26 +73,27 @@ def scan_licenses(
         .join(F.broadcast(known), "digest", "left")
         .groupBy("doc_id")
         .agg(
-            F.array_sort(F.collect_set("license")).alias("licenses"),
-            F.bool_or((F.col("place") == 0) & F.col("license").isNotNull()).alias("whole_text"),
+            F.sort_array(F.when(is_whole, as_a_whole).otherwise(F.collect_set("license"))).alias(
+                "licenses"
+            ),
+            is_whole.alias("whole_text"),
         )
     )
 
 
 def license_digests(spark: SparkSession, wordings: Iterable[tuple[str, str]]) -> DataFrame:
-    """``digest`` and ``license`` of each wording, and of each long paragraph of just one licence."""
-    lines, is_whole = F.col("lines"), F.col("place") == 0
-    units = F.concat(F.array(lines), F.split(lines, "\n\n"))
-    alike = Window.partitionBy("digest")
+    """``digest`` and ``license`` of each wording, and of its grant unless licences share that."""
+    paragraphs = F.split("lines", "\n\n")
+    grant = F.get(F.filter(paragraphs, lambda part: F.length(part) >= _TELLING_PARAGRAPH), 0)
+    unit, alike = F.replace("unit", F.lit("\n")), Window.partitionBy("digest")
     return (
         literal_frame(spark, wordings, "license string, text string")
         .select("license", _canonical_lines(F.col("text")).alias("lines"))
-        .select("license", F.posexplode(units).alias("place", "unit"))
-        .withColumn("unit", F.replace("unit", F.lit("\n")))
-        .where(F.length("unit") >= F.when(is_whole, 1).otherwise(_TELLING_PARAGRAPH))
-        .withColumn("digest", _digest(F.col("unit")))
+        .select("license", F.posexplode(F.array("lines", grant)).alias("place", "unit"))
+        .where(unit != "")
+        .withColumn("digest", _digest(unit))
         .withColumn("unique", F.min("license").over(alike) == F.max("license").over(alike))
-        .where(is_whole | F.col("unique"))
+        .where((F.col("place") == 0) | F.col("unique"))
         .select("digest", "license")
         .distinct()
     )
