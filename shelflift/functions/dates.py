@@ -53,6 +53,10 @@ class Period:
             F.expr(f"TIMESTAMP_NTZ '{self.end} 23:59:59.999999'"),
         )
 
+    def contains_key(self, key: str = "date_sk") -> Column:
+        """Whether a yyyyMMdd number lies in the period."""
+        return F.col(key).between(*(int(f"{day:%Y%m%d}") for day in (self.start, self.end)))
+
 
 REPORTING_PERIOD = Period.year(2024)
 

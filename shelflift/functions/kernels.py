@@ -21,6 +21,25 @@ def first_rows(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[p
         yield batch.take(firsts["row_min"].combine_chunks())
 
 
+def sums_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """For each whole number of a partition, the sum of those before it."""
+    total = 0
+    for batch in batches:
+        values = batch.to_numpy()
+        yield pa.array(total + values.cumsum() - values)
+        total += values.sum()
+
+
+def lasts_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """For each value of a partition, the nearest one before it that is not null."""
+    last = None
+    for batch in batches:
+        values = pa.concat_arrays([pa.nulls(1, batch.type) if last is None else last, batch])
+        places = np.maximum.accumulate(np.arange(len(values)) * values.is_valid().to_numpy(False))
+        yield values.take(places[:-1])
+        last = values.take(places[-1:])
+
+
 def shared_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each batch of rows that list their sets, how many rows each two sets have in common.
 
@@ -66,17 +85,6 @@ def chain_odds(transitions: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"campaign_id": [None, *campaigns], "chance": chance})
 
 
-def raked_totals(cells: pd.DataFrame, margins: list[str], sweeps: int) -> pd.DataFrame:
-    """Rake one group's cells to their targets; return its total weight and weighted amount."""
-    weight = cells["weight"].to_numpy(float)
-    steps = [(pd.factorize(cells[name])[0], cells[f"{name}_target"].to_numpy()) for name in margins]
-    for level, target in steps * sweeps:
-        current = np.bincount(level, weight)[level]
-        weight = np.divide(weight, current, out=np.zeros_like(weight), where=current > 0) * target
-    totals = {"weight": weight.sum(), "amount": weight @ cells["mean"].to_numpy()}
-    return cells[["group"]].head(1).assign(**totals)
-
-
 def resampled_sums(
     values: np.ndarray, first_unit: int, units: int, block_size: int, resamples: int, seed: int
 ) -> np.ndarray:

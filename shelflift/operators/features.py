@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelflift.functions.dates import is_weekend
 from shelflift.functions.labels import or_none
-from shelflift.operators.joins import lookup
+from shelflift.operators.joins import KeyProfile, lookup
 
 FEATURES = (
     "age",
@@ -64,7 +64,7 @@ def with_traits(
     customers: DataFrame,
     products: DataFrame,
     how: str,
-    profile: DataFrame,
+    profile: KeyProfile,
     spread_by: str = "transaction_id",
 ) -> DataFrame:
     """Add all features, the coded ones still as text, to purchases that have a ``day``."""
@@ -88,10 +88,10 @@ def code_book(
 
 def encode(rows: DataFrame, book: DataFrame, coded: Sequence[str] = CODED) -> DataFrame:
     """Replace coded text by its number from a stored code book; null for a value not in it."""
-    encoded = rows
+    encoded, profile = rows, KeyProfile(rows, *coded)
     for name in coded:
         codes = book.where(F.col("feature") == name).select(
             F.col("value").alias(name), F.col("code").alias(f"{name}_enc")
         )
-        encoded = lookup(encoded, codes, name, profile=rows, spread_by=F.struct(*rows.columns))
+        encoded = lookup(encoded, codes, name, profile=profile, spread_by=F.struct(*rows.columns))
     return encoded.drop(*coded)

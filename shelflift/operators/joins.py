@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflift.session import shuffle_partitions
@@ -31,17 +31,37 @@ def fits_broadcast(table: DataFrame, row_count: int | None = None) -> bool:
         on_disk = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
         if on_disk > threshold or on_disk * _FAR_BELOW <= threshold:
             return on_disk <= threshold
-        row_count = table.count()
+        # Spark sizes an array as one element, so each element counts as a row of its own.
+        arrays = [F.array_size(name) for name, kind in table.dtypes if kind.startswith("array")]
+        rows = sum((F.coalesce(size, F.lit(0)) for size in arrays), F.lit(1))
+        row_count = table.agg(F.sum(rows)).first()[0] or 0
     return row_count * table._jdf.schema().defaultSize() <= threshold * _DECODED_ALLOWANCE
 
 
-def key_shares(rows: DataFrame, key: str) -> dict[object, float]:
-    """The estimated share of rows of a column's busiest values. They steer load, never results."""
-    sampled = rows.select(key).sample(_PROFILE_FRACTION, seed=0)
-    counts = sampled.rollup(key).agg(F.count("*").alias("rows"))
-    # The rollup's total is the greatest count, and like the missing key it is listed as null.
-    busiest = counts.orderBy(F.desc("rows"), key).limit(_HOT_KEYS + 2).collect()
-    return {value: count / busiest[0].rows for value, count in busiest if value is not None}
+class KeyProfile:
+    """The busiest values in some key columns. They steer load, never results.
+
+    All columns are sampled in one pass, when the first join needs one of them.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str) -> None:
+        self._rows, self._keys = rows, keys
+        self._busiest = None
+
+    def shares(self, key: str) -> dict[int, float]:
+        """The estimated share of rows of each busy value of ``key``, by its fingerprint."""
+        if self._busiest is None:
+            hashed = (_fingerprint(name).alias(name) for name in self._keys)
+            sampled = self._rows.select(*hashed).sample(_PROFILE_FRACTION, seed=0)
+            values = sampled.unpivot([], list(self._keys), "key", "value")
+            counts = values.groupingSets([["key", "value"], ["key"]], "key", "value").count()
+            place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("count"), "value"))
+            # A column's total is its greatest count, and is listed as null.
+            busiest = counts.withColumn("place", place).where(F.col("place") <= _HOT_KEYS + 2)
+            self._busiest = busiest.drop("place").collect()
+        own = [(value, count) for name, value, count in self._busiest if name == key]
+        total = max((count for _, count in own), default=0)
+        return {value: count / total for value, count in own if value is not None}
 
 
 def lookup(
@@ -50,7 +70,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     *,
-    profile: DataFrame | None = None,
+    profile: KeyProfile | None = None,
     spread_by: Column | str = "transaction_id",
     table_rows: int | None = None,
 ) -> DataFrame:
@@ -58,7 +78,7 @@ def lookup(
 
     A table that is small enough is broadcast. Otherwise both sides are shuffled: rows whose first
     key column is hot or null are salted by ``spread_by``, and the table's rows for a hot key are
-    copied to each of its salts. ``profile`` is a cheaper frame than ``rows`` to find hot keys in.
+    copied to each of its salts. Hot keys come from ``profile``, or else from ``rows`` themselves.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table, table_rows):
@@ -70,7 +90,7 @@ def lookup(
         table = table.join(F.broadcast(rows.select(lead).distinct()), lead, "semi")
 
     all_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salts = _salts_by_share(lead, key_shares(rows if profile is None else profile, lead), all_salts)
+    salts = _salts_by_share(lead, (profile or KeyProfile(rows, lead)).shares(lead), all_salts)
     # The partition number separates exact copies, which no column can. A retried task reads the
     # same rows under the same number, so unlike a random salt it survives the loss of an executor.
     spread = F.xxhash64(spread_by, F.spark_partition_id())
@@ -80,10 +100,15 @@ def lookup(
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _salts_by_share(key: str, shares: dict[object, float], all_salts: int) -> Column:
+def _salts_by_share(key: str, shares: dict[int, float], all_salts: int) -> Column:
     """How many salts a key gets: its share of them all, so that copies stay few, and at least 1."""
     hot = {value: share for value, share in shares.items() if share * all_salts > 1}
-    salts = F.when(~F.col(key).isin(list(hot)), 1)
+    salts = F.when(~_fingerprint(key).isin(list(hot)), 1)
     for value, share in hot.items():
-        salts = salts.when(F.col(key) == value, math.ceil(share * all_salts))
+        salts = salts.when(_fingerprint(key) == value, math.ceil(share * all_salts))
     return salts.otherwise(1)
+
+
+def _fingerprint(key: str) -> Column:
+    """One type for keys of all types. Keys that share a fingerprint merely share their salts."""
+    return F.xxhash64(F.col(key).cast("string"))

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflift.functions.dates import MICROS_PER_DAY
-from shelflift.operators.joins import lookup
-from shelflift.operators.ordering import max_before
+from shelflift.operators.joins import KeyProfile, lookup
+from shelflift.operators.ordering import last_before, sum_before
 from shelflift.sources.scratch import stage
 
 _END_OF_TIME = 2**63 - 1
@@ -28,7 +28,7 @@ def with_last_touch(steps: DataFrame, days: int) -> DataFrame:
 
 
 def with_campaigns_seen(
-    steps: DataFrame, touches: DataFrame, days: int, profile: DataFrame | None = None
+    steps: DataFrame, touches: DataFrame, days: int, profile: KeyProfile | None = None
 ) -> DataFrame:
     """The steps that saw a campaign at most ``days`` back, with those campaigns as ``seen``.
 
@@ -57,6 +57,34 @@ def with_campaigns_seen(
     return matched.select(*steps.columns, seen["campaign_id"].alias("seen"))
 
 
+def with_ads_shown(steps: DataFrame, ads: DataFrame, days: int) -> DataFrame:
+    """Add the ``impressions`` of a step's customer at most ``days`` back, and those of its campaign.
+
+    An ad counts 1 at its time and -1 when it expires, so the running sum in order of time is the
+    number of ads in reach, and is back at 0 before the next customer. Steps and ads are never paired.
+    """
+
+    def tallied(rows: DataFrame) -> DataFrame:
+        """Each row once in its customer's tally, and once in that for its campaign."""
+        tallies = F.array_distinct(F.array(F.lit(None), "campaign_id"))
+        return rows.withColumn("tally", F.explode(tallies))
+
+    expiry = F.col("at") + days * MICROS_PER_DAY + 1
+    changes = tallied(ads).withColumn("change", F.explode(F.array(F.lit(1), F.lit(-1))))
+    moment = F.when(F.col("change") > 0, F.col("at")).otherwise(expiry).alias("at")
+    events = tallied(steps).unionByName(
+        changes.select("customer_id", "tally", moment, "change"), allowMissingColumns=True
+    )
+    # At equal times ads come first, since they have no transaction id.
+    order = ["customer_id", "tally", "at", "transaction_id"]
+    counted = sum_before(events, order, F.col("change"), "ads").where(F.col("change").isNull())
+    overall = F.col("tally").isNull()
+    return counted.groupBy(*steps.columns).agg(
+        F.sum(F.when(overall, F.col("ads"))).alias("impressions"),
+        F.sum(F.when(overall, 0).otherwise(F.col("ads"))).alias("campaign_impressions"),
+    )
+
+
 def campaign_transitions(touches: DataFrame, purchases: DataFrame) -> DataFrame:
     """Count the moves from one campaign to the next over all customers' paths.
 
@@ -88,6 +116,6 @@ def _with_previous_touch(steps: DataFrame) -> DataFrame:
     """Add ``previous``, the customer's nearest earlier touch. At equal times touches come first."""
     ranked = steps.withColumn("_untouched", F.col("campaign_id").isNull())
     order = ["customer_id", "at", "_untouched", "transaction_id"]
-    linked = max_before(ranked, order, _as_touch(), "previous")
+    linked = last_before(ranked, order, _as_touch(), "previous")
     own = F.col("previous.customer_id") == F.col("customer_id")
     return linked.select(*steps.columns, F.when(own, F.col("previous")).alias("previous"))

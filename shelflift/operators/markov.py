@@ -10,21 +10,15 @@ from pyspark.sql import functions as F
 
 from shelflift.functions import kernels
 from shelflift.functions.money import ratio
-from shelflift.sources.scratch import checkpoint, stage
-
-# The dense matrix of this many campaigns takes 72 MB.
-CAMPAIGNS_PER_TASK = 3_000
+from shelflift.sources.scratch import checkpoint
 
 _NO_EFFECT = 1e-9
-_CONVERGED = 1e-15
 
 
-def removal_effects(
-    transitions: DataFrame, campaigns_per_task: int = CAMPAIGNS_PER_TASK
-) -> DataFrame:
+def removal_effects(transitions: DataFrame) -> DataFrame:
     """Per campaign: its ``touches``, ``removal_effect`` and ``credit_share``.
 
-    A chain that fits into a task is solved there directly; a larger one by distributed products.
+    One task solves the chain. Its matrix depends on the campaigns alone: 3,000 of them take 72 MB.
     """
     transitions = checkpoint(transitions)
     touches = (
@@ -32,13 +26,8 @@ def removal_effects(
         .groupBy(F.col("origin").alias("campaign_id"))
         .agg(F.sum("moves").alias("touches"))
     )
-    if touches.count() <= campaigns_per_task:
-        chances = transitions.groupBy().applyInPandas(
-            kernels.chain_odds, "campaign_id string, chance double"
-        )
-    else:
-        chances = _chances_by_squaring(transitions)
-    chances = checkpoint(chances)
+    schema = "campaign_id string, chance double"
+    chances = checkpoint(transitions.groupBy().applyInPandas(kernels.chain_odds, schema))
 
     overall = chances.where(F.col("campaign_id").isNull()).agg(F.max("chance")).scalar()
     effect = ratio("chance", overall)
@@ -49,49 +38,3 @@ def removal_effects(
     )
     total = effects.agg(F.sum("removal_effect")).scalar()
     return effects.withColumn("credit_share", ratio("removal_effect", total))
-
-
-def _chances_by_squaring(transitions: DataFrame) -> DataFrame:
-    """``kernels.chain_odds`` as joins: I + Q + Q² + ... doubles its number of terms at each pass.
-
-    States are wrapped in arrays, in which the null that stands for the start equals itself.
-    """
-    counts = transitions.withColumn("row", F.array("origin"))
-    states = checkpoint(
-        counts.groupBy("row").agg(
-            F.sum("moves").alias("leaving"),
-            ratio(F.sum("successes"), F.sum("moves")).alias("ends_well"),
-        )
-    )
-    onward = counts.where(F.col("target").isNotNull()).join(states, "row")
-    power = onward.select(
-        "row", F.array("target").alias("column"), ratio("moves", "leaving").alias("value")
-    )
-    visits = states.select("row", F.col("row").alias("column"), F.lit(1.0).alias("value"))
-    while not power.where(F.col("value") > _CONVERGED).isEmpty():
-        visits = stage(_summed(visits.unionByName(_product_terms(power, visits))))
-        power = stage(_summed(_product_terms(power, power)))
-
-    value = F.col("value")
-    outlook = (
-        visits.join(states.withColumnRenamed("row", "column"), "column")
-        .groupBy("row")
-        .agg(
-            F.sum(value * F.col("ends_well")).alias("success"),
-            F.max(F.when(F.col("row") == F.col("column"), value)).alias("own_visits"),
-        )
-    )
-    from_start = visits.where(F.col("row")[0].isNull()).select(F.col("column").alias("row"), value)
-    return outlook.join(from_start, "row").select(
-        F.col("row")[0].alias("campaign_id"),
-        (value / F.col("own_visits") * F.col("success")).alias("chance"),
-    )
-
-
-def _product_terms(left: DataFrame, right: DataFrame) -> DataFrame:
-    terms = left.toDF("row", "via", "left").join(right.toDF("via", "column", "right"), "via")
-    return terms.select("row", "column", (F.col("left") * F.col("right")).alias("value"))
-
-
-def _summed(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("row", "column").agg(F.sum("value").alias("value"))

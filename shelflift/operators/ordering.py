@@ -12,8 +12,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflift.functions import kernels
 from shelflift.functions.money import or_zero
-from shelflift.session import shuffle_partitions
 from shelflift.sources.scratch import stage
 
 # monotonically_increasing_id keeps the position within a partition in its lowest 33 bits.
@@ -24,50 +24,66 @@ def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
 ) -> DataFrame:
     """Put a column ``name`` in front that counts on from ``after`` without gaps, in ``order``."""
+    return number_and_total(rows, order, name, after)[0]
+
+
+def number_and_total(
+    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0, **terms: Column
+) -> tuple[DataFrame, dict[str, int]]:
+    """``number_rows``, and the sum of each of ``terms`` from the pass that it makes anyway."""
     position = F.monotonically_increasing_id() % _POSITIONS
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = stage(ordered.withColumns({"_slice": F.spark_partition_id(), "_position": position}))
+    sliced = stage(_in_slices(rows, order).withColumn("_position", position))
 
-    size_of_slice = dict(sliced.groupBy("_slice").count().collect())
+    sums = [or_zero(F.sum(term)).alias(label) for label, term in terms.items()]
+    summaries = sliced.groupBy("_slice").agg(F.count("*"), *sums).collect()
+    size_of_slice = dict(summary[:2] for summary in summaries)
     sizes = (size_of_slice.get(index, 0) for index in range(max(size_of_slice, default=0)))
     firsts = ", ".join(f"{first}L" for first in accumulate(sizes, initial=after + 1))
-    return sliced.select(F.expr(f"array({firsts})[_slice] + _position").alias(name), *rows.columns)
+    number = F.expr(f"array({firsts})[_slice] + _position").alias(name)
+    totals = {label: sum(summary[label] for summary in summaries) for label in terms}
+    return sliced.select(number, *rows.columns), totals
 
 
 def sum_before(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over all earlier rows, 0 for the first."""
-    return _before(rows, order, F.sum, value, name, lambda a, b: or_zero(a) + or_zero(b))
+    """Add ``name``: the sum of the whole number ``value`` over all earlier rows, 0 for the first."""
+    whole = or_zero(value).cast("bigint")
+    running = _running(rows, order, whole, kernels.sums_before, lambda value, _: F.sum(value))
+    return running.select(*rows.columns, (F.col("_within") + or_zero("_carried")).alias(name))
 
 
-def max_before(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add ``name``: the greatest non-null ``value`` among all earlier rows, null without one.
+def last_before(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add ``name``: ``value`` of the nearest earlier row that has one, null without such a row."""
 
-    If ``value`` is a struct that starts with the ``order`` columns, this is the nearest earlier
-    row that has a value.
-    """
-    return _before(rows, order, F.max, value, name, F.greatest)
+    def last(value: Column, place: Column) -> Column:
+        return F.max_by(value, F.when(value.isNotNull(), place))
+
+    running = _running(rows, order, value, kernels.lasts_before, last)
+    return running.select(*rows.columns, F.coalesce("_within", "_carried").alias(name))
 
 
-def _before(
+def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn("_slice", F.spark_partition_id())
+
+
+def _running(
     rows: DataFrame,
     order: Sequence[str],
-    aggregate: Callable[[Column | str], Column],
     value: Column,
-    name: str,
-    combine: Callable[[Column, Column], Column],
+    scan: Callable,
+    aggregate: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    sliced = stage(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    """Add ``_within``, the ``scan`` of a row's own slice, and ``_carried`` from the slices before.
+
+    A window by slice would shuffle every row again, so a slice is scanned as it leaves the sort.
+    """
+    valued = _in_slices(rows, order).withColumn("_value", value)
+    within = F.arrow_udf(scan, valued.schema["_value"].dataType).asNondeterministic()("_value")
+    placed = valued.withColumns({"_within": within, "_place": F.monotonically_increasing_id()})
+    sliced = stage(placed.drop("_value"))
 
     # One row per shuffle partition, whatever the size of the data.
-    summaries = sliced.groupBy("_slice").agg(aggregate(value).alias("_summary"))
-    carried = summaries.select(
-        "_slice", aggregate("_summary").over(earlier.orderBy("_slice")).alias("_carried")
-    )
-    within_slice = aggregate(value).over(earlier.partitionBy("_slice").orderBy(*order))
-    return (
-        sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
-        .withColumn("_within", within_slice)
-        .join(F.broadcast(carried), "_slice")
-        .select(*rows.columns, combine(F.col("_carried"), F.col("_within")).alias(name))
-    )
+    summaries = sliced.groupBy("_slice").agg(aggregate(value, F.col("_place")).alias("_summary"))
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = aggregate(F.col("_summary"), F.col("_slice")).over(earlier).alias("_carried")
+    return sliced.join(F.broadcast(summaries.select("_slice", carried)), "_slice")

@@ -1,60 +1,63 @@
 """Raking (iterative proportional fitting): reweight a baseline to the mix of other groups.
 
-Rows that agree in every margin always share a weight, so the fitting works on cells, whose number
-depends on the margins' levels and not on the number of purchases.
+A row's weight is the product of one multiplier per margin, that of its level there. Only the
+multipliers change, and there are as few of them as levels. Each step is one aggregate over a stored
+cube of the baseline, which is never rewritten or gathered in one task.
 """
 
+import json
+import math
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflift.functions import kernels
-from shelflift.functions.money import or_zero, ratio
-from shelflift.sources.scratch import checkpoint, stage
+from shelflift.functions.money import ratio
+from shelflift.sources.scratch import checkpoint
 
-CELLS_PER_TASK = 1_000_000
 
-
-def raked_means(
-    rows: DataFrame,
-    baseline: str,
-    margins: Sequence[str],
-    sweeps: int,
-    cells_per_task: int = CELLS_PER_TASK,
-) -> DataFrame:
+def raked_means(rows: DataFrame, baseline: str, margins: Sequence[str], sweeps: int) -> DataFrame:
     """Per ``group`` but the baseline: its ``n``, ``mean`` amount and the ``raked_mean`` baseline.
 
     Each sweep scales the baseline's weights to the group's counts, one margin after the other.
-    Groups are fitted in parallel, a task each, while the baseline's cells fit into a task; beyond
-    that every step is a join.
     """
-    # As JSON text, null is a level like any other and joins with itself.
-    levels = {name: F.to_json(F.array(name)) for name in margins}
     cube = checkpoint(
-        rows.groupBy("group", *margins)
-        .agg(F.count("amount").alias("n"), F.sum("amount").alias("amount"))
-        .withColumns(levels)
+        rows.groupBy("group", *margins).agg(
+            F.count("amount").alias("n"), F.sum("amount").alias("amount")
+        )
     )
-    in_baseline = F.col("group") == baseline
-    groups = cube.where(~in_baseline)
-    start = cube.where(in_baseline).select(
-        *margins, F.col("n").cast("double").alias("weight"), ratio("amount", "n").alias("mean")
+    groups = cube.where(F.col("group") != baseline)
+
+    # Every level that a group has in a margin gets a slot. As JSON text, null is a level too.
+    slot_names = [F.to_json(F.struct("group", F.array(name).alias(name))) for name in margins]
+    by_slot = groups.select("group", F.explode(F.array(*slot_names)).alias("slot"), "n")
+    wanted = by_slot.groupBy("group", "slot").agg(F.sum("n").alias("n")).collect()
+    # Slot 0 is for the levels that a group lacks.
+    slot_of = _constant({row.slot: at for at, row in enumerate(wanted, 1)}, "map<string, int>")
+    targets = np.array([0, *(row.n for row in wanted)], float)
+
+    names = _constant(sorted({row.group for row in wanted}), "array<string>")
+    slots = F.array(*(F.coalesce(slot_of[name], F.lit(0)) for name in slot_names))
+    cells = checkpoint(
+        cube.where(F.col("group") == baseline)
+        .withColumn("group", F.explode(names))
+        .select("group", "n", "amount", slots.alias("slots"))
     )
 
-    def targets(margin: str) -> DataFrame:
-        return groups.groupBy("group", margin).agg(F.sum("n").alias(f"{margin}_target"))
+    def weight(multipliers: np.ndarray) -> Column:
+        table = _constant(multipliers.tolist(), "array<double>")
+        return math.prod(table[F.col("slots")[at]] for at in range(len(margins)))
 
-    # A cell whose first level a group lacks loses its weight in the first step, for good.
-    cells = start.join(targets(margins[0]), margins[0])
-    for margin in margins[1:]:
-        cells = cells.join(targets(margin), ["group", margin], "left")
-    cells = cells.fillna(0)
+    multipliers = np.ones(len(targets))
+    for at in list(range(len(margins))) * sweeps:
+        sums = cells.groupBy(F.col("slots")[at]).agg(F.sum(F.col("n") * weight(multipliers)))
+        for slot, current in sums.collect():
+            multipliers[slot] *= targets[slot] / current if current else 0
 
-    fit = _rake_in_tasks if start.count() <= cells_per_task else _rake_by_joins
-    raked = fit(cells, list(margins), sweeps).select(
-        "group", ratio("amount", "weight").alias("raked_mean")
+    final = weight(multipliers)
+    raked = cells.groupBy("group").agg(
+        ratio(F.sum(final * F.col("amount")), F.sum(final * F.col("n"))).alias("raked_mean")
     )
     plain = groups.groupBy("group").agg(
         F.sum("n").alias("n"), ratio(F.sum("amount"), F.sum("n")).alias("mean")
@@ -62,19 +65,6 @@ def raked_means(
     return plain.join(raked, "group", "left")
 
 
-def _rake_in_tasks(cells: DataFrame, margins: list[str], sweeps: int) -> DataFrame:
-    def rake(group: pd.DataFrame) -> pd.DataFrame:
-        return kernels.raked_totals(group, margins, sweeps)
-
-    return cells.groupBy("group").applyInPandas(rake, "group string, weight double, amount double")
-
-
-def _rake_by_joins(cells: DataFrame, margins: list[str], sweeps: int) -> DataFrame:
-    for margin in margins * sweeps:
-        current = cells.groupBy("group", margin).agg(F.sum("weight").alias("current"))
-        scaled = or_zero(ratio("weight", "current")) * F.col(f"{margin}_target")
-        joined = cells.join(current, ["group", margin])
-        cells = stage(joined.withColumn("weight", scaled).drop("current"))
-    return cells.groupBy("group").agg(
-        F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col("mean")).alias("amount")
-    )
+def _constant(value: list | dict, kind: str) -> Column:
+    """A collection as one literal, so that generated code stays the same when its values change."""
+    return F.from_json(F.lit(json.dumps(value)), kind)

@@ -50,7 +50,7 @@ def lookback_linear_attribution(
     # An amount is summed once per campaign seen, which whole cents make far cheaper than decimals.
     steps = sales.purchases("customer_id", wall_clock_micros().alias("at"), cents().alias("cents"))
     touches = _touches(sales, _timed(sales).where("ad_exposed"))
-    credited = journeys.with_campaigns_seen(steps, touches, days, profile=sales.table(PURCHASES))
+    credited = journeys.with_campaigns_seen(steps, touches, days, profile=sales.key_profile)
     shares = credited.withColumn("ways", F.size("seen")).select(
         F.explode("seen").alias("campaign_id"), "ways", "cents"
     )

@@ -14,7 +14,7 @@ def campaign_daily_return(
     spark: SparkSession, source: Source, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
     """Follow each campaign through its flight: daily and cumulative revenue and return."""
-    sales = open_sales(spark, source)
+    sales = open_sales(spark, source, period)
     first, last = F.greatest("start_date", period.first_day), F.least("end_date", period.last_day)
     running = sales.campaigns.where((F.col("start_date") <= F.col("end_date")) & (first <= last))
     flight_days = running.withColumn(

@@ -9,12 +9,12 @@ from shelflift.functions.moments import pooled_by_arm, sample
 from shelflift.functions.money import cents, lift_pct, or_zero, ratio
 from shelflift.operators import features
 from shelflift.operators.bootstrap import ORIGINAL, bootstrap_sums
-from shelflift.operators.classifiers import LogisticModel, weighted_cells
+from shelflift.operators.classifiers import LogisticModel
 from shelflift.operators.joins import lookup
 from shelflift.operators.raking import raked_means
 from shelflift.operators.significance import compare_means
 from shelflift.operators.splitting import SEED
-from shelflift.schemas import CUSTOMERS, PRODUCTS, PURCHASES
+from shelflift.schemas import CUSTOMERS, PRODUCTS
 from shelflift.sources.sales import Source, open_sales
 from shelflift.sources.scratch import stage
 
@@ -32,7 +32,7 @@ def propensity_weighted_lift(
     A logistic model of exposure is fitted on customer and calendar traits, and each organic
     purchase weighs its fitted odds.
     """
-    sales = open_sales(spark, source)
+    sales = open_sales(spark, source, period)
     purchases = sales.purchases(
         "customer_id",
         day_of().alias("day"),
@@ -41,16 +41,17 @@ def propensity_weighted_lift(
         where=period.contains() & F.col("total_amount").isNotNull(),
     )
     customers = features.customer_traits(sales.customers)
-    matched = lookup(purchases, customers, "customer_id", "inner", profile=sales.table(PURCHASES))
+    matched = lookup(purchases, customers, "customer_id", "inner", profile=sales.key_profile)
     tiers = ["loyalty_tier"]
-    named_cells = weighted_cells(
-        matched.withColumns(features.calendar_traits()),
-        [*PROPENSITY_TRAITS, *tiers],
-        sample(F.col("total_amount")).alias("amounts"),
+    # These traits have few values, so equal purchases merge into a bounded number of cells.
+    named_cells = stage(
+        matched.withColumns(features.calendar_traits())
+        .groupBy(*PROPENSITY_TRAITS, *tiers, "label")
+        .agg(F.count("*").alias("weight"), sample(F.col("total_amount")).alias("amounts"))
     )
     book = stage(features.code_book(named_cells, tiers, weight="weight"))
     cells = features.encode(named_cells, book, tiers)
-    model = LogisticModel.fit(cells, [*PROPENSITY_TRAITS, "loyalty_tier_enc"])
+    model = LogisticModel.fit(cells, [*PROPENSITY_TRAITS, "loyalty_tier_enc"], "weight")
 
     exposed, amounts = F.col("label") == 1, F.col("amounts")
     odds = F.when(~exposed, F.exp(model.log_odds()))
@@ -75,7 +76,7 @@ def raked_aov_lift(
 
     The mix is that of loyalty tiers, regions, product categories and months.
     """
-    sales = open_sales(spark, source)
+    sales = open_sales(spark, source, period)
     purchases = sales.purchases(
         "customer_id",
         "product_id",

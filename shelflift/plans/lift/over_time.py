@@ -85,7 +85,7 @@ def campaign_sales_lift(
     Without the campaign, its target category is expected to have grown like all other categories
     from the days just before the flight to the flight itself. Exposure tags play no part.
     """
-    sales = open_sales(spark, source)
+    sales = open_sales(spark, source, period)
     purchases = sales.purchases(
         day_of().alias("day"), "product_id", "total_amount", where=period.contains()
     )

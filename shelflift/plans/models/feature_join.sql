@@ -1,7 +1,7 @@
 -- The examples with their features, tier and category as text.
 WITH bought AS (SELECT DISTINCT * FROM purchases),
 examples AS (
-    SELECT transaction_id, age, coalesce(loyalty_tier, 'None') AS loyalty_tier,
+    SELECT transaction_id, total_amount, age, coalesce(loyalty_tier, 'None') AS loyalty_tier,
            email_opt_in::INTEGER AS email_opt_in_int,
            (isodow(transaction_date) - 1)::INTEGER AS day_of_week,
            quarter(transaction_date)::INTEGER AS quarter,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.functions.dates import REPORTING_PERIOD, Period
-from shelflift.operators.classifiers import BOOSTING, BoostedModel, Boosting
+from shelflift.operators.classifiers import BOOSTING, BoostedModel, Boosting, training_set
 from shelflift.operators.splitting import SEED
 from shelflift.plans.models.examples import deliveries_to_score, encoded, examples
 from shelflift.schemas import PURCHASE_FEED
@@ -35,7 +35,7 @@ def boosted_batch_scoring(
     sales, store = open_inputs(spark, source), Store(spark, output_dir)
     if retrain or not store.has(BOOSTED_MODEL):
         matrix, book = encoded(stage(examples(sales, period)))
-        trained = BoostedModel.fit(matrix, boosting, seed)
+        trained = BoostedModel.fit(training_set(matrix, boosting.tasks), boosting, seed)
         with store.change() as change:
             change.replace(BOOSTED_CODE_BOOK, book)
             if trained.ensemble is not None:

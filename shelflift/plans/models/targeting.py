@@ -56,7 +56,7 @@ def customer_conversion_ranking(
     customers = stage(profiles.join(behaviour, "customer_id", "left").fillna({"label": 0}))
 
     known_then = _predictors(F.col("past"), past)
-    learned = customers.withColumns({**known_then, "weight": F.lit(1)})
+    learned = customers.withColumns(known_then)
     held_out = fold_of("customer_id", _HOLDOUT_FOLDS, seed) == 0
     model = LogisticModel.fit(learned.where(~held_out), list(known_then))
 

@@ -44,6 +44,6 @@ def purchase_keys(spark: SparkSession, source: Source) -> DataFrame:
     ids = [dimension.key for dimension in DIMENSIONS]
     resolved = sales.purchases(*ids)
     for dimension, table in zip(DIMENSIONS, tables, strict=True):
-        resolved = star.resolve_key(resolved, dimension, table, sales.table(PURCHASES))
+        resolved = star.resolve_key(resolved, dimension, table, sales.key_profile)
     keys = [dimension.surrogate_key for dimension in DIMENSIONS]
     return resolved.select(PURCHASES.key, *ids, *keys)

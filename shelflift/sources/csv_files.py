@@ -24,21 +24,34 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**DIALECT).csv(path).columns
 
 
+def has_line_breaks(spark: SparkSession, paths: Sequence[str]) -> bool:
+    """Whether a quoted field may span lines, that is, whether any line leaves a quote open."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = spark.read.text(list(paths))
+    return not lines.where(F.col("value").contains('"') & (quotes % 2 == 1)).isEmpty()
+
+
 def read_csv(
-    spark: SparkSession, paths: Sequence[str], schema: StructType, line_breaks: bool = True
+    spark: SparkSession, paths: Sequence[str], schema: StructType, line_breaks: bool | None = True
 ) -> DataFrame:
     """Read files with a declared schema.
 
     With ``line_breaks``, quoted fields may span lines; the price is that each file is read by a
-    single task.
+    single task. Without, files are split among tasks at any line end. None finds out which is
+    needed, by a parallel scan that costs a fraction of the parsing.
     """
+    if line_breaks is None:
+        line_breaks = has_line_breaks(spark, paths)
     reader = spark.read.schema(schema).options(**DIALECT, **STRICT, multiLine=line_breaks)
     return reader.csv(list(paths))
 
 
-def write_csv(rows: DataFrame, folder: str, rows_per_file: int = 2_000_000) -> None:
-    """Write a new folder of files, each small enough for one task to read back."""
+def write_csv(
+    rows: DataFrame, folder: str, mode: str = "errorifexists", rows_per_file: int = 2_000_000
+) -> None:
+    """Write a folder of files, each small enough for one task to read back."""
     # As text a time has a space before the hour, and a fraction of a second only where it has one.
     times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
     spelled = rows.withColumns({name: F.col(name).cast("string") for name in times})
-    spelled.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(folder)
+    writer = spelled.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file)
+    writer.csv(folder, mode)

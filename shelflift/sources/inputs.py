@@ -7,15 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from shelflift.schemas import PURCHASE_FEED, PURCHASES, TEXT, TableSpec
+from shelflift.schemas import PURCHASES, TEXT, TableSpec
 from shelflift.sources.csv_files import DIALECT, STRICT, csv_header, read_csv
 from shelflift.sources.files import Files, child
 
 _OTHER_NAMES = {PURCHASES.name: ("transactions",)}
 
-# These tables hold no free text, so their CSV files can be split among tasks at any line end.
-_ONE_LINE_PER_RECORD = (PURCHASES, PURCHASE_FEED)
-
 
 class MissingInput(FileNotFoundError):
     """An input table does not exist."""
@@ -37,12 +34,14 @@ def locate(spark: SparkSession, folder: str, spec: TableSpec) -> str:
     raise MissingInput(f"{folder} holds neither {spec.name}.parquet nor {spec.name}.csv")
 
 
-def read_input(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Read a raw table with its declared schema."""
+def read_input(
+    spark: SparkSession, folder: str, spec: TableSpec, line_breaks: bool | None = None
+) -> DataFrame:
+    """Read a raw table with its declared schema. ``line_breaks`` is that of ``read_csv``."""
     path = locate(spark, folder, spec)
     schema = _delivered_schema(spark, path, spec)
     if path.endswith(".csv"):
-        rows = read_csv(spark, [path], schema, line_breaks=spec not in _ONE_LINE_PER_RECORD)
+        rows = read_csv(spark, [path], schema, line_breaks)
     else:
         rows = spark.read.schema(schema).parquet(path)
     return with_defaults(rows, spec)
@@ -53,7 +52,7 @@ def stream_input(spark: SparkSession, path: str, spec: TableSpec, batch_bytes: i
     reader = spark.readStream.schema(_delivered_schema(spark, path, spec))
     reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if path.endswith(".csv"):
-        reader = reader.format("csv").options(**DIALECT, **STRICT)
+        reader = reader.format("csv").options(**DIALECT, **STRICT, multiLine=True)
     else:
         reader = reader.format("parquet")
     if not Files(spark, path).is_folder(path):

@@ -1,14 +1,14 @@
 """One view of the retailer's tables, whether they are raw files, DataFrames or a warehouse."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflift.functions.dates import day_of_key
+from shelflift.functions.dates import Period, day_of_key
 from shelflift.functions.labels import ad_channel
-from shelflift.operators.joins import lookup
+from shelflift.operators.joins import KeyProfile, lookup
 from shelflift.schemas import (
     CAMPAIGNS,
     CUSTOMERS,
@@ -32,9 +32,14 @@ class Sales:
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Sales":
-        """The Parquet or CSV tables of an input folder."""
-        return cls(partial(read_input, spark, str(folder)))
+    def from_folder(
+        cls, spark: SparkSession, folder: str, line_breaks: bool | None = None
+    ) -> "Sales":
+        """The Parquet or CSV tables of an input folder.
+
+        Pass ``line_breaks=False`` if no quoted CSV field spans lines; it saves the scan for them.
+        """
+        return cls(partial(read_input, spark, str(folder), line_breaks=line_breaks))
 
     @classmethod
     def from_frames(cls, *, repeats: bool = True, **frames: DataFrame) -> "Sales":
@@ -93,6 +98,12 @@ class Sales:
     def campaigns(self) -> DataFrame:
         return self.table(CAMPAIGNS)
 
+    @cached_property
+    def key_profile(self) -> KeyProfile:
+        """The busiest customers, products and campaigns, found once for all joins."""
+        purchases = self.table(PURCHASES)
+        return KeyProfile(purchases, *(dimension.key for dimension in DIMENSIONS))
+
     def purchases(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
         """One row per purchase that meets ``where``: its id and ``columns`` (by default, all).
 
@@ -111,7 +122,7 @@ class Sales:
     ) -> DataFrame:
         """Give purchases columns of their customer, product or campaign, safely under skew."""
         table = self.table(spec).select(spec.key, *columns)
-        return lookup(purchases, table, spec.key, how, profile=self.table(PURCHASES))
+        return lookup(purchases, table, spec.key, how, profile=self.key_profile)
 
     def only_known(self, purchases: DataFrame, spec: TableSpec) -> DataFrame:
         """The purchases whose customer, product or campaign exists."""
@@ -131,15 +142,20 @@ class Sales:
 Source = str | Sales
 
 
-def open_inputs(spark: SparkSession, source: Source) -> Sales:
+def open_inputs(spark: SparkSession, source: Source, line_breaks: bool | None = None) -> Sales:
     """Raw tables, for jobs that need business ids, times of day or the rows a load rejects."""
-    return source if isinstance(source, Sales) else Sales.from_folder(spark, source)
+    return source if isinstance(source, Sales) else Sales.from_folder(spark, source, line_breaks)
+
 
+def open_sales(spark: SparkSession, source: Source, period: Period | None = None) -> Sales:
+    """Raw tables, or the star schema if ``source`` is the folder of a loaded warehouse.
 
-def open_sales(spark: SparkSession, source: Source) -> Sales:
-    """Raw tables, or the star schema if ``source`` is the folder of a loaded warehouse."""
-    if not isinstance(source, Sales):
-        warehouse = Store(spark, source).snapshot()
-        if FACT.name in warehouse.tables:
-            return Sales.from_star(*(warehouse.read(table.name) for table in (FACT, *DIMENSIONS)))
-    return open_inputs(spark, source)
+    A job that needs only the purchases of ``period`` opens only those months of a stored fact, and
+    skips the other days by the files' statistics.
+    """
+    warehouse = None if isinstance(source, Sales) else Store(spark, source).snapshot()
+    if warehouse is None or FACT.name not in warehouse.tables:
+        return open_inputs(spark, source)
+    fact = warehouse.read(FACT.name, period and period.months)
+    dimensions = (warehouse.read(dimension.name) for dimension in DIMENSIONS)
+    return Sales.from_star(fact.where(period.contains_key()) if period else fact, *dimensions)

@@ -129,7 +129,7 @@ def test_markov_attribution_matches_brute_force(request, spark, inputs):
         assert tuple(row.values())[1:] == pytest.approx(expected[name], abs=1e-9)
 
 
-def test_a_chain_too_large_for_one_task_gives_the_same_effects(spark):
+def test_a_campaign_after_which_nobody_returns_has_no_effect(spark):
     moves = [
         (None, "A", 900, 0),
         (None, "B", 400, 0),
@@ -144,7 +144,6 @@ def test_a_chain_too_large_for_one_task_gives_the_same_effects(spark):
     transitions = literal_frame(spark, moves, TRANSITIONS)
     direct = removal_effects(transitions).toArrow()
     assert column(direct, "campaign_id", "removal_effect")["C"] == 0
-    assert_same(removal_effects(transitions, campaigns_per_task=0), direct)
 
 
 def test_removal_effects_are_null_if_nobody_returns(spark):

@@ -137,16 +137,14 @@ def test_raking_matches_reweighting_purchase_by_purchase(request, spark, inputs)
         assert tuple(result.values())[1:] == pytest.approx(expected, rel=1e-9)
 
 
-def test_raking_by_joins_equals_raking_in_tasks(spark):
-    rows = spark.range(400).selectExpr(
-        "CASE WHEN id = 0 THEN 'unmatched' WHEN id % 7 < 2 THEN 'ad' ELSE 'base' END AS group",
-        "if(id = 0, 9, nullif(pmod(hash(id), 3), 0)) AS tier",
-        "pmod(hash(id, 1), if(id % 7 < 2, 3, 4)) AS region",
-        "CAST(id AS DECIMAL(12, 2)) AS amount",
-    )
-    in_tasks = raked_means(rows, "base", ["tier", "region"], sweeps=2).toArrow()
-    assert column(in_tasks, "group", "raked_mean")["unmatched"] is None
-    assert_same(raked_means(rows, "base", ["tier", "region"], 2, cells_per_task=0), in_tasks)
+def test_raking_gives_the_baseline_a_groups_mix_and_treats_null_as_a_level(spark):
+    rows = [("base", "a", 10), ("base", "a", 20), ("base", None, 100), ("base", "b", 999)]
+    rows += [("ad", "a", 1), ("ad", None, 2), ("ad", None, 3), ("ad", None, 6), ("apart", "z", 5)]
+    frame = literal_frame(spark, rows, "group string, tier string, amount int")
+    assert by_key(raked_means(frame, "base", ["tier"], sweeps=2), "group") == {
+        "ad": {"group": "ad", "n": 4, "mean": 3, "raked_mean": (15 + 3 * 100) / 4},
+        "apart": {"group": "apart", "n": 1, "mean": 5, "raked_mean": None},
+    }
 
 
 def test_propensity_weights_are_the_odds_of_the_exact_optimum(spark, small):

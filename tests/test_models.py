@@ -191,6 +191,20 @@ def test_the_model_run_finds_the_planted_season(model_run):
     assert by_key(results, "transaction_id").keys() == test_ids
 
 
+def test_a_rare_price_that_alone_decides_the_label_is_found(spark, tmp_path):
+    tables = seasonal_tables()
+    tables["products"] = [{"product_id": f"p{price}", "base_price": price} for price in (10, 500)]
+    tables["purchases"] = [
+        purchase(n, f"c{n % 37}", product_id="p10" if n % 200 else "p500", ad_exposed=n % 200 == 0)
+        for n in range(12_000)
+    ]
+    store = Store(spark)
+    jobs.exposure_model_run(spark, write_inputs(tmp_path, **tables), store.root, boosting=FEW_TREES)
+    assert column(store.read("feature_importance"), "place", "feature")[1] == "base_price"
+    evaluation = store.read("model_evaluation").where("row_name = 'accuracy'")
+    assert set(column(evaluation, "model", "auc").values()) == {1.0}
+
+
 def test_the_boosted_fit_is_repeatable_in_another_row_order(spark, model_run, tmp_path):
     tables = {name: rows[::-1] for name, rows in seasonal_tables().items()}
     session, inputs = session_with(spark, AS_IF_LARGE), write_inputs(tmp_path, **tables)

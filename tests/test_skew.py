@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflift.operators.joins import fits_broadcast, lookup
-from shelflift.operators.ordering import max_before, number_rows, sum_before
+from shelflift.operators.ordering import last_before, number_rows, sum_before
 from shelflift.session import literal_frame
 from tests.support import AS_IF_LARGE, assert_same, column, records, session_with
 
@@ -72,6 +72,14 @@ def test_a_small_file_of_very_many_rows_is_not_broadcast(spark, tmp_path):
     assert not fits_broadcast(session.read.parquet(path))
 
 
+def test_a_few_rows_of_very_long_arrays_are_not_broadcast(spark, tmp_path):
+    path = str(tmp_path / "arrays")
+    long_array = "flatten(array_repeat(sequence(0L, 999L), 10)) AS numbers"
+    spark.range(9, numPartitions=1).selectExpr(long_array).write.parquet(path)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    assert not fits_broadcast(session.read.parquet(path))
+
+
 def test_rows_are_numbered_without_gaps_in_code_point_order(large):
     names = ["", "B", "a", "ｚ", "🧺", *(f"n{number}" for number in range(500))]
     rows = literal_frame(large, zip(names), "name string").repartition(5)
@@ -82,7 +90,7 @@ def test_rows_are_numbered_without_gaps_in_code_point_order(large):
 def test_running_aggregates_carry_across_slices_without_values(large):
     rows = large.range(2_000).repartition(3)
     rare = F.when(F.col("id").isin(5, 1_500), F.col("id"))
-    both = max_before(sum_before(rows, ["id"], rare, "total"), ["id"], rare, "latest")
+    both = last_before(sum_before(rows, ["id"], rare, "total"), ["id"], rare, "latest")
     for row in records(both):
         earlier = [value for value in (5, 1_500) if value < row["id"]]
         assert (row["total"], row["latest"]) == (sum(earlier), max(earlier, default=None))
