@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from shelflift.functions.csv_text import field_text, is_record, raw_fields, typed_value
 from shelflift.schemas import TableSpec
 
-BAD_STRUCTURE = "structure"
+BAD_HEADER, BAD_STRUCTURE = "header", "structure"
 
 
 def parse_records(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add the typed columns of ``spec`` and a ``problem`` to lines with a ``line_text``.
+    """Add the typed columns of ``spec`` and a ``problem`` to ``data_lines``.
 
-    ``problem`` is 'structure' for a line that is null, wrongly quoted or has the wrong number of
-    fields. Otherwise it names the first column that is malformed, or required and empty. It is
-    null for a good line, and only good lines carry values.
+    ``problem`` is 'header' for a stray line, and 'structure' for one that is null, wrongly quoted
+    or has the wrong number of fields. Otherwise it names the first column that is malformed, or
+    required and empty. It is null for a good line, and only good lines carry values.
     """
     line = F.col("line_text")
     split = lines.withColumn(
@@ -27,7 +27,7 @@ def parse_records(lines: DataFrame, spec: TableSpec) -> DataFrame:
         {name: typed_value(F.col(f"_{name}"), kind) for name, kind in spec.types.items()}
     )
 
-    problem = F.when(F.col("_fields").isNull(), BAD_STRUCTURE)
+    problem = F.when(F.col("stray"), BAD_HEADER).when(F.col("_fields").isNull(), BAD_STRUCTURE)
     for name in spec.columns:
         faulty = F.col(name).isNull()
         if name not in spec.required:

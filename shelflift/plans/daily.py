@@ -56,7 +56,7 @@ def daily_measurement_run(
     store, inputs = Store(spark, output_dir), open_inputs(spark, source)
     run = partial(_run_task, store, (run_date or date.today()).isoformat(), retry_seconds)
     try:
-        require_inputs(spark, inputs, minimums)
+        require_inputs(spark, source, minimums)
     except GateFailed as failure:
         log.error("inputs are incomplete: %s", failure)
         return _delivery_report(store, finished=set())

@@ -1,15 +1,20 @@
 """The check that all inputs have arrived before anything is loaded."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflift.schemas import CAMPAIGNS, CUSTOMERS, PRODUCTS, PURCHASES, TableSpec
 from shelflift.session import concurrently, literal_frame
 from shelflift.sources.inputs import MissingInput
-from shelflift.sources.sales import Sales, Source, open_inputs
+from shelflift.sources.sales import Source, open_inputs
+
+log = logging.getLogger(__name__)
 
 OK, MISSING, TOO_FEW_ROWS = "OK", "MISSING", "TOO FEW ROWS"
 
@@ -40,8 +45,11 @@ class GateFailed(RuntimeError):
 def input_gate(
     spark: SparkSession, source: Source, minimums: Mapping[str, int] = MINIMUM_ROWS
 ) -> DataFrame:
-    """Say for each input whether it exists and is large enough, and whether all of them are."""
-    statuses = check_inputs(spark, open_inputs(spark, source), minimums)
+    """Say for each input whether it exists and is large enough, and whether all of them are.
+
+    An input that cannot be read is as good as missing; the error is logged.
+    """
+    statuses = check_inputs(spark, source, minimums)
     passed = all(one.status == OK for one in statuses)
     return literal_frame(
         spark,
@@ -52,25 +60,30 @@ def input_gate(
 
 
 def require_inputs(
-    spark: SparkSession, sales: Sales, minimums: Mapping[str, int] = MINIMUM_ROWS
+    spark: SparkSession, source: Source, minimums: Mapping[str, int] = MINIMUM_ROWS
 ) -> None:
     """Raise one ``GateFailed`` for all inputs that are missing or too short."""
-    failures = [one for one in check_inputs(spark, sales, minimums) if one.status != OK]
+    failures = [one for one in check_inputs(spark, source, minimums) if one.status != OK]
     if failures:
         raise GateFailed(failures)
 
 
 def check_inputs(
-    spark: SparkSession, sales: Sales, minimums: Mapping[str, int]
+    spark: SparkSession, source: Source, minimums: Mapping[str, int]
 ) -> list[InputStatus]:
-    """The status of each of the four inputs."""
+    """The status of each of the four inputs. Rows are counted only up to the minimum."""
+    # Allowing for line breaks spares the scan of whole CSV files that would rule them out.
+    sales = open_inputs(spark, source, line_breaks=True)
 
     def check(spec: TableSpec) -> InputStatus:
         minimum = minimums.get(spec.name, 0)
         try:
-            short = max(minimum - sales.table(spec).count(), 0)
+            short = minimum - len(sales.table(spec).select().take(minimum))
         except MissingInput:
             return InputStatus(spec.name, minimum, MISSING, minimum)
+        except (PySparkException, Py4JJavaError):
+            log.exception("%s cannot be read", spec.name)
+            return InputStatus(spec.name, minimum, MISSING, minimum)
         return InputStatus(spec.name, minimum, TOO_FEW_ROWS if short else OK, short)
 
     inputs = (CUSTOMERS, PRODUCTS, CAMPAIGNS, PURCHASES)

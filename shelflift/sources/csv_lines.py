@@ -1,55 +1,54 @@
 """Delivered CSV files as a table of numbered, unparsed lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelflift.operators.joins import lookup
 from shelflift.operators.ordering import sum_before
 from shelflift.schemas import CAMPAIGNS, CSV_FEEDS, CSV_LINES, TableSpec
 from shelflift.sources.files import Files
-from shelflift.sources.inputs import MissingInput, file_names
+from shelflift.sources.inputs import MissingInput
 from shelflift.sources.sales import Sales, Source, open_inputs
 from shelflift.sources.scratch import stage
 
+# The feed of a file whose header is that of no table.
+UNKNOWN_FEED = "unknown"
 
-def delivered_lines(spark: SparkSession, source: Source, feed: str | None = None) -> DataFrame:
-    """The lines of one feed or of all: the ``csv_lines`` table, or else the folder's CSV files."""
-    try:
-        lines = open_inputs(spark, source).table(CSV_LINES)
-    except MissingInput:
-        if isinstance(source, Sales):
-            raise
-        return read_lines(spark, str(source), feed)
-    return lines if feed is None else lines.where(F.col("feed") == feed)
+
+def delivered_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """The ``csv_lines`` table, or else the lines of the folder's files."""
+    table = _lines_table(spark, source)
+    return read_lines(spark, str(source)) if table is None else table
 
 
 def data_lines(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
-    """The lines below the headers of the files that deliver ``spec``'s table."""
-    return delivered_lines(spark, source, spec.name).where(F.col("line_no") > 1).drop("feed")
+    """The lines below the headers of the files that deliver ``spec``'s table.
+
+    A file in a folder that delivers no table may have been meant for this one. All its lines come
+    too, marked as ``stray``, so that they can be reported.
+    """
+    own = (F.col("feed") == spec.name) & (F.col("line_no") > 1)
+    lines, stray = _lines_table(spark, source), F.lit(False)
+    if lines is None:
+        lines, stray = read_lines(spark, str(source)), F.col("feed") == UNKNOWN_FEED
+    return lines.where(own | stray).withColumn("stray", stray).drop("feed")
 
 
-def read_lines(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
-    """Number the lines of all ``*.csv`` files below ``folder``, in the shape of ``csv_lines``.
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Number the lines of every file below ``folder``, in the shape of ``csv_lines``.
 
-    A file belongs to the table whose name its path starts with, and otherwise to ``feed``. Every
-    line end closes a record, so that one open quote cannot swallow the lines after it. Large files
-    are read in blocks; each block's lines are numbered on from the blocks before it.
+    Only hidden files are left out, and compressed ones are unpacked. A file belongs to the table
+    whose columns its header names, in any case. Every line end closes a record, so that one open
+    quote cannot swallow the lines after it. Large files are read in blocks; each block's lines are
+    numbered on from the blocks before it.
     """
-    text = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    text = spark.read.text(folder, recursiveFileLookup=True)
     prefix = Files(spark, folder).encoded_path(folder) + "/"
     path = F.col("_metadata.file_path")
     relative = F.substr(path, F.instr(path, prefix) + len(prefix))
     file_name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-    named_feeds = [
-        F.when(relative.startswith(name), spec.name)
-        for spec in (*CSV_FEEDS, CAMPAIGNS)
-        for name in file_names(spec)
-    ]
-    file_feed = F.coalesce(*named_feeds, F.lit(feed or "unknown"))
-    wanted = text if feed is None else text.where(file_feed == feed)
     lines = stage(
-        wanted.select(
-            file_feed.alias("feed"),
+        text.select(
             file_name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
@@ -59,12 +58,16 @@ def read_lines(spark: SparkSession, folder: str, feed: str | None = None) -> Dat
 
     block_key = ["file_name", "block"]
     blocks = lines.groupBy(*block_key).agg(
-        F.count("*").alias("lines"), F.min("position").alias("first")
+        F.count("*").alias("lines"),
+        F.min("position").alias("first"),
+        F.min_by("line_text", "position").alias("opening"),
     )
+    in_file = Window.partitionBy("file_name")
     offsets = sum_before(blocks, block_key, F.col("lines"), "before").select(
         *block_key,
         (F.col("before") - F.col("first") + 1).alias("shift"),
-        F.min("before").over(Window.partitionBy("file_name")).alias("before_file"),
+        F.min("before").over(in_file).alias("before_file"),
+        _feed_of(F.min_by("opening", "block").over(in_file)).alias("feed"),
     )
     line_id = F.col("position") + F.col("shift")
     return lookup(lines, stage(offsets), block_key, "inner", spread_by="position").select(
@@ -74,3 +77,18 @@ def read_lines(spark: SparkSession, folder: str, feed: str | None = None) -> Dat
         (line_id - F.col("before_file")).cast("int").alias("line_no"),
         "line_text",
     )
+
+
+def _lines_table(spark: SparkSession, source: Source) -> DataFrame | None:
+    try:
+        return open_inputs(spark, source).table(CSV_LINES)
+    except MissingInput:
+        if isinstance(source, Sales):
+            raise
+        return None
+
+
+def _feed_of(header: Column) -> Column:
+    names = F.lower(F.regexp_replace(header, r'["\s\uFEFF]', ""))
+    feeds = [F.when(names == ",".join(spec.columns), spec.name) for spec in (*CSV_FEEDS, CAMPAIGNS)]
+    return F.coalesce(*feeds, F.lit(UNKNOWN_FEED))

@@ -1,14 +1,16 @@
 """Reading deliveries as files, and accounting for every rejected row."""
 
+import gzip
 from datetime import datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelflift import jobs
 from shelflift.plans.quality.gate import GateFailed, require_inputs
-from shelflift.schemas import PURCHASES
+from shelflift.schemas import CUSTOMERS, PRODUCTS, PURCHASES
 from shelflift.sources.csv_lines import read_lines
 from shelflift.sources.inputs import read_input
 from shelflift.sources.sales import Sales
@@ -58,7 +60,7 @@ def test_a_folder_of_files_is_ingested_like_the_lines_table(spark, tmp_path):
     folder.mkdir()
     # The line with the open quote is damaged on purpose.
     (folder / "day 1+2.csv").write_text(f'{HEADER}\r\n"t0,broken\r\n\r\n{GOOD_LINE}\r\n')
-    (folder / "customers.csv").write_text("customer_id\nc1\n")
+    (folder / "customers.csv").write_text(f"{','.join(CUSTOMERS.columns)}\nc1,,,,,,\n")
     output = str(tmp_path / "out")
 
     (good,) = records(jobs.purchase_csv_ingest(spark, str(folder), output))
@@ -70,14 +72,50 @@ def test_a_folder_of_files_is_ingested_like_the_lines_table(spark, tmp_path):
     }
 
 
+def test_every_delivered_file_is_read_or_reported_whatever_its_name(spark, tmp_path):
+    folder, content = tmp_path / "in", f"{HEADER}\n{GOOD_LINE}\n"
+    folder.mkdir()
+    for name in ("a.csv", "campaigns_q1_purchases.csv", ".hidden.csv"):
+        (folder / name).write_text(content)
+    (folder / "B.CSV").write_text(content.replace(HEADER, HEADER.upper()))
+    (folder / "c.csv.gz").write_bytes(gzip.compress(content.encode()))
+    (folder / "notes.txt").write_text("call the till vendor\n")
+
+    assert jobs.purchase_csv_ingest(spark, str(folder), str(tmp_path / "out")).count() == 4
+    quarantine = Store(spark, str(tmp_path / "out")).read("purchases_quarantine")
+    assert column(quarantine, "file_name", "reason") == {"notes.txt": "bad header"}
+    feeds = column(jobs.csv_file_audit(spark, str(folder)), "file_name", "feed")
+    assert sorted(feeds.values()) == ["purchases"] * 4 + ["unknown"]
+
+
+def test_a_quoted_line_break_in_a_purchase_is_loaded(spark, tmp_path):
+    for name in ("customers", "products", "campaigns"):
+        add_file(tmp_path, name, [])
+    broken = GOOD_LINE.replace("web", '"web\nshop"')
+    (tmp_path / "purchases.csv").write_text(f"{HEADER}\n{broken}\n")
+    fact = jobs.star_schema_load(spark, str(tmp_path))
+    assert column(fact, "transaction_id", "channel") == {"t1": "web\nshop"}
+
+
+def test_a_file_without_quoted_line_breaks_is_split_among_tasks(spark, tmp_path):
+    lines = "".join(f'p{number},"5"" nail, steel",,,,\n' for number in range(500))
+    (tmp_path / "products.csv").write_text(f"{','.join(PRODUCTS.columns)}\n{lines}")
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "2000"})
+    products = read_input(session, str(tmp_path), PRODUCTS)
+    assert len(by_key(products, "product_id")) == 500
+    assert products.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     for name in ("products_a.csv", "products_b.csv"):
-        (tmp_path / name).write_text("".join(f"{name}:{number}\n" for number in range(1, 301)))
+        body = "".join(f"{name}:{number}\n" for number in range(2, 301))
+        (tmp_path / name).write_text(f"{','.join(PRODUCTS.columns)}\n{body}")
     session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1000"})
     lines = by_key(read_lines(session, str(tmp_path)), "line_id")
     assert sorted(lines) == list(range(1, 601))
     for line_id, line in lines.items():
-        assert line["line_text"] == f"{line['file_name']}:{line['line_no']}"
+        text = f"{line['file_name']}:{line['line_no']}"
+        assert line["line_text"] == (text if line["line_no"] > 1 else ",".join(PRODUCTS.columns))
         assert (line["feed"], line["line_no"]) == ("products", (line_id - 1) % 300 + 1)
 
 
@@ -121,3 +159,24 @@ def test_the_gate_reports_missing_and_short_inputs_together(spark, tmp_path):
     assert not any(row["gate_passed"] for row in gate.values())
     with pytest.raises(GateFailed, match="customers: TOO FEW ROWS.*products: MISSING"):
         require_inputs(spark, Sales.from_folder(spark, str(tmp_path)), minimums)
+
+
+def test_an_unreadable_input_fails_only_its_own_row(spark, tmp_path):
+    inputs = write_inputs(tmp_path, products=[{"product_id": "p1"}], customers=customers("c1"))
+    # The file is cut off on purpose.
+    file = tmp_path / "products.parquet" / "part-0.parquet"
+    file.write_bytes(file.read_bytes()[:-20])
+    gate = jobs.input_gate(spark, inputs, {"products": 1, "customers": 1, "campaigns": 1})
+    assert column(gate, "input_name", "status") == {
+        "customers": "OK",
+        "products": "MISSING",
+        "campaigns": "TOO FEW ROWS",
+        "purchases": "OK",
+    }
+
+
+def test_the_gate_stops_counting_at_the_minimum(spark):
+    endless = spark.range(10**15, numPartitions=4).selectExpr("string(id) AS customer_id")
+    rows = endless.withColumns({name: F.lit(None) for name in CUSTOMERS.columns[1:]})
+    gate = jobs.input_gate(spark, Sales.from_frames(customers=rows))
+    assert column(gate, "input_name", "status")["customers"] == "OK"
