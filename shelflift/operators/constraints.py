@@ -1,9 +1,10 @@
 """The constraints that a database would enforce on insert, as queries for their violations."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflift.operators.screening import is_too_large, is_too_long, numeric_types
@@ -18,19 +19,26 @@ class ConstraintViolation(ValueError):
         super().__init__("; ".join(f"{name}: {count}" for name, count in sorted(counts.items())))
 
 
+class Constraints(NamedTuple):
+    """What a table's ``rows`` must hold to.
+
+    ``keys`` are unique and filled, ``required`` columns are filled, and ``references`` names for a
+    column the table that has its values as a key of the same name.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    required: Sequence[str] = ()
+    references: Mapping[str, str] = {}
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name."""
     return reduce(DataFrame.unionByName, frames)
 
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The non-null values of ``key`` that stand in several rows, with their ``row_count``."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > 1)
-
-
 def repeated_versions(rows: DataFrame, key: str) -> DataFrame:
-    """As ``repeated_keys``, with the number of different rows among them as ``version_count``."""
+    """The values of ``key`` in several rows: their ``row_count`` and their ``version_count``."""
     versions = rows.where(F.col(key).isNotNull()).groupBy(*rows.columns).count()
     counts = versions.groupBy(key).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("version_count")
@@ -48,12 +56,6 @@ def null_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def orphan_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The distinct non-null values of ``key`` that ``parent`` does not hold."""
-    used = rows.select(key).where(F.col(key).isNotNull()).distinct()
-    return used.join(parent.select(key), key, "anti")
-
-
 def misfit_values(rows: DataFrame, target: TableSpec, row_id: str) -> DataFrame:
     """One row per value that is too long or too large for its column in ``target``."""
     present = {field.name: field.dataType for field in rows.schema}
@@ -82,12 +84,52 @@ def misfit_values(rows: DataFrame, target: TableSpec, row_id: str) -> DataFrame:
     ).distinct()
 
 
-def enforce(violations: Mapping[str, DataFrame]) -> None:
-    """Count all named violations in one query and raise one error that lists those found."""
-    counts = union_all(
-        found.agg(F.lit(name).alias("constraint"), F.count("*").alias("violations"))
-        for name, found in violations.items()
+def enforce(tables: Mapping[str, Constraints]) -> None:
+    """Check all constraints with one scan of each table, and raise one error for those broken.
+
+    Whole numbers are compared as bitmaps of 64, so that dense keys hardly shuffle.
+    """
+    owned = F.col("table") == F.col("owner")
+    slots = (
+        union_all(_key_values(name, table) for name, table in tables.items())
+        .groupBy("owner", "column", "slot")
+        .agg(
+            F.count_if(owned).alias("rows"),
+            F.bit_or(F.when(owned, F.col("bit")).otherwise(0)).alias("held"),
+            F.bit_or("bit").alias("used"),
+        )
     )
-    broken = {name: count for name, count in counts.collect() if count}
-    if broken:
+    faults = slots.groupBy("owner", "column").agg(
+        F.expr("sum(rows) FILTER (WHERE slot IS NULL)"),
+        F.expr("sum(rows - bit_count(held)) FILTER (WHERE slot IS NOT NULL)"),
+        F.expr("sum(bit_count(used & ~held))"),
+    )
+    counts = {}
+    for owner, column, nulls, repeats, orphans in faults.collect():
+        counts |= {f"{owner}.{column} is null": nulls, f"{owner}.{column} repeats": repeats}
+        for name, table in tables.items():
+            if table.references.get(column) == owner:
+                counts[f"{name}.{column} is not in {owner}"] = orphans
+    if broken := {name: count for name, count in counts.items() if count}:
         raise ConstraintViolation(broken)
+
+
+def _key_values(name: str, table: Constraints) -> DataFrame:
+    """A row for each value that a constraint is about, under the table that must hold it."""
+    kinds = dict(table.rows.dtypes)
+
+    def entry(column: str, owner: str) -> Column:
+        slot, bit = column, "1L"
+        if kinds[column] in ("int", "bigint"):
+            slot, bit = f"shiftright({column}, 6)", f"shiftleft(1L, int({column} & 63))"
+        return F.expr(
+            f"struct('{name}' AS `table`, '{owner}' AS owner, '{column}' AS `column`,"
+            f" string({slot}) AS slot, {bit} AS bit)"
+        )
+
+    entries = [entry(key, name) for key in table.keys]
+    for column in set(table.required) - set(table.keys):
+        entries.append(F.when(F.col(column).isNull(), entry(column, name)))
+    for column, parent in table.references.items():
+        entries.append(F.when(F.col(column).isNotNull(), entry(column, parent)))
+    return table.rows.select(F.inline(F.array(*entries))).where(F.col("owner").isNotNull())

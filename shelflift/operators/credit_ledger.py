@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from shelflift.functions.money import revenue_sum
 from shelflift.operators.attribution import campaign_credits, credit_tiers, customer_totals
 from shelflift.operators.constraints import union_all
-from shelflift.sources.scratch import staged
-from shelflift.sources.store import Change
+from shelflift.operators.merging import rows_with_keys
+from shelflift.sources.scratch import freeing_stages, stage
+from shelflift.sources.store import ID_BUCKETS, Change, bucket_of
 
-# Postings are appended; after this many, the ledger is netted into one folder again.
+# Postings are appended; once a bucket of the ledger has this many, the ledger is netted.
 POSTINGS_PER_COMPACTION = 24
 
 
@@ -24,25 +25,25 @@ def post(
 ) -> DataFrame:
     """Book touches in and out, and return every campaign's credits after that.
 
-    The state is kept in the tables ``<account>_ledger`` and ``<account>_tiers``. Touches by an
-    unknown customer must have a null ``customer_id``.
+    The state is kept in the tables ``<account>_ledger``, filed by customer, and
+    ``<account>_tiers``. Touches by an unknown customer must have a null ``customer_id``.
     """
     ledger, tiers = f"{account}_ledger", f"{account}_tiers"
-    entries = customer_totals(added)
+    entries, bucket = customer_totals(added), bucket_of("customer_id")
     if removed is not None:
         entries = entries.unionByName(_negated(customer_totals(removed), "purchases", "revenue"))
     if ledger not in change.tables:
-        change.replace(ledger, _balances(entries))
+        change.replace(ledger, _balances(entries), bucket)
         change.replace(tiers, credit_tiers(change.read(ledger)))
     else:
-        with (
-            staged(entries) as posted,
-            staged(change.read(ledger).join(posted, "customer_id", "semi")) as history,
-        ):
+        with freeing_stages():
+            posted = stage(entries)
+            history = stage(rows_with_keys(change, ledger, posted.select("customer_id"), bucket))
             change.replace(tiers, _restated(change.read(tiers), history, posted))
-            change.append(ledger, posted)
-        if len(change.folders(ledger)) > POSTINGS_PER_COMPACTION:
-            change.replace(ledger, _balances(change.read(ledger)))
+            change.append(ledger, posted, bucket)
+        postings = max(len(change.folders(ledger, [number])) for number in range(ID_BUCKETS))
+        if postings > POSTINGS_PER_COMPACTION:
+            change.replace(ledger, _balances(change.read(ledger)), bucket)
     return campaign_credits(change.read(tiers))
 
 

@@ -5,12 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflift.operators.joins import fits_broadcast
+from shelflift.operators.joins import fits_broadcast, lookup
 from shelflift.operators.ordering import number_rows
 from shelflift.operators.star import highest_key
 from shelflift.schemas import Dimension
 from shelflift.sources.scratch import stage
-from shelflift.sources.store import UNDATED, Change
+from shelflift.sources.store import UNFILED, Change, quarantine_of
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -35,21 +35,57 @@ def _pick(
 
 
 def stored_versions(
-    change: Change, name: str, incoming: DataFrame, key: str, month: Column | None = None
+    change: Change, name: str, incoming: DataFrame, key: str, partition: Column | None = None
 ) -> DataFrame:
     """The rows of a stored table that have the key of an incoming row (one per key).
 
     Few keys are broadcast, and the table is not shuffled at all. Many are first matched against
-    the table's keys alone, so that only the months that hold any of them are shuffled whole.
+    the table's keys alone, so that only the partitions that hold any of them are shuffled whole.
     """
     keys, stored = incoming.select(key), change.read(name)
     if fits_broadcast(keys):
         return stored.join(F.broadcast(keys), key, "semi")
-    if month is not None:
-        stored = change.read(name, months_of(stored.join(keys, key, "semi"), month))
+    if partition is not None:
+        stored = change.read(name, partitions_of(stored.join(keys, key, "semi"), partition))
     return stored.join(keys, key, "semi")
 
 
+def rows_with_keys(change: Change, name: str, keys: DataFrame, partition: Column) -> DataFrame:
+    """The stored rows that match ``keys``, of a table whose ``partition`` follows from the keys.
+
+    Only those partitions are opened.
+    """
+    stored = change.read(name, partitions_of(keys, partition))
+    return lookup(stored, keys, keys.columns, "semi", spread_by=F.struct(*stored.columns))
+
+
+def not_overtaken(change: Change, name: str, versions: DataFrame, key: str) -> DataFrame:
+    """Of the newest ``versions`` of a feed, those of which ``name`` has had no later delivery.
+
+    The deliveries that a table has had are recorded beside it.
+    """
+    record = deliveries_of(name)
+    change.create(record, versions.select(key, "delivery_id").schema)
+    latest = change.read(record).groupBy(key).agg(F.max("delivery_id").alias("_latest"))
+    is_current = F.coalesce(F.col("delivery_id") >= F.col("_latest"), F.lit(True))
+    current = stage(versions.join(latest, key, "left").where(is_current))
+    unseen = current.where(~F.col("delivery_id").eqNullSafe(F.col("_latest")))
+    change.append(record, unseen.select(key, "delivery_id"))
+    return current.drop("_latest")
+
+
+def deliveries_of(name: str) -> str:
+    """The name of the table that records which deliveries were applied to ``name``."""
+    return f"{name}_deliveries"
+
+
+def set_aside(change: Change, feed: str, rejected: DataFrame) -> None:
+    """Add deliveries to their feed's quarantine, each once. Earlier ones stay."""
+    quarantine = quarantine_of(feed)
+    change.create(quarantine, rejected.schema)
+    change.append(quarantine, rejected.join(change.read(quarantine), "delivery_id", "anti"))
+
+
 def differences(versions: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """The incoming rows that are new or differ from their ``stored_versions``.
 
@@ -64,28 +100,30 @@ def differences(versions: DataFrame, incoming: DataFrame, key: str) -> DataFrame
     return stage(changed.withColumn("change", F.when(is_new, INSERTED).otherwise(UPDATED)))
 
 
-def months_of(rows: DataFrame, month: Column) -> list[int]:
-    """The months under which rows are filed."""
-    filed = rows.select(F.coalesce(month, F.lit(UNDATED))).distinct()
+def partitions_of(rows: DataFrame, partition: Column) -> list[int]:
+    """The partitions under which rows are filed."""
+    filed = rows.select(F.coalesce(partition, F.lit(UNFILED))).distinct()
     return [row[0] for row in filed.collect()]
 
 
 def swap_rows(
-    change: Change, name: str, old: DataFrame, new: DataFrame, key: str, month: Column
+    change: Change, name: str, old: DataFrame, new: DataFrame, key: str, partition: Column
 ) -> None:
-    """Take the ``old`` rows out of a table filed by month, and put the ``new`` ones in.
+    """Take the ``old`` rows out of a table filed by partition, and put the ``new`` ones in.
 
-    Only months that lose a row are rewritten; the others are appended to or left alone.
+    Only the files that lose a row are rewritten.
     """
-    months = months_of(old, month)
-    kept = change.read(name, months).join(old.select(key), key, "anti")
-    change.append(name, kept.unionByName(new), month, replacing=months)
+    keys = old.select(key)
+    kept = change.take_out(name, keys, partitions_of(old, partition)).join(keys, key, "anti")
+    change.append(name, kept.unionByName(new), partition)
 
 
-def upsert(change: Change, name: str, incoming: DataFrame, key: str, month: Column) -> DataFrame:
-    """Insert or replace whole rows of a table filed by month, and return the ``differences``."""
-    changed = differences(stored_versions(change, name, incoming, key, month), incoming, key)
-    swap_rows(change, name, displaced(changed), changed.select(*incoming.columns), key, month)
+def upsert(
+    change: Change, name: str, incoming: DataFrame, key: str, partition: Column
+) -> DataFrame:
+    """Insert or replace whole rows of a table filed by partition, and return the ``differences``."""
+    changed = differences(stored_versions(change, name, incoming, key, partition), incoming, key)
+    swap_rows(change, name, displaced(changed), changed.select(*incoming.columns), key, partition)
     return changed
 
 

@@ -1,16 +1,16 @@
 """Build the tables of the star schema: a calendar, keyed dimensions and the purchase fact."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.functions.dates import Period, date_key, is_weekend
 from shelflift.functions.money import REVENUE, or_zero, revenue_sum
-from shelflift.operators.constraints import orphan_keys, repeated_keys
-from shelflift.operators.joins import lookup
+from shelflift.operators.constraints import Constraints
+from shelflift.operators.joins import KeyProfile, lookup
 from shelflift.operators.ordering import number_rows
-from shelflift.schemas import AMOUNT, DIM_DATE, DIMENSIONS, FACT, Dimension
+from shelflift.schemas import AMOUNT, DIM_DATE, DIMENSIONS, FACT, PURCHASES, Dimension
 
 
 def calendar(spark: SparkSession, period: Period) -> DataFrame:
@@ -47,44 +47,45 @@ def highest_key(table: DataFrame, surrogate_key: str) -> int:
 
 
 def resolve_key(
-    purchases: DataFrame, dimension: Dimension, table: DataFrame, profile: DataFrame | None = None
+    purchases: DataFrame, dimension: Dimension, table: DataFrame, profile: KeyProfile | None = None
 ) -> DataFrame:
     """Add one dimension's surrogate key to purchases; a null or unknown id gives a null key."""
     keys = table.select(dimension.key, dimension.surrogate_key)
     return lookup(purchases, keys, dimension.key, profile=profile)
 
 
-def fact_rows(purchases: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def profile_of(purchases: DataFrame) -> KeyProfile:
+    """One profile for the joins of purchases to all three dimensions."""
+    return KeyProfile(purchases, *(dimension.key for dimension in DIMENSIONS))
+
+
+def fact_rows(
+    purchases: DataFrame, tables: Mapping[str, DataFrame], profile: KeyProfile | None = None
+) -> DataFrame:
     """Purchases in the shape of the fact: surrogate keys in place of business ids and times."""
-    resolved = purchases.withColumn("date_sk", date_key())
+    resolved, profile = purchases.withColumn("date_sk", date_key()), profile or profile_of(purchases)
     for dimension in DIMENSIONS:
-        resolved = resolve_key(resolved, dimension, tables[dimension.name], profile=purchases)
+        resolved = resolve_key(resolved, dimension, tables[dimension.name], profile)
     return resolved.select(*(name for name in FACT.columns if name in resolved.columns))
 
 
-def key_violations(
-    name: str, table: DataFrame, keys: Sequence[str], required: Sequence[str] = ()
-) -> dict[str, DataFrame]:
-    """What keeps ``keys`` from being unique, and them and ``required`` from being filled."""
-    nulls = {
-        f"{name}.{column} is null": table.where(F.col(column).isNull())
-        for column in (*keys, *required)
-    }
-    return nulls | {f"{name}.{key} repeats": repeated_keys(table, key) for key in keys}
+def without_customer(
+    purchases: DataFrame, customers: DataFrame, profile: KeyProfile | None = None
+) -> DataFrame:
+    """The purchases that name a customer whom the dimension lacks."""
+    named = purchases.where(F.col("customer_id").isNotNull())
+    unknown = lookup(named, customers.select("customer_id"), "customer_id", "anti", profile=profile)
+    return unknown.select(*PURCHASES.columns)
 
 
-def star_violations(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """For every unique, not-null and foreign key constraint of the star, what breaks it."""
-    fact = tables[FACT.name]
-    violations = key_violations(FACT.name, fact, ["transaction_sk", FACT.key], FACT.required)
+def star_constraints(tables: Mapping[str, DataFrame]) -> dict[str, Constraints]:
+    """Every unique, not-null and foreign key constraint of the star."""
     parents = [(DIM_DATE.name, "date_sk", DIM_DATE.key)] + [
         (dimension.name, dimension.surrogate_key, dimension.key) for dimension in DIMENSIONS
     ]
-    for name, primary, business in parents:
-        violations |= key_violations(name, tables[name], [primary, business])
-        orphans = orphan_keys(fact, tables[name], primary)
-        violations[f"{FACT.name}.{primary} is not in {name}"] = orphans
-    return violations
+    references = {primary: name for name, primary, _ in parents}
+    fact = Constraints(tables[FACT.name], ["transaction_sk", FACT.key], FACT.required, references)
+    return {FACT.name: fact} | {name: Constraints(tables[name], keys) for name, *keys in parents}
 
 
 def load_totals() -> list[Column]:

@@ -43,7 +43,7 @@ def attribution_refresh(
 
     before = store.read(TOTALS)
     with store.change() as change:
-        delivered = newest_valid_purchases(change, sales.table(PURCHASE_FEED), period)
+        delivered = newest_valid_purchases(change, TOUCHES, sales.table(PURCHASE_FEED), period)
         old, new = concurrently(
             spark,
             lambda: stage(stored_versions(change, TOUCHES, delivered, PURCHASES.key, month_key())),

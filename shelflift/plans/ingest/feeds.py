@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflift.functions.dates import REPORTING_PERIOD, Period
+from shelflift.operators.merging import set_aside
 from shelflift.operators.screening import conform_purchases
 from shelflift.schemas import PURCHASE_FEED
 from shelflift.session import concurrently
 from shelflift.sources.sales import Source, open_inputs
-from shelflift.sources.store import Store, quarantine_of
+from shelflift.sources.store import Store
 
 
 def conform_purchase_feed(
@@ -28,6 +29,6 @@ def conform_purchase_feed(
         concurrently(
             spark,
             partial(change.replace, PURCHASE_FEED.name, accepted),
-            partial(change.replace, quarantine_of(PURCHASE_FEED.name), rejected),
+            partial(set_aside, change, PURCHASE_FEED.name, rejected),
         )
     return store.read(PURCHASE_FEED.name)

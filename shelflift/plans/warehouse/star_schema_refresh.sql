@@ -67,7 +67,9 @@ delivered AS (
     LEFT JOIN dim_product USING (product_id) LEFT JOIN dim_campaign USING (campaign_id)
 ),
 merged AS (
-    SELECT * FROM fact ANTI JOIN delivered USING (transaction_id)
+    SELECT fact.* REPLACE (all_customers.customer_sk AS customer_sk)
+    FROM fact JOIN loaded USING (transaction_id) LEFT JOIN all_customers USING (customer_id)
+    ANTI JOIN delivered USING (transaction_id)
     UNION ALL
     SELECT transaction_sk, delivered.* FROM delivered JOIN fact USING (transaction_id)
     UNION ALL

@@ -17,7 +17,12 @@ class Files:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._system = self._path(str(location)).getFileSystem(configuration)
+        self._location = self._path(str(location))
+        self._system = self._location.getFileSystem(configuration)
+
+    def location(self) -> str:
+        """The location in full, which is the same however it was spelled."""
+        return self._system.makeQualified(self._location).toString()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -42,10 +47,11 @@ class Files:
                 return True
         return False
 
-    def subfolders(self, folder: str) -> list[str]:
-        """The names of the folders directly inside ``folder``, in order."""
-        entries = self._system.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    def visible_names(self, folder: str) -> list[str]:
+        """What lies directly inside ``folder``, if it exists, and is not hidden from Spark."""
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def names_matching(self, pattern: str) -> Iterator[str]:
         """The names of the files that match a glob pattern, from the last in order to the first."""

@@ -3,37 +3,49 @@
 Spark's overwrite mode deletes a table before it writes the new one, and its append mode doubles
 rows when a job is retried. So every write here goes to a new folder, and a numbered JSON manifest
 then names the folders that make up each table. A job that stops midway leaves the last manifest in
-force: readers see all of a change or none of it. Nothing is ever deleted.
+force: readers see all of a change or none of it. No version of a table is ever deleted.
+
+A dashboard cannot follow a manifest, so a published CSV table is also copied to a fixed path, in
+place of the copy before it.
 
     <root>/_manifests/00000007.json
-    <root>/fact_transactions/<generation>-<random id>/month_sk=202401/part-*.parquet
+    <root>/fact_transactions/<generation>-<random id>/part=202401/part-*.parquet
     <root>/attribution_results/<generation>-<random id>/part-*.csv
+    <root>/reports/attribution_results/part-*.csv
+
+A large table is filed in numbered partitions: yyyyMM months, or buckets of ids.
 """
 
 import json
+import re
 import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager, suppress
+from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelflift.session import empty_frame
+from shelflift.session import concurrently, empty_frame
 from shelflift.sources.csv_files import read_csv, write_csv
 from shelflift.sources.files import Files, child
 from shelflift.sources.scratch import scratch_folder
 
-UNDATED = 0
+UNFILED = 0
+ID_BUCKETS = 16
+REPORTS = "reports"
 
-# Once a month has this many folders of one generation, they become one of the next. A stream's
+# Once a partition has this many folders of one generation, they become one of the next. A stream's
 # table then has few folders however long it runs, and a row is rewritten only a few times.
 FOLDERS_PER_MERGE = 32
 
 _MANIFESTS = "_manifests"
-_MONTH = "month_sk"
+_PARTITION = "part"
+_OPEN_FOR_SQL = "spark.shelflift.views"
 _PUBLISHING = threading.Lock()
 
 
@@ -56,23 +68,26 @@ class Snapshot:
             raise KeyError(f"{self.root} has no table {name}, only {sorted(self.tables)}")
         return StructType.fromJson(self.tables[name]["schema"])
 
-    def folders(self, name: str, months: Collection[int] | None = None) -> list[str]:
-        """Where a table's files are, optionally only those of some yyyyMM months."""
+    def folders(self, name: str, partitions: Collection[int] | None = None) -> list[str]:
+        """Where a table's files are, optionally only those of some partitions."""
         return [
             child(self.root, folder)
             for folder in self.tables[name]["folders"]
-            if months is None or _month_of(folder) in months
+            if partitions is None or _partition_of(folder) in partitions
         ]
 
-    def read(self, name: str, months: Collection[int] | None = None) -> DataFrame:
-        """Read a table, optionally only some yyyyMM months of it."""
-        schema, folders = self.schema(name), self.folders(name, months)
+    def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """Read a table, optionally only some partitions of it."""
+        schema, folders = self.schema(name), self.folders(name, partitions)
         if not folders:
             return empty_frame(self.spark, schema)
         if self.tables[name]["format"] == "csv":
             return read_csv(self.spark, folders, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def _contents(self, folder: str) -> list[str]:
+        return Files(self.spark, self.root).visible_names(child(self.root, folder))
+
 
 class Change(Snapshot):
     """Writes that are not published yet. Reading from a change already sees them."""
@@ -81,28 +96,38 @@ class Change(Snapshot):
         """Declare an empty table, unless it exists."""
         self.tables.setdefault(name, _entry("parquet", schema, []))
 
-    def replace(self, name: str, rows: DataFrame, month: Column | None = None) -> None:
-        """Make ``rows`` the whole table, filed by the yyyyMM expression ``month`` if given."""
-        self.tables[name] = _entry("parquet", rows.schema, self._write(name, rows, month))
-
-    def append(
-        self,
-        name: str,
-        rows: DataFrame,
-        month: Column | int | None = None,
-        replacing: Collection[int] = (),
-    ) -> None:
-        """Add rows by column name. They take the place of the months in ``replacing``."""
+    def replace(self, name: str, rows: DataFrame, partition: Column | None = None) -> None:
+        """Make ``rows`` the whole table, filed by ``partition`` if given."""
+        self.tables[name] = _entry("parquet", rows.schema, self._write(name, rows, partition))
+
+    def append(self, name: str, rows: DataFrame, partition: Column | int | None = None) -> None:
+        """Add rows by column name."""
         self.create(name, rows.schema)
         table, schema = self.tables[name], self.schema(name)
         if set(rows.columns) != set(schema.names):
             raise ValueError(f"{name} has the columns {schema.names}, not {rows.columns}")
-        kept = [folder for folder in table["folders"] if _month_of(folder) not in replacing]
-        folders = kept + self._write(name, rows.to(schema), month)
+        folders = table["folders"] + self._write(name, rows.to(schema), partition)
         self.tables[name] = {**table, "folders": self._merged(name, folders, schema)}
 
+    def take_out(self, name: str, keys: DataFrame, partitions: Collection[int]) -> DataFrame:
+        """Drop from a table the files of ``partitions`` that hold any of ``keys``; return their rows."""
+        table, files = self.tables[name], set()
+        if self.folders(name, partitions):
+            file = F.substring_index("_metadata.file_path", "/", -4).alias("file")
+            located = self.read(name, partitions).select(file, *keys.columns)
+            found = located.join(keys, keys.columns, "semi").select("file").distinct()
+            files = {row.file for row in found.collect()}
+        opened = {file.rpartition("/")[0] for file in files} & set(table["folders"])
+        inside = [child(folder, file) for folder in opened for file in self._contents(folder)]
+        self.tables[name] = {**table, "folders": sorted({*table["folders"], *inside} - opened - files)}
+        return Snapshot(self.spark, self.root, {name: {**table, "folders": files}}, {}).read(name)
+
     def export(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, as header CSV files."""
+        """Make ``rows`` the whole table, as header CSV files that also appear under ``reports``."""
+        if name not in self.tables:
+            taken = [one for one in self._contents(report_path(name)) if not one.startswith("part-")]
+            if taken:
+                raise FileExistsError(f"{child(self.root, report_path(name))} holds {taken[0]}")
         folder = _new_folder(name)
         write_csv(rows, child(self.root, folder))
         self.tables[name] = _entry("csv", rows.schema, [folder])
@@ -117,29 +142,32 @@ class Change(Snapshot):
         return self.folders(name)[0]
 
     def _write(
-        self, name: str, rows: DataFrame, month: Column | int | None, generation: int = 0
+        self, name: str, rows: DataFrame, partition: Column | int | None, generation: int = 0
     ) -> list[str]:
         folder = _new_folder(name, generation)
-        if isinstance(month, int):
-            folder = child(folder, f"{_MONTH}={month}")
+        if isinstance(partition, int):
+            folder = child(folder, f"{_PARTITION}={partition}")
         path = child(self.root, folder)
-        if not isinstance(month, Column):
+        if not isinstance(partition, Column):
             rows.write.parquet(path)
             return [folder]
-        # Rebalancing splits busy months and merges quiet ones into files of even size.
-        filed = rows.withColumn(_MONTH, F.coalesce(month, F.lit(UNDATED)))
-        filed.hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(path)
-        return [child(folder, part) for part in Files(self.spark, path).subfolders(path)]
+        # Rebalancing splits busy partitions and merges quiet ones into files of even size.
+        filed = rows.withColumn(_PARTITION, F.coalesce(partition, F.lit(UNFILED)))
+        # In order of days, a file's statistics let a reader skip most of a month.
+        order = [_PARTITION, *({"date_sk"} & set(rows.columns))]
+        ordered = filed.hint("rebalance", _PARTITION).sortWithinPartitions(*order)
+        ordered.write.partitionBy(_PARTITION).parquet(path)
+        return [child(folder, part) for part in self._contents(folder)]
 
     def _merged(self, name: str, folders: list[str], schema: StructType) -> list[str]:
         peers = defaultdict(list)
         for folder in folders:
-            peers[_month_of(folder), _generation_of(folder)].append(folder)
-        for (month, generation), group in peers.items():
-            if len(group) >= FOLDERS_PER_MERGE:
+            peers[_partition_of(folder), _generation_of(folder)].append(folder)
+        for (partition, generation), group in peers.items():
+            if len({folder.split("/")[1] for folder in group}) >= FOLDERS_PER_MERGE:
                 paths = (child(self.root, folder) for folder in group)
                 rows = self.spark.read.schema(schema).parquet(*paths)
-                group[:] = self._write(name, rows, month, generation + 1)
+                group[:] = self._write(name, rows, partition, generation + 1)
         return [folder for group in peers.values() for folder in group]
 
 
@@ -168,34 +196,49 @@ class Store:
         change = Change(self.spark, self.root, dict(base.tables), dict(base.marks))
         yield change
         tables, marks = _altered(base.tables, change.tables), _altered(base.marks, change.marks)
-        if tables or marks:
-            with _PUBLISHING:
-                self._publish(base, tables, marks)
+        reports = [name for name, table in tables.items() if table["format"] == "csv"]
+        # Marks say that work is done, so where there are reports they wait for the copies.
+        self._publish(base, tables, {} if reports else marks)
+        self._refresh_views(tables)
+        if reports:
+            concurrently(self.spark, *(partial(_copy_report, change, name) for name in reports))
+            self._publish(base, {}, marks)
+
+    def register_views(self, names: Collection[str]) -> None:
+        """Offer tables to the session's SQL by name. The views follow the session's own changes."""
+        self.spark.conf.set(_OPEN_FOR_SQL, json.dumps({self._files.location(): list(names)}))
+        self._refresh_views(names)
 
     def superseded(self) -> list[str]:
-        """Old manifests and unused folders, for housekeeping to remove while no job runs."""
+        """Old manifests and unused files, for housekeeping to remove while no job runs."""
         tables = self.snapshot().tables
         used = {folder for table in tables.values() for folder in table["folders"]}
-        parents = {folder.rsplit("/", 1)[0] for folder in used} | tables.keys()
+        parents = {up for folder in used for up in accumulate(folder.split("/")[:-1], child)}
         found = {
             child(parent, name)
-            for parent in parents
-            if self._files.exists(child(self.root, parent))
-            for name in self._files.subfolders(child(self.root, parent))
+            for parent in parents | tables.keys()
+            for name in self._files.visible_names(child(self.root, parent))
         }
         manifests = [self._manifest(version) for version in self._versions_from_newest()]
         return sorted([*manifests[1:], *(child(self.root, one) for one in found - used - parents)])
 
+    def _refresh_views(self, changed: Collection[str]) -> None:
+        offered = json.loads(self.spark.conf.get(_OPEN_FOR_SQL, "{}"))
+        if names := set(offered.get(self._files.location(), ())) & set(changed):
+            current = self.snapshot()
+            for name in names:
+                current.read(name).createOrReplaceTempView(name)
+
     def _publish(self, base: Snapshot, tables: dict, marks: dict) -> None:
         """Write the next manifest, on top of whatever other jobs have published since ``base``."""
-        while True:
+        while tables or marks:
             version = self._newest_version()
             newest = self._load(version)
             overtaken = tables.keys() & _altered(base.tables, newest.tables).keys()
             if overtaken:
                 raise ConcurrentChange(f"changed meanwhile in {self.root}: {sorted(overtaken)}")
             manifest = {"tables": newest.tables | tables, "marks": newest.marks | marks}
-            with suppress(FileExistsError):
+            with _PUBLISHING, suppress(FileExistsError):
                 self._files.create_text(self._manifest(version + 1), json.dumps(manifest, indent=1))
                 return
 
@@ -221,6 +264,20 @@ def quarantine_of(name: str) -> str:
     return f"{name}_quarantine"
 
 
+def report_path(name: str) -> str:
+    """The fixed path of a CSV table inside an output folder."""
+    return child(REPORTS, name)
+
+
+def bucket_of(key: str) -> Column:
+    """The partition of an id in a table that is filed by id."""
+    return F.pmod(F.xxhash64(key), F.lit(ID_BUCKETS)).cast("int")
+
+
+def _copy_report(published: Snapshot, name: str) -> None:
+    write_csv(published.read(name), child(published.root, report_path(name)), mode="overwrite")
+
+
 def _new_folder(name: str, generation: int = 0) -> str:
     return child(name, f"{generation}-{uuid.uuid4().hex}")
 
@@ -233,9 +290,9 @@ def _entry(file_format: str, schema: StructType, folders: list[str]) -> dict:
     return {"format": file_format, "schema": schema.toNullable().jsonValue(), "folders": folders}
 
 
-def _month_of(folder: str) -> int:
-    _, filed, month = folder.rpartition(f"/{_MONTH}=")
-    return int(month) if filed else UNDATED
+def _partition_of(folder: str) -> int:
+    filed = re.search(rf"/{_PARTITION}=(-?\d+)", folder)
+    return int(filed[1]) if filed else UNFILED
 
 
 def _altered(before: dict, after: dict) -> dict:

@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflift.functions.dates import REPORTING_PERIOD, Period, month_key, month_of_key
-from shelflift.operators.merging import newest, stored_versions, swap_rows
+from shelflift.functions.dates import REPORTING_PERIOD, Period, month_of_key
+from shelflift.operators.merging import newest, rows_with_keys, swap_rows
 from shelflift.operators.screening import conform_purchases, dated_outside, screen
 from shelflift.operators.star import fact_rows, keyed_dimension
 from shelflift.schemas import DIMENSIONS, PURCHASE_FEED, PURCHASES, Dimension
 from shelflift.session import cached, concurrently
-from shelflift.sources.store import Change, quarantine_of
+from shelflift.sources.store import Change, bucket_of, quarantine_of
 from shelflift.streaming.runner import CATCH_UP, Arrivals, Pace
 
 STREAMED_FACT = "fact_streamed_purchases"
@@ -57,7 +57,8 @@ def stream_feed_upsert(
 ) -> DataFrame:
     """Keep the newest valid version of each delivered purchase, in whatever order versions come.
 
-    ``deliveries`` counts a purchase's valid versions. The table itself is the only state.
+    ``deliveries`` counts a purchase's valid versions. The table itself is the only state. It is
+    filed by id, and a batch rewrites only the files that hold a purchase it brings again.
     """
     key = PURCHASES.key
 
@@ -66,10 +67,10 @@ def stream_feed_upsert(
         arrived = valid.withColumn("deliveries", F.lit(1).cast("bigint"))
         change.create(NEWEST_DELIVERIES, arrived.schema)
         ids = valid.select(key).distinct()
-        with cached(stored_versions(change, NEWEST_DELIVERIES, ids, key, month_key())) as rivals:
+        with cached(rows_with_keys(change, NEWEST_DELIVERIES, ids, bucket_of(key))) as rivals:
             versions = arrived.unionByName(rivals).withColumnRenamed("deliveries", "counted")
             winners = newest(versions, key, F.sum("counted").alias("deliveries")).drop("counted")
-            swap_rows(change, NEWEST_DELIVERIES, rivals, winners, key, month_key())
+            swap_rows(change, NEWEST_DELIVERIES, rivals, winners, key, bucket_of(key))
         change.append(quarantine_of(NEWEST_DELIVERIES), invalid)
 
     arrivals = Arrivals(spark, PURCHASE_FEED, input_dir, output_dir, pace)

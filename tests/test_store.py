@@ -52,14 +52,15 @@ def test_replacing_a_table_leaves_earlier_readers_and_other_files_alone(spark, s
     assert store.superseded() == [f"{store.root}/_manifests/00000001.json", *old_folders]
 
 
-def test_append_goes_by_column_name_and_can_replace_single_months(spark, store):
+def test_append_goes_by_column_name_and_single_files_can_be_taken_out(spark, store):
     month = F.col("month")
     with store.change() as change:
         start = [(1, 202401), (2, 202402), (3, None)]
         change.replace("a", literal_frame(spark, start, "id int, month int"), month)
         january, february = change.folders("a", [202401]), change.folders("a", [202402])
         more = literal_frame(spark, [(202402, 4)], "month int, id int")
-        change.append("a", more, month, replacing=[202402])
+        assert ids(change.take_out("a", spark.range(2, 3), [202401, 202402])) == [2]
+        change.append("a", more, month)
         with pytest.raises(ValueError, match="has the columns"):
             change.append("a", spark.range(1))
     published = store.snapshot()
@@ -72,10 +73,10 @@ def test_append_goes_by_column_name_and_can_replace_single_months(spark, store):
 def test_many_small_appends_are_merged_month_by_month(spark, store, monkeypatch):
     monkeypatch.setattr("shelflift.sources.store.FOLDERS_PER_MERGE", 3)
     with store.change() as change:
-        change.append("a", spark.range(-1, 0), month=202401)
+        change.append("a", spark.range(-1, 0), partition=202401)
         january = change.folders("a")
         for number in range(7):
-            change.append("a", spark.range(number, number + 1), month=202402)
+            change.append("a", spark.range(number, number + 1), partition=202402)
     published = store.snapshot()
     assert ids(published.read("a", [202402])) == list(range(7))
     assert len(published.folders("a", [202402])) == 3
@@ -132,6 +133,15 @@ def test_any_text_survives_a_csv_export(spark, texts):
     }
 
 
+def test_a_report_is_not_copied_over_somebody_elses_files(spark, store):
+    notes = Path(store.root, "reports", "a", "notes.txt")
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError), store.change() as change:
+        change.export("a", spark.range(2))
+    assert notes.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
