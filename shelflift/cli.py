@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from shelflift import jobs
 from shelflift.functions.dates import Period
+from shelflift.plans.publishing import publish_reports
 from shelflift.plans.quality.gate import OK
+from shelflift.plans.warehouse.sql_access import open_warehouse
 from shelflift.session import build_session
 from shelflift.sources.store import Store
 from shelflift.streaming.runner import Pace
@@ -42,6 +44,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for folder in Store(spark, options.folder).superseded():
             print(folder)
         return 0
+    if options.command == "sql":
+        open_warehouse(spark, options.folder)
+        spark.sql(options.statement).show(options.rows, truncate=False)
+        return 0
+    if options.command == "publish":
+        outputs = publish_reports(spark, options.folder, options.output or options.folder)
+        outputs.show(truncate=False)
+        return int(not outputs.where(F.col("row_count").isNull()).isEmpty())
 
     job = getattr(jobs, options.command)
     settings = {name: value for name in _OPTIONS if (value := getattr(options, name, None))}
@@ -62,12 +72,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelflift", description="Measure what ads do to sales.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    listings = {
+    on_a_folder = {
         "tables": "List an output folder's tables and where their files are.",
         "superseded": "List the files and folders that an output folder no longer uses.",
+        "sql": "Run a SQL statement on a loaded warehouse.",
+        "publish": "Write a loaded warehouse's reports and extract to their fixed paths.",
     }
-    for name, summary in listings.items():
+    for name, summary in on_a_folder.items():
         commands.add_parser(name, help=summary, description=summary).add_argument("folder")
+    commands.choices["sql"].add_argument("statement")
+    commands.choices["sql"].add_argument("--rows", type=int, default=20, help="how many to print")
+    commands.choices["publish"].add_argument("--output", metavar="FOLDER", help="another folder")
 
     for name in jobs.__all__:
         job = getattr(jobs, name)

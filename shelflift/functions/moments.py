@@ -63,7 +63,7 @@ def variance(summary: Column) -> Column:
     point, and equal amounts give exactly 0.
     """
     n, total = summary["n"], summary["total"].cast("decimal(24,2)")
-    centre = F.try_divide(total, n).cast("decimal(12,2)")
+    centre = F.try_divide(total, n).cast("decimal(16,2)")
     residual = total - centre * n
     centred = summary["squares"] - centre * (total + residual).cast("decimal(24,2)")
     return F.when(n > 1, ratio(centred.cast("double") - ratio(F.pow(residual, 2), n), n - 1))

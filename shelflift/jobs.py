@@ -20,6 +20,7 @@ from shelflift.plans.campaigns.audiences import (
     approx_top_products,
     campaign_overlap,
 )
+from shelflift.plans.campaigns.delivery import campaign_delivery_report
 from shelflift.plans.campaigns.returns import (
     campaign_daily_return,
     campaign_margin_return,
@@ -62,6 +63,7 @@ from shelflift.plans.lift.by_channel import (
     channel_stats,
 )
 from shelflift.plans.lift.by_segment import segment_aov_lift, segment_chi_square
+from shelflift.plans.lift.holdout import holdout_lift_report
 from shelflift.plans.lift.over_time import (
     campaign_sales_lift,
     campaign_welch_tests,
@@ -84,6 +86,7 @@ from shelflift.plans.models.training import (
     logistic_regression_fit,
     model_comparison,
 )
+from shelflift.plans.publishing import report_publishing
 from shelflift.plans.quality.audits import (
     exposure_consistency_check,
     exposure_profile,
@@ -114,10 +117,12 @@ from shelflift.plans.warehouse.full_load import (
     warehouse_row_counts,
 )
 from shelflift.plans.warehouse.previews import purchase_calendar, purchase_keys, purchase_numbers
+from shelflift.plans.warehouse.sql_access import warehouse_sql_access
 from shelflift.streaming.attribution import stream_campaign_daily_revenue, stream_linear_mta
 from shelflift.streaming.ingest import stream_fact_ingest, stream_feed_upsert
 from shelflift.streaming.monitors import stream_exposure_share, stream_lift_monitor
 from shelflift.streaming.scoring import stream_exposure_scoring
+from shelflift.streaming.verification import stream_exposure_verification
 
 __all__ = [
     "ab_test_report",
@@ -131,6 +136,7 @@ __all__ = [
     "boosted_batch_scoring",
     "bootstrap_lift_interval",
     "campaign_daily_return",
+    "campaign_delivery_report",
     "campaign_dimension_load",
     "campaign_flights",
     "campaign_margin_return",
@@ -169,6 +175,7 @@ __all__ = [
     "frequency_contingency",
     "frequency_lift",
     "frequency_test",
+    "holdout_lift_report",
     "input_gate",
     "label_codes",
     "last_touch_attribution",
@@ -199,6 +206,7 @@ __all__ = [
     "purchases_with_ad_channel",
     "purchases_with_campaign",
     "raked_aov_lift",
+    "report_publishing",
     "roas_cube",
     "roc_auc",
     "segment_aov_lift",
@@ -209,6 +217,7 @@ __all__ = [
     "stream_campaign_daily_revenue",
     "stream_exposure_scoring",
     "stream_exposure_share",
+    "stream_exposure_verification",
     "stream_fact_ingest",
     "stream_feed_upsert",
     "stream_lift_monitor",
@@ -216,5 +225,6 @@ __all__ = [
     "tag_exposure",
     "top_campaigns",
     "warehouse_row_counts",
+    "warehouse_sql_access",
     "weekly_lift_trend",
 ]

@@ -140,6 +140,19 @@ PURCHASE_FEED = replace(
 
 CUSTOMER_FEED = replace(CUSTOMERS, name="customer_feed", types={**ENVELOPE, **CUSTOMERS.types})
 
+# The ad server's log. ``held_out`` marks a slot in which the ad was withheld on purpose.
+IMPRESSIONS = TableSpec(
+    name="ad_impressions",
+    types={
+        "impression_id": BIGINT,
+        "customer_id": TEXT,
+        "campaign_id": TEXT,
+        "impression_time": WALL_CLOCK,
+        "held_out": FLAG,
+    },
+    key="impression_id",
+)
+
 CSV_LINES = TableSpec(
     name="csv_lines",
     types={"line_id": BIGINT, "feed": TEXT, "file_name": TEXT, "line_no": INT, "line_text": TEXT},

@@ -104,7 +104,7 @@ LINES = {
 
 
 def awkward_tables(seed: int = 1, size: int = 600) -> dict[str, list[dict]]:
-    """Rows for all seven input tables, the same for the same seed."""
+    """Rows for all input tables, the same for the same seed."""
     chance = random.Random(seed)
 
     def pick(values, nulls=0.07):
@@ -171,7 +171,7 @@ def awkward_tables(seed: int = 1, size: int = 600) -> dict[str, list[dict]]:
                 line = {"feed": name, "file_name": file_name, "line_no": line_no, "line_text": text}
                 lines.append({"line_id": 3 * len(lines)} | line)
 
-    return {
+    tables = {
         "purchases": purchases + chance.choices(purchases, k=size // 10) + [purchases[9]] * 50,
         "customers": customers,
         "products": [
@@ -203,3 +203,14 @@ def awkward_tables(seed: int = 1, size: int = 600) -> dict[str, list[dict]]:
         "customer_feed": delivered(profiles + customers[12:16]),
         "csv_lines": lines,
     }
+    impressions = [
+        {
+            "impression_id": number,
+            "customer_id": row["customer_id"],
+            "campaign_id": pick([row["campaign_id"]] * 20 + CAMPAIGN_IDS),
+            "impression_time": pick([row["transaction_date"]] * 8 + MOMENTS),
+            "held_out": chance.random() < 0.3,
+        }
+        for number, row in enumerate(chance.choices(purchases, k=size))
+    ]
+    return tables | {"ad_impressions": impressions + impressions[:40]}

@@ -26,6 +26,7 @@ TABLES = {
         schemas.PURCHASE_FEED,
         schemas.CUSTOMER_FEED,
         schemas.CSV_LINES,
+        schemas.IMPRESSIONS,
     )
 }
 

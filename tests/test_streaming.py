@@ -33,6 +33,7 @@ FILE_BY_FILE = Pace(batch_bytes=1)
 STREAMS = [
     "stream_campaign_daily_revenue",
     "stream_exposure_share",
+    "stream_exposure_verification",
     "stream_fact_ingest",
     "stream_feed_upsert",
     "stream_lift_monitor",
@@ -58,7 +59,8 @@ def survivors(spark, tmp_path_factory):
 
     def run(name, folder):
         tables, output = awkward_tables(), folder / "out"
-        arriving = {table: tables.pop(table) for table in ("purchases", "purchase_feed")}
+        streamed = "purchases", "purchase_feed", "ad_impressions"
+        arriving = {table: tables.pop(table) for table in streamed}
         for rows in arriving.values():
             random.Random(3).shuffle(rows)
         firsts = {table: rows[::3] for table, rows in arriving.items()}
