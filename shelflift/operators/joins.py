@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflift.session import shuffle_partitions
+from shelflift.session import estimated_bytes, shuffle_partitions
 
 # Spark's broadcast threshold is meant for compressed files; decoded rows may take this much more.
 _DECODED_ALLOWANCE = 6
@@ -28,7 +28,7 @@ def fits_broadcast(table: DataFrame, row_count: int | None = None) -> bool:
     """
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if row_count is None:
-        on_disk = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        on_disk = estimated_bytes(table)
         if on_disk > threshold or on_disk * _FAR_BELOW <= threshold:
             return on_disk <= threshold
         # Spark sizes an array as one element, so each element counts as a row of its own.

@@ -58,10 +58,10 @@ def with_campaigns_seen(
 
 
 def with_ads_shown(steps: DataFrame, ads: DataFrame, days: int) -> DataFrame:
-    """Add the ``impressions`` of a step's customer at most ``days`` back, and those of its campaign.
+    """Add the customer's ``impressions`` at most ``days`` back, and those of the step's campaign.
 
     An ad counts 1 at its time and -1 when it expires, so the running sum in order of time is the
-    number of ads in reach, and is back at 0 before the next customer. Steps and ads are never paired.
+    number of ads in reach, and is back at 0 before the next customer. No step is paired with an ad.
     """
 
     def tallied(rows: DataFrame) -> DataFrame:

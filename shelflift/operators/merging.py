@@ -121,7 +121,7 @@ def swap_rows(
 def upsert(
     change: Change, name: str, incoming: DataFrame, key: str, partition: Column
 ) -> DataFrame:
-    """Insert or replace whole rows of a table filed by partition, and return the ``differences``."""
+    """Insert or replace whole rows of a partitioned table, and return the ``differences``."""
     changed = differences(stored_versions(change, name, incoming, key, partition), incoming, key)
     swap_rows(change, name, displaced(changed), changed.select(*incoming.columns), key, partition)
     return changed

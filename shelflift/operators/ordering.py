@@ -45,7 +45,7 @@ def number_and_total(
 
 
 def sum_before(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add ``name``: the sum of the whole number ``value`` over all earlier rows, 0 for the first."""
+    """Add ``name``: the sum of the integer ``value`` over all earlier rows, 0 for the first."""
     whole = or_zero(value).cast("bigint")
     running = _running(rows, order, whole, kernels.sums_before, lambda value, _: F.sum(value))
     return running.select(*rows.columns, (F.col("_within") + or_zero("_carried")).alias(name))

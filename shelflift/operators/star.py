@@ -63,7 +63,8 @@ def fact_rows(
     purchases: DataFrame, tables: Mapping[str, DataFrame], profile: KeyProfile | None = None
 ) -> DataFrame:
     """Purchases in the shape of the fact: surrogate keys in place of business ids and times."""
-    resolved, profile = purchases.withColumn("date_sk", date_key()), profile or profile_of(purchases)
+    profile = profile or profile_of(purchases)
+    resolved = purchases.withColumn("date_sk", date_key())
     for dimension in DIMENSIONS:
         resolved = resolve_key(resolved, dimension, tables[dimension.name], profile)
     return resolved.select(*(name for name in FACT.columns if name in resolved.columns))

@@ -83,8 +83,9 @@ def _members(sales: Sales) -> DataFrame:
 def _with_outcomes(sales: Sales, members: DataFrame, days: int) -> DataFrame:
     """Add ``bought`` as 0 or 1, and ``revenue``. A purchase meets at most one row per campaign."""
     purchases = sales.purchases("customer_id", wall_clock_micros().alias("at"), "total_amount")
+    starts = members.drop("treated")
     outcomes = (
-        lookup(purchases, members.drop("treated"), "customer_id", "inner", profile=sales.key_profile)
+        lookup(purchases, starts, "customer_id", "inner", profile=sales.key_profile)
         .where((F.col("at") - F.col("start")).between(0, days * MICROS_PER_DAY))
         .groupBy("customer_id", "campaign_id")
         .agg(F.lit(1).alias("bought"), F.sum("total_amount").alias("revenue"))

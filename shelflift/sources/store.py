@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelflift.session import concurrently, empty_frame
+from shelflift.session import concurrently, empty_frame, shuffle_partitions
 from shelflift.sources.csv_files import read_csv, write_csv
 from shelflift.sources.files import Files, child
 from shelflift.sources.scratch import scratch_folder
@@ -110,7 +110,7 @@ class Change(Snapshot):
         self.tables[name] = {**table, "folders": self._merged(name, folders, schema)}
 
     def take_out(self, name: str, keys: DataFrame, partitions: Collection[int]) -> DataFrame:
-        """Drop from a table the files of ``partitions`` that hold any of ``keys``; return their rows."""
+        """Drop from a table the files in ``partitions`` that hold ``keys``; return their rows."""
         table, files = self.tables[name], set()
         if self.folders(name, partitions):
             file = F.substring_index("_metadata.file_path", "/", -4).alias("file")
@@ -119,15 +119,15 @@ class Change(Snapshot):
             files = {row.file for row in found.collect()}
         opened = {file.rpartition("/")[0] for file in files} & set(table["folders"])
         inside = [child(folder, file) for folder in opened for file in self._contents(folder)]
-        self.tables[name] = {**table, "folders": sorted({*table["folders"], *inside} - opened - files)}
+        remaining = {*table["folders"], *inside} - opened - files
+        self.tables[name] = {**table, "folders": sorted(remaining)}
         return Snapshot(self.spark, self.root, {name: {**table, "folders": files}}, {}).read(name)
 
     def export(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, as header CSV files that also appear under ``reports``."""
-        if name not in self.tables:
-            taken = [one for one in self._contents(report_path(name)) if not one.startswith("part-")]
-            if taken:
-                raise FileExistsError(f"{child(self.root, report_path(name))} holds {taken[0]}")
+        present = [] if name in self.tables else self._contents(report_path(name))
+        if foreign := [file for file in present if not file.startswith("part-")]:
+            raise FileExistsError(f"{child(self.root, report_path(name))} holds {foreign[0]}")
         folder = _new_folder(name)
         write_csv(rows, child(self.root, folder))
         self.tables[name] = _entry("csv", rows.schema, [folder])
@@ -151,12 +151,14 @@ class Change(Snapshot):
         if not isinstance(partition, Column):
             rows.write.parquet(path)
             return [folder]
-        # Rebalancing splits busy partitions and merges quiet ones into files of even size.
         filed = rows.withColumn(_PARTITION, F.coalesce(partition, F.lit(UNFILED)))
+        # The salt spreads each partition over many tasks, and rebalancing evens out their files.
+        salts = max(shuffle_partitions(self.spark) // ID_BUCKETS, 1)
+        salted = filed.withColumn("_salt", F.pmod(F.xxhash64(rows.columns[0]), F.lit(salts)))
         # In order of days, a file's statistics let a reader skip most of a month.
         order = [_PARTITION, *({"date_sk"} & set(rows.columns))]
-        ordered = filed.hint("rebalance", _PARTITION).sortWithinPartitions(*order)
-        ordered.write.partitionBy(_PARTITION).parquet(path)
+        ordered = salted.hint("rebalance", _PARTITION, "_salt").sortWithinPartitions(*order)
+        ordered.drop("_salt").write.partitionBy(_PARTITION).parquet(path)
         return [child(folder, part) for part in self._contents(folder)]
 
     def _merged(self, name: str, folders: list[str], schema: StructType) -> list[str]:

@@ -46,7 +46,7 @@ def stream_exposure_verification(
 def _verify(change: Change, batch: DataFrame) -> None:
     """Count anew for the batch's purchases, and for the stored ones that its ads may reach."""
     span = F.col("span")
-    purchases = batch.where("impression_id IS NULL").select("transaction_id", "ad_exposed", *_SHARED)
+    purchases = batch.where("impression_id IS NULL").select(PURCHASES.key, "ad_exposed", *_SHARED)
     ads = batch.dropna(subset=["impression_id", "customer_id", "at"]).select(*_SHARED)
     change.append(SHOWN_ADS, ads, span)
 
@@ -70,7 +70,7 @@ def _verify(change: Change, batch: DataFrame) -> None:
 
 
 def _stored_near(change: Change, name: str, rows: DataFrame, later: bool) -> DataFrame:
-    """A table's rows of the same customers as ``rows``, in their span or the one after or before."""
+    """A table's rows for the customers of ``rows``, in the same span or the one beside it."""
     span = F.col("span")
     spans = F.explode(F.array(span, span + 1 if later else span - 1)).alias("span")
     keys = stage(rows.select("customer_id", spans).dropna().distinct())

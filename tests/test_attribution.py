@@ -16,7 +16,6 @@ from shelflift.sources.store import Store
 from tests.support import (
     AS_IF_LARGE,
     add_file,
-    assert_same,
     by_key,
     campaign,
     column,

@@ -13,7 +13,8 @@ THIRTY_DAYS = timedelta(days=30)
 TICK = timedelta(microseconds=1)
 
 PRODUCTS = [
-    {"product_id": "p1", "category": "Games", "brand": "Acme", "margin_pct": "0.25", "base_price": "10.05"},
+    {"product_id": "p1", "category": "Games", "brand": "Acme", "margin_pct": "0.25"}
+    | {"base_price": "10.05"},
     {"product_id": "p2", "category": "Pantry", "brand": "acme", "margin_pct": "0.50"},
 ]
 
@@ -38,7 +39,7 @@ def at(moment: datetime, *arguments, **others) -> dict:
     return purchase(*arguments, transaction_date=moment, **others)
 
 
-def impression(number: int, customer: str | None, moment=NOON, held_out=False, campaign_id="A") -> dict:
+def impression(number, customer, moment=NOON, held_out=False, campaign_id="A") -> dict:
     return {
         "impression_id": number,
         "customer_id": customer,
@@ -179,13 +180,13 @@ def test_a_delivery_is_late_from_the_second_calendar_day_on(rows_of):
 
 def test_the_price_audit_rounds_half_a_cent_up_before_multiplying(rows_of):
     def line(number, price, total):
-        return purchase(number, quantity=3, discount_pct="0.10", unit_price=price, total_amount=total)
+        return purchase(number, amount=total, quantity=3, discount_pct="0.10", unit_price=price)
 
     purchases = [line(1, "9.05", "27.15"), line(2, "9.04", "27.12"), line(3, "9.05", None)]
-    right_price, right_total = Decimal("9.05"), Decimal("27.15")
+    price, total = Decimal("9.05"), Decimal("27.15")
     assert rows_of(jobs.price_audit, purchases=purchases) == [
-        ("t0002", "p1", Decimal("9.04"), right_price, Decimal("27.12"), right_total, Decimal("-0.03")),
-        ("t0003", "p1", right_price, right_price, None, right_total, None),
+        ("t0002", "p1", Decimal("9.04"), price, Decimal("27.12"), total, Decimal("-0.03")),
+        ("t0003", "p1", price, price, None, total, None),
     ]
 
 
