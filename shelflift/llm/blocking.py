@@ -143,7 +143,8 @@ def _packed(signatures: np.ndarray, owners: np.ndarray, buckets: int) -> Iterato
     repeats = ~(is_first & np.append(is_first[1:], True))
     if repeats.any():
         own_bucket = -1 - (xxh3_64_intdigest(owners) >> 1)
-        yield _packs([own_bucket], np.array([0, repeats.sum()]), signatures[repeats], owners[repeats])
+        whole = np.array([0, repeats.sum()])
+        yield _packs([own_bucket], whole, signatures[repeats], owners[repeats])
 
     signatures, owners = signatures[is_first], np.where(repeats, _SEVERAL, owners)[is_first]
     bounds = np.flatnonzero(np.diff(signatures >> 32, prepend=-1, append=-1))

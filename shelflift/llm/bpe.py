@@ -30,7 +30,7 @@ def encode(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Add ``decoded``: the text of ``token_ids``. Null lists, null ids and unknown ids add nothing."""
+    """Add ``decoded``: the text of ``token_ids``. Nulls and unknown ids stand for nothing."""
     decoder = Decoder(load_tokenizer(tokenizer_path))
     ids = F.coalesce(F.col("token_ids"), F.array()).cast("array<long>")
     known = F.filter(ids, lambda token: token.between(0, len(decoder) - 1))

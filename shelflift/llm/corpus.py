@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflift.session import estimated_bytes
 from shelflift.sources.files import child
 
 _FOLDS = 5
+_LEAST_BYTES_PER_TASK = 1 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,6 +15,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(child(folder, f"{name}.parquet"))
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Read ``documents``, ready for work on their texts."""
+    return over_all_cores(read_table(spark, folder, "documents"))
+
+
+def over_all_cores(documents: DataFrame) -> DataFrame:
+    """Deal out stored documents that fit a single split. A larger table is left as it is.
+
+    Texts take far longer to work on than to read, and one row group would keep one core busy.
+    """
+    spark, size = documents.sparkSession, estimated_bytes(documents)
+    tasks = min(size // _LEAST_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    if tasks < 2 or size > spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+        return documents
+    return documents.repartition(tasks, "doc_id").sortWithinPartitions("doc_id")
+
+
 def is_held_out() -> Column:
     """Whether a ``doc_id`` is in the fifth that no model learns from. Null without an id."""
     return F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0

@@ -37,8 +37,10 @@ class ChainModel(NamedTuple):
             pull = 0.0 if first else stay_1 - rise if states[-1] else fall - stay_0
         return np.array(states[::-1], bool)
 
-    def expectations(self, features: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By forward and backward passes: each element's chance of 1, and the expected transitions."""
+    def expectations(
+        self, features: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each element's chance of state 1 and the expected transitions, by forward-backward."""
         place = unroll(lengths)[1]
         steps = [np.flatnonzero(place == n) for n in range(1, lengths.max(initial=0))]
         local = np.exp(np.outer(features @ self.weights, [-0.5, 0.5]))

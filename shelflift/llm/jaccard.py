@@ -36,7 +36,7 @@ def jaccard_components(
     threshold: float = 0.8,
     chunk_shingles: int = CHUNK_SHINGLES,
 ) -> DataFrame:
-    """For each row, its ``doc_id``, ``n_shingles``, and as ``component_id`` the smallest id it reaches.
+    """Each row's ``doc_id``, its ``n_shingles``, and the smallest id it reaches: ``component_id``.
 
     Words lie between ASCII white space, and A to Z count as lower case. A text of fewer than
     ``words`` words is one shingle. A null or blank text has none and is linked with nothing. Rows
@@ -118,7 +118,7 @@ def _grouped(
 
 
 def _sets(documents: DataFrame, similarity: Similarity, in_a_block: Sieve) -> DataFrame:
-    """Each row under a ``node`` number, with its set's digest, and its shingles if a block needs them."""
+    """Each row as a ``node`` with its set's digest, and with its shingles if a block needs them."""
 
     def describe(texts: pa.Array) -> list:
         sets = list(shingle_sets(texts, similarity.words))
@@ -136,7 +136,7 @@ def _sets(documents: DataFrame, similarity: Similarity, in_a_block: Sieve) -> Da
     rows = documents.select("doc_id", "text", _identity())
     described = with_computed(rows, whole_text(), describe, schema).drop("text")
     # Empty sets are not linked with each other, so each row brings a digest of its own.
-    digest = F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(F.encode("identity", "utf-8"))
+    digest = F.expr("if(n_shingles > 0, digest, binary(identity))")
     return described.withColumns({"digest": digest, "node": F.monotonically_increasing_id()})
 
 
@@ -172,7 +172,8 @@ class _BlockJoin:
         )
         inside, outside, spread = F.col("inside"), F.col("outside"), F.xxhash64("node")
         is_inside = F.col("root") == F.col("largest")
-        chunk = F.when(is_inside, outside + F.pmod(spread, inside)).otherwise(F.pmod(spread, outside))
+        inner_chunk, outer_chunk = outside + F.pmod(spread, inside), F.pmod(spread, outside)
+        chunk = F.when(is_inside, inner_chunk).otherwise(outer_chunk)
         partners = F.sequence(F.lit(0), F.when(is_inside, outside).otherwise(outside + inside) - 1)
         tile = F.least(chunk, "partner") * (outside + inside) + F.greatest(chunk, "partner")
         return (

@@ -104,7 +104,12 @@ _FAMILIES = (
 _UNVERSIONED = ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Zlib", "Unlicense")
 
 # One-line notices. Their other common openings are treated as spellings of the first.
-_NOTICES = ("Licensed under {}", "Licensed under {} License", "License: {}", "SPDX-License-Identifier: {}")
+_NOTICES = (
+    "Licensed under {}",
+    "Licensed under {} License",
+    "License: {}",
+    "SPDX-License-Identifier: {}",
+)
 
 
 def known_licenses() -> Iterator[tuple[str, str]]:

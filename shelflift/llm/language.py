@@ -82,7 +82,7 @@ def fit_languages(
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the cosine with its prototype, from the whole ``text`` alone.
+    """Add ``lang_pred`` and its cosine as ``score``, from the whole ``text`` alone.
 
     Ties go to the language first in order. A text that is null or has no letter is ``und`` with
     score 0, and so is every text if the model knows no language.

@@ -53,8 +53,9 @@ def scan_licenses(
     """For each ``doc_id``, the sorted ``licenses`` that its ``text`` states.
 
     ``whole_text`` says whether the text is nothing but a licence, in which case its parts do not
-    count. ``wordings`` are pairs of an identifier and a text, by default ``known_licenses()``; their digests are broadcast. A null or
-    empty text states none. Rows with the same id, null included, make one row with all they state.
+    count. ``wordings`` are pairs of an identifier and a text, by default ``known_licenses()``;
+    their digests are broadcast. A null or empty text states none. Rows with the same id, null
+    included, make one row with all that they state.
     """
     wordings = list(known_licenses() if wordings is None else wordings)
     # Respelling cannot halve a text, so longer units need not be hashed.

@@ -30,7 +30,7 @@ class Merges:
         self._rank[made], self._left[made], self._right[made] = ranks, lefts, rights
         parts_ready = np.maximum(self._rank[lefts], self._rank[rights])
         if (self._rank[made] != ranks).any() or (parts_ready >= ranks).any():
-            raise ValueError("each token must be made by one merge, ranked after those of its parts")
+            raise ValueError("each token needs one merge, ranked after those of its parts")
 
         # Only tokens that merging builds from their own characters may be proposed.
         spellings = {token: (token,) for token in set(self._characters.ravel().tolist()) - {-1}}
@@ -55,7 +55,8 @@ class Merges:
         points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
         word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64))
         is_last = np.diff(word, append=-1) != 0
-        tokens = self._characters[is_last.view(np.int8), points.clip(0, len(self._characters.T) - 1)]
+        unknown = self._characters.shape[1] - 1
+        tokens = self._characters[is_last.view(np.int8), np.minimum(points, unknown)]
         return tokens[tokens >= 0], word[tokens >= 0]
 
     def propose(self, characters: np.ndarray, word: np.ndarray) -> Words:
@@ -150,7 +151,7 @@ def _character_ids(vocabulary: dict[str, int], word_end: str) -> np.ndarray:
 
 
 def _trie(spellings: dict[int, tuple[int, ...]]) -> tuple[pd.Index, np.ndarray]:
-    """Each node's parent and character as one key, and the token that ends there. The root is -1."""
+    """Each node's parent (-1 for the root) and character as one key, and the token ending there."""
     nodes, ending = {}, {}
     for token, characters in spellings.items():
         node = -1

@@ -19,7 +19,7 @@ def minimize(
     for step in range(1, steps + 1):
         correction = (1 - _SMOOTHING**step) ** 0.5 / (1 - _MOMENTUM**step)
         size = rate * correction * (1 - (step - 1) / steps)
-        for weight, gradient, mean, square in zip(weights, gradients(), means, squares, strict=True):
-            mean += (1 - _MOMENTUM) * (gradient - mean)
-            square += (1 - _SMOOTHING) * (gradient**2 - square)
+        for weight, slope, mean, square in zip(weights, gradients(), means, squares, strict=True):
+            mean += (1 - _MOMENTUM) * (slope - mean)
+            square += (1 - _SMOOTHING) * (slope**2 - square)
             weight -= size * mean / (np.sqrt(square) + 1e-8)

@@ -119,7 +119,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def best_two_fit(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[list[int], int]]:
-    """Pack ``counts[length]`` items of each length; yield each bin's lengths and how often it is used.
+    """Pack ``counts[length]`` items of each length; yield each bin's lengths and its repeats.
 
     A bin takes the longest item that fits until none does. Its smallest item then gives way to the
     two unpacked ones that fill the widened gap best, for as long as that makes the bin fuller. The
@@ -156,7 +156,7 @@ def _fill_greedily(lengths: list[int], left: np.ndarray, gap: int) -> int:
 
 
 def _tightest_pair(left: np.ndarray, beat: int, room: int) -> list[int]:
-    """The two items whose sum comes closest to ``room``, or nothing if it does not exceed ``beat``."""
+    """The two items whose sum comes closest to ``room``, provided that it exceeds ``beat``."""
     first = np.flatnonzero(left[:room])
     partner = np.minimum(room - first, first - (left[first] < 2))
     found = np.searchsorted(first, partner, side="right") - 1

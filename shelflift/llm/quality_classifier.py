@@ -65,7 +65,8 @@ class ByteNetwork(NamedTuple):
         last_start = np.maximum(np.diff(bounds) - _CHUNK, 0)
         counts = -(-last_start // _STRIDE) + 1
         text, place = unroll(counts)
-        starts, ends = bounds[text] + np.minimum(place * _STRIDE, last_start[text]), bounds[text + 1]
+        starts = bounds[text] + np.minimum(place * _STRIDE, last_start[text])
+        ends = bounds[text + 1]
         pooled = np.empty((len(starts), _FILTERS), np.float32)
         for first in range(0, len(starts), _CHUNKS_AT_ONCE):
             some = slice(first, first + _CHUNKS_AT_ONCE)
@@ -88,8 +89,8 @@ class ByteNetwork(NamedTuple):
         # A filter learns only from the window in which it peaked.
         seen = sliding_window_view(chunks, _WIDTH, 1)[np.arange(len(chunks))[:, None], peaks]
         cells = (seen * _WIDTH + np.arange(_WIDTH)) * _FILTERS + np.arange(_FILTERS)[:, None]
-        shape = (2 * _SYMBOLS, _WIDTH, _FILTERS)
-        by_byte = np.bincount(cells.ravel(), at_pooled.repeat(_WIDTH), np.prod(shape)).reshape(shape)
+        by_byte = np.zeros((2 * _SYMBOLS, _WIDTH, _FILTERS))
+        np.add.at(by_byte.ravel(), cells.ravel(), at_pooled.repeat(_WIDTH))
         filters = self.filters.reshape(_WIDTH, _EMBEDDING, _FILTERS)
         plain, echoing = np.split(np.tensordot(by_byte, filters, ([1, 2], [0, 2])), 2)
         return ByteNetwork(
@@ -190,7 +191,7 @@ def _chunks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     positions = starts[:, None] + np.arange(_CHUNK)
     inside = positions < ends[:, None]
     chunks = data.take(positions, mode="clip") if len(data) else np.zeros_like(inside, np.uint8)
-    runs = np.ascontiguousarray(sliding_window_view(chunks, _ECHO_BYTES, 1).view(np.uint64)[..., 0].T)
+    runs = sliding_window_view(chunks, _ECHO_BYTES, 1).view(np.uint64)[..., 0].T.copy()
     echoes = np.zeros((_CHUNK, len(chunks)), bool)
     for lag in range(1, _ECHO_REACH + 1):
         echoes[lag : len(runs)] |= runs[lag:] == runs[:-lag]

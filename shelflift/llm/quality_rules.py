@@ -52,7 +52,8 @@ _PRIOR_WEIGHTS = {
     "is_first": 0.3,
     "is_last": 0.3,
 }
-UNTRAINED = ChainModel(np.array(list(_PRIOR_WEIGHTS.values())), np.array([[0.5, -0.5], [-0.5, 0.5]]))
+_PRIOR_TRANSITIONS = [[0.5, -0.5], [-0.5, 0.5]]
+UNTRAINED = ChainModel(np.array(list(_PRIOR_WEIGHTS.values())), np.array(_PRIOR_TRANSITIONS))
 
 _SPACE, _SYMBOL, _PUNCTUATION, _CAPITAL, _DIGIT, _OTHER, _CONTINUATION = range(7)
 
@@ -167,7 +168,7 @@ class _Lines:
 
         data, bounds = flat_bytes(self._lines)
         kinds = _CONTINUATION + 1
-        cells = (np.arange(len(self._lines)) * kinds).repeat(np.diff(bounds)) + _byte_classes()[data]
+        cells = np.arange(len(self._lines)).repeat(np.diff(bounds)) * kinds + _byte_classes()[data]
         self._bytes = np.bincount(cells, minlength=len(self._lines) * kinds).reshape(-1, kinds)
         self.characters = self._bytes[:, _SYMBOL:_CONTINUATION].sum(1)
         self.symbols = self._bytes[:, _SYMBOL]

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.llm.bpe import round_trip
-from shelflift.llm.corpus import for_training, is_held_out, read_table
+from shelflift.llm.corpus import for_training, is_held_out, read_documents, read_table
 from shelflift.llm.jaccard import jaccard_components
 from shelflift.llm.language import fit_languages, identify_languages
 from shelflift.llm.licenses import scan_licenses
@@ -20,7 +20,7 @@ from shelflift.sources.scratch import scratch_folder
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_manifest(read_table(spark, folder, "documents"))
+    return packing_manifest(read_documents(spark, folder))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +31,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, by 4-word shingles and a similarity of 0.85."""
-    return jaccard_components(read_table(spark, folder, "documents"), words=4, threshold=0.85)
+    return jaccard_components(read_documents(spark, folder), words=4, threshold=0.85)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +54,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by prototypes of the documents that are not held out."""
-    model = fit_languages(for_training(read_table(spark, folder, "documents")))
+    model = fit_languages(for_training(read_documents(spark, folder)))
     identified = identify_languages(_texts(spark, folder), model)
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
@@ -115,4 +115,4 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents").select("doc_id", "text")
+    return read_documents(spark, folder).select("doc_id", "text")

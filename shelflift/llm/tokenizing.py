@@ -76,7 +76,7 @@ class SegmentEncoder:
         return ids.view(np.uint32), id_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
     def _word_ends(self, data: np.ndarray) -> np.ndarray:
-        """Where white space follows anything else, and where punctuation follows an ASCII letter."""
+        """Where white space follows anything else, or punctuation follows an ASCII letter."""
         at = np.flatnonzero(self._openers.take(data[2:])) + 2
         last = data[at - 1]
         visible = np.where(last < 0x80, last > ord(" "), ~np.isin(data[at - 2], _ENDS_WIDE_SPACE))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelflift.llm.texts import unroll
 from shelflift.sources.scratch import stage, stage_outcome
 
-# Doubles add integers exactly up to the first bound, and ranges of scores fit a long up to the second.
+# Doubles add integers exactly up to the first bound. Up to the second, a range fits a long.
 _EXACT_IN_DOUBLES = 1 << 53
 _LARGEST_SCORE = 1 << 61
 
@@ -48,8 +48,8 @@ def top_k(
 
     Both inputs have a ``vec_id`` and an ``embedding`` of integers. A query never finds its own id,
     ties go to the smaller id, and with fewer than ``k`` candidates all are returned. Rows with a
-    null id, vector or component take no part. A shorter vector counts as padded with zeros. Repeated
-    rows each ask, and each take a rank. Vectors whose scores could exceed 2^61 are refused.
+    null id, vector or component take no part. A shorter vector counts as padded with zeros.
+    Repeated rows each ask, and each take a rank. Scores that could exceed 2^61 are refused.
     """
     if k < 1 or bins < 2:
         raise ValueError("need k of 1 or more, and 2 or more bins")

@@ -29,7 +29,9 @@ from shelflift.sources.files import Files, child
 from shelflift.sources.scratch import staged
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _RECORDS_AT_ONCE = 256
 
 
@@ -75,7 +77,7 @@ def write_warc(
         marked = lookup(rows, originals, "sha1", spread_by="page_id")
         # Spark has no writer of plain bytes, but its text writer passes them on unchanged. It must
         # end each row with something, and an empty skippable frame is harmless there.
-        content = marked.mapInArrow(archives, "archive binary").select(F.col("archive").cast("string"))
+        content = marked.mapInArrow(archives, "archive binary").selectExpr("string(archive)")
         writer = content.write.options(maxRecordsPerFile=1, compression="none")
         writer.text(str(folder), lineSep=EMPTY_FRAME.decode())
 
@@ -152,4 +154,5 @@ def _record(
     }
     if is_revisit:
         headers |= {"WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": record_id(original)}
-    return format_record(headers, _HTTP_HEAD.format(size).encode() + (b"" if is_revisit else payload))
+        payload = b""
+    return format_record(headers, _HTTP_HEAD.format(size).encode() + payload)

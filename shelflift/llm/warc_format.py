@@ -22,6 +22,7 @@ EMPTY_FRAME = struct.pack(_FRAME_HEAD, _SKIPPABLE[0], 0)
 
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
+_CUT_SHORT = ("warc-truncated", "warc-segment-number")
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d))?)?)?")
 _BLANK_LINE = b"\r\n\r\n"
 
@@ -97,7 +98,7 @@ def _take(items: Iterator[bytes], size: int) -> list[bytes]:
 
 
 def _load_dictionary(data: bytes, max_bytes: int) -> tuple[zstandard.ZstdDecompressor, int]:
-    """A decompressor for the archive's records, and where they start. The dictionary is optional."""
+    """A decompressor for the archive's records, and where they start. A dictionary is optional."""
     if int.from_bytes(data[:4], "little") != _DICTIONARY_FRAME:
         return zstandard.ZstdDecompressor(), 0
     end = _skippable_end(data, 0)
@@ -144,7 +145,7 @@ def _parse(content: bytes, offset: int) -> Record:
         http_head, _, payload = block.partition(_BLANK_LINE)
         _, http_headers = _fields(http_head)
     # These records state the digest of a payload that they do not hold in full.
-    partial = headers["warc-type"] == "revisit" or {"warc-truncated", "warc-segment-number"} & {*headers}
+    partial = headers["warc-type"] == "revisit" or any(name in headers for name in _CUT_SHORT)
     if not partial and _contradicts(headers.get("warc-payload-digest", ""), payload):
         return Record(offset, headers, http_headers, payload, "wrong payload digest")
     return Record(offset, headers, http_headers, payload)
@@ -167,7 +168,7 @@ def _fault(version: str, headers: dict[str, str], block: bytes, is_closed: bool)
 
 
 def _fields(head: bytes) -> tuple[str, dict[str, str]]:
-    """The first line and the fields. Repeated ones are joined, and lines without a name go under ""."""
+    """The first line and the fields. Repeated ones are joined, and nameless lines go under ""."""
     first, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
     fields = {}
     for line in lines:

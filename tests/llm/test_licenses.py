@@ -20,10 +20,10 @@ def test_layout_and_spelling_do_not_matter_but_words_do(spark):
     bulleted = bsd.replace("1. ", "* ").replace("2. ", "(b) ").replace("HOLDER OR", "OWNER OR")
     cases = {
         f"MIT Licence\r\n\r\n© 2020 Ada Example\r\n{textwrap.fill(respelled, 17)}": (["MIT"], True),
-        f"Copyright (c) 1999 Example Ltd.\nAll rights reserved.{bulleted}": (["BSD-3-Clause"], True),
-        textwrap.indent(wording("Apache-2.0"), " * ", bool) + " */\nint x;": (["Apache-2.0"], False),
+        f"Copyright (c) 1999 Example\nAll rights reserved.{bulleted}": (["BSD-3-Clause"], True),
+        textwrap.indent(wording("Apache-2.0"), "# ", bool) + "\nx = 1": (["Apache-2.0"], False),
         "// SPDX-License-Identifier: GPL-2.0-only\nint x;": (["GPL-2.0-only"], False),
-        f"{prose(1, 9000)}\nDistributed under the GPLv3.\nLicense: CC0 1.0": (["CC0-1.0", "GPL-3.0"], False),
+        f"{prose(1, 9000)}\nReleased under GPLv3.\nLicense: ISC": (["GPL-3.0", "ISC"], False),
         mit.replace("free of charge", "for a fee"): ([], False),
         "This is not licensed under the MIT License.": ([], False),
         "Copyright 2020 Ada Example": ([], False),
@@ -31,11 +31,12 @@ def test_layout_and_spelling_do_not_matter_but_words_do(spark):
         None: ([], False),
     }
     found = by_key(scan_licenses(documents(spark, cases)), "doc_id")
-    assert [(found[n]["licenses"], found[n]["whole_text"]) for n in sorted(found)] == [*cases.values()]
+    assert [tuple(found[n].values())[1:] for n in sorted(found)] == list(cases.values())
 
 
 def test_a_caller_can_bring_other_wordings(spark):
-    found = scan_licenses(documents(spark, ["USE it,\nfreely!", "License: MIT"]), [("Own", "Use it freely.")])
+    texts = documents(spark, ["USE it,\nfreely!", "License: MIT"])
+    found = scan_licenses(texts, [("Own", "Use it freely.")])
     assert column(found, "doc_id", "licenses") == {0: ["Own"], 1: []}
 
 

@@ -31,7 +31,8 @@ def test_gradients_match_finite_differences(network):
         return -np.log(np.abs(1 - labels - moved.probabilities(texts))).mean()
 
     slopes = zip(network.gradients(chunks, labels), steps, strict=True)
-    assert sum((a * b).sum() for a, b in slopes) == pytest.approx((loss(1) - loss(-1)) / 2, rel=0.02)
+    predicted = sum((slope * step).sum() for slope, step in slopes)
+    assert predicted == pytest.approx((loss(1) - loss(-1)) / 2, rel=0.02)
 
 
 def test_every_part_of_a_text_counts_and_its_neighbours_do_not(network):
@@ -47,7 +48,8 @@ def test_the_sample_is_bounded_and_takes_only_labelled_documents(spark):
     rows = documents(spark, map(str, range(50)))
     given = [(1, 0), (1, 1), (2, None), (3, 1), (None, 1), *((n, 1) for n in range(100, 200))]
     labels = literal_frame(spark, given, LABELS)
-    assert column(labelled_sample(rows.union(rows), labels, 2), "doc_id", "quality") == {1: 0.5, 3: 1}
+    sample = labelled_sample(rows.union(rows), labels, 2)
+    assert column(sample, "doc_id", "quality") == {1: 0.5, 3: 1}
     assert labelled_sample(rows, labels, 1).count() == 1
 
 

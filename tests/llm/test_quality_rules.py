@@ -57,7 +57,7 @@ def test_a_fitted_field_uses_neighbours_to_see_through_noise():
 
 def test_odd_texts_are_counted_exactly(spark):
     run = "a b c d e f g h"
-    texts = [*ODD_TEXTS, run, run, f"{run}\n{run}\r\n \n \n{run}", "x " * 8, "x " * 9, "<a> & $1 | #"]
+    texts = [*ODD_TEXTS, run, run, f"{run}\n{run}\r\n \n \n{run}", "x " * 8, "x " * 9, "<a> & $|#"]
     texts += [" ".join([*"abcdefghi", *map(str, range(n)), *"abcdefghi"]) for n in (41, 42)]
     found = by_key(apply_quality_rules(documents(spark, texts)), "doc_id")
     assert [tuple(map(found[n].get, COUNTS)) for n in sorted(found)] == list(map(counted, texts))
@@ -76,7 +76,8 @@ def test_the_sample_corpus_is_counted_exactly_and_loses_its_junk(spark, medium):
     found = by_key(queries.document_rule_verdicts(spark, medium), "doc_id")
     for row in table_rows(medium):
         assert tuple(map(found[row["doc_id"]].get, COUNTS)) == counted(row["text"])
-    judged = [row for row in table_rows(medium, "labels") if not found[row["doc_id"]]["base_failed"]]
+    labels = table_rows(medium, "labels")
+    judged = [row for row in labels if not found[row["doc_id"]]["base_failed"]]
     for quality, least in ((1, 0.99), (0, 0.9)):
         verdicts = [found[row["doc_id"]]["kept"] for row in judged if row["quality"] == quality]
         assert verdicts.count(quality) >= least * len(verdicts)

@@ -13,7 +13,7 @@ from tests.llm.support import prose
 from tests.support import AS_IF_LARGE, by_key, records, session_with
 
 PAGES = "page_id long, url string, html string"
-HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2024-01-01T00:00:00Z"}
+HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2024-01-01T00:00Z"}
 RECORD = format_record(HEADERS, b"hello")
 
 
@@ -22,7 +22,8 @@ def errors_in(data: bytes) -> list[str | None]:
 
 
 def test_pages_come_back_whole_and_copies_become_revisits(spark, tmp_path):
-    pages = {n: prose(n, 300) for n in range(40)} | {-1: "🧺\r\n\r\nWARC/1.1\r\n\x00", 50: prose(0, 90_000)}
+    pages = {n: prose(n, 300) for n in range(40)}
+    pages |= {-1: "🧺\r\n\r\nWARC/1.1\r\n\x00", 50: prose(0, 90_000)}
     pages |= {60: None, 61: "", **dict.fromkeys(range(100, 140), pages[3])}
     rows = [(n, f"http://example.com/é {n}\r\nWARC-Type: x", html) for n, html in pages.items()]
     frame = literal_frame(session_with(spark, AS_IF_LARGE), rows, PAGES)
@@ -60,14 +61,16 @@ def test_small_payloads_can_stay_responses_and_a_stray_file_is_reported(spark, t
     write_warc(literal_frame(spark, rows, PAGES), str(tmp_path / "out"), min_revisit_bytes=3)
     (tmp_path / "out" / "notes.txt").write_text("not an archive")
     found = records(read_warc(spark, str(tmp_path / "out")).sort("record_id"))
-    assert [row["record_type"] for row in found] == [None, "response", "response", "revisit", "response"]
+    kinds = [row["record_type"] for row in found]
+    assert kinds == [None, "response", "response", "revisit", "response"]
     assert found[0]["archive"].endswith("notes.txt") and found[0]["error"]
 
 
 def test_archives_with_a_plain_dictionary_or_none_are_read():
-    dictionary = zstandard.train_dictionary(2000, [RECORD + b"%d" % n for n in range(50)], k=64, d=8)
+    samples = [RECORD + b"%d" % number for number in range(50)]
+    dictionary = zstandard.train_dictionary(2000, samples, k=64, d=8)
     head = struct.pack("<II", 0x184D2A5D, len(dictionary)) + dictionary.as_bytes()
-    frame = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False).compress(RECORD)
+    frame = zstandard.ZstdCompressor(3, dictionary, write_content_size=False).compress(RECORD)
     assert errors_in(head + frame * 2) == errors_in(zstandard.compress(RECORD) * 2) == [None, None]
     assert all(errors_in(frame)) and all(errors_in(head[:-1]))
 
@@ -83,7 +86,7 @@ def test_archives_with_a_plain_dictionary_or_none_are_read():
         (RECORD[:-4], "wrong content-length"),
         (RECORD * 2, "wrong content-length"),
         (RECORD.replace(b"hello", b"jello"), "wrong block digest"),
-        (format_record(HEADERS | {"WARC-Payload-Digest": "sha1:AAAA"}, b""), "wrong payload digest"),
+        (format_record(HEADERS | {"WARC-Payload-Digest": "sha1:AA"}, b""), "wrong payload digest"),
         (format_record(HEADERS, b"0" * 10_000), "bad frame: it holds over 10000 bytes"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
