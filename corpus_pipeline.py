@@ -7,7 +7,7 @@ but the last return documents with the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflift.llm.corpus import for_training, read_table
+from shelflift.llm.corpus import for_training, over_all_cores, read_table
 from shelflift.llm.jaccard import drop_near_duplicates
 from shelflift.llm.language import fit_languages, keep_known_languages
 from shelflift.llm.packing import packing_manifest
@@ -17,7 +17,7 @@ from shelflift.sources.scratch import stage, stage_outcome
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Without labels to learn from, it rejects nothing."""
+    """Drop what the quality classifier rejects, which is nothing if there are no labels."""
     labels = for_training(read_table(spark, sf_dir, "labels"))
     return keep_good_documents(docs, fit_quality(docs, labels))
 
@@ -52,12 +52,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result goes through Parquet on shared storage."""
+    """Apply all stages to ``documents``, passing each result through Parquet on shared storage."""
 
     def all_stages() -> DataFrame:
         docs = read_table(spark, sf_dir, "documents")
         for _, step in STAGES[:-1]:
-            docs = stage(step(spark, docs, sf_dir))
-        return STAGES[-1][1](spark, docs, sf_dir)
+            docs = stage(step(spark, over_all_cores(docs), sf_dir))
+        return STAGES[-1][1](spark, over_all_cores(docs), sf_dir)
 
     return stage_outcome(spark, all_stages)
