@@ -33,12 +33,13 @@ def raked_means(rows: DataFrame, baseline: str, margins: Sequence[str], sweeps:
     slot_names = [F.to_json(F.struct("group", F.array(name).alias(name))) for name in margins]
     by_slot = groups.select("group", F.explode(F.array(*slot_names)).alias("slot"), "n")
     wanted = by_slot.groupBy("group", "slot").agg(F.sum("n").alias("n")).collect()
-    # Slot 0 is for the levels that a group lacks.
-    slot_of = _constant({row.slot: at for at, row in enumerate(wanted, 1)}, "map<string, int>")
-    targets = np.array([0, *(row.n for row in wanted)], float)
+    # The first slots, one per margin, are for the levels that a group lacks.
+    numbered = {row.slot: at for at, row in enumerate(wanted, len(margins))}
+    slot_of = _constant(numbered, "map<string, int>")
+    targets = np.array([0] * len(margins) + [row.n for row in wanted], float)
 
     names = _constant(sorted({row.group for row in wanted}), "array<string>")
-    slots = F.array(*(F.coalesce(slot_of[name], F.lit(0)) for name in slot_names))
+    slots = F.array(*(F.coalesce(slot_of[name], F.lit(at)) for at, name in enumerate(slot_names)))
     cells = checkpoint(
         cube.where(F.col("group") == baseline)
         .withColumn("group", F.explode(names))
