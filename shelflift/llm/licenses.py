@@ -7,12 +7,12 @@ digests of known wordings. So is each entire paragraph and line, since a licence
 part of its document. A wording that differs in any other way is not found.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelflift.llm.known_licenses import known_licenses
+from shelflift.llm.known_licenses import LONG_LICENSES, known_licenses
 from shelflift.llm.texts import whole_text
 from shelflift.session import literal_frame
 
@@ -48,40 +48,46 @@ _TELLING_PARAGRAPH = 100
 
 
 def scan_licenses(
-    documents: DataFrame, wordings: Iterable[tuple[str, str]] | None = None
+    documents: DataFrame,
+    wordings: Iterable[tuple[str, str]] | None = None,
+    digests: Mapping[str, str] = LONG_LICENSES,
 ) -> DataFrame:
     """For each ``doc_id``, the sorted ``licenses`` that its ``text`` states.
 
     ``whole_text`` says whether the text is nothing but a licence, in which case its parts do not
-    count. ``wordings`` are pairs of an identifier and a text, by default ``known_licenses()``;
-    their digests are broadcast. A null or empty text states none. Rows with the same id, null
-    included, make one row with all that they state.
+    count. ``wordings`` are pairs of an identifier and a text, by default ``known_licenses()``, and
+    ``digests`` has the ``canonical_digest`` of further ones; only these are broadcast. A null or
+    empty text states none. Rows with the same id, null included, make one row with all they state.
     """
     wordings = list(known_licenses() if wordings is None else wordings)
-    # Respelling cannot halve a text, so longer units need not be hashed.
+    # Respelling cannot halve a text, so longer paragraphs and lines need not be hashed.
     longest = 2 * max((len(text.encode()) for _, text in wordings), default=0) + _TELLING_PARAGRAPH
-    known = license_digests(documents.sparkSession, wordings)
+    spark = documents.sparkSession
+    given = literal_frame(spark, digests.items(), "license string, digest string")
+    known = license_digests(spark, wordings).unionByName(given)
 
     lines = F.col("lines")
     units = F.concat(F.array(lines), F.split(lines, "\n\n"), F.split(lines, "\n"))
     unit = F.replace("unit", F.lit("\n"))
     as_a_whole = F.collect_set(F.when(F.col("place") == 0, F.col("license")))
     is_whole = F.size(as_a_whole) > 0
+    stated = F.sort_array(F.when(is_whole, as_a_whole).otherwise(F.collect_set("license")))
+    may_match = (F.col("place") == 0) | (F.octet_length(unit) <= longest)
     return (
         documents.select("doc_id", _canonical_lines(whole_text()).alias("lines"))
         .select("doc_id", F.posexplode_outer(F.array_distinct(units)).alias("place", "unit"))
-        .withColumn("digest", F.when(F.octet_length(unit) <= longest, _digest(unit)))
+        .withColumn("digest", F.when(may_match, _digest(unit)))
         .join(F.broadcast(known), "digest", "left")
         .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.when(is_whole, as_a_whole).otherwise(F.collect_set("license"))).alias(
-                "licenses"
-            ),
-            is_whole.alias("whole_text"),
-        )
+        .agg(stated.alias("licenses"), is_whole.alias("whole_text"))
     )
 
 
+def canonical_digest(text: Column) -> Column:
+    """The SHA-256, in hexadecimal, of an entire text's canonical form."""
+    return _digest(F.replace(_canonical_lines(text), F.lit("\n")))
+
+
 def license_digests(spark: SparkSession, wordings: Iterable[tuple[str, str]]) -> DataFrame:
     """``digest`` and ``license`` of each wording, and of its grant unless licences share that."""
     paragraphs = F.split("lines", "\n\n")

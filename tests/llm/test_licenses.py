@@ -1,9 +1,12 @@
 """Licences are found however they are laid out, and not when their words differ."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from shelflift.llm import queries
-from shelflift.llm.known_licenses import RESERVED, known_licenses
+from shelflift.llm.known_licenses import LONG_LICENSES, RESERVED, known_licenses
 from shelflift.llm.licenses import license_digests, scan_licenses
 from tests.llm.support import documents, prose, table_rows
 from tests.support import by_key, column
@@ -34,6 +37,15 @@ def test_layout_and_spelling_do_not_matter_but_words_do(spark):
     assert [tuple(found[n].values())[1:] for n in sorted(found)] == list(cases.values())
 
 
+def test_the_long_licences_that_the_system_ships_are_found_after_rewrapping(spark):
+    shipped = sorted(Path("/usr/share/common-licenses").glob("*"))
+    if not shipped:
+        pytest.skip("this system ships no licence texts")
+    texts = [file.read_text().upper().replace(" OF THE ", "\r\nOF  THE ") for file in shipped]
+    found = scan_licenses(documents(spark, texts)).where("whole_text")
+    assert {name for (name,) in column(found, "doc_id", "licenses").values()} == {*LONG_LICENSES}
+
+
 def test_a_caller_can_bring_other_wordings(spark):
     texts = documents(spark, ["USE it,\nfreely!", "License: MIT"])
     found = scan_licenses(texts, [("Own", "Use it freely.")])
