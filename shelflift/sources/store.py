@@ -6,7 +6,7 @@ then names the folders that make up each table. A job that stops midway leaves t
 force: readers see all of a change or none of it. No version of a table is ever deleted.
 
 A dashboard cannot follow a manifest, so a published CSV table is also copied to a fixed path, in
-place of the copy before it.
+place of the copy before it. A folder there that holds anything else is refused, not overwritten.
 
     <root>/_manifests/00000007.json
     <root>/fact_transactions/<generation>-<random id>/part=202401/part-*.parquet
@@ -125,7 +125,7 @@ class Change(Snapshot):
 
     def export(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, as header CSV files that also appear under ``reports``."""
-        present = [] if name in self.tables else self._contents(report_path(name))
+        present = self._contents(report_path(name))
         if foreign := [file for file in present if not file.startswith("part-")]:
             raise FileExistsError(f"{child(self.root, report_path(name))} holds {foreign[0]}")
         folder = _new_folder(name)
