@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from shelflift.llm.shingles import Similarity, group_of, shingle_sets
-from shelflift.llm.texts import bounds_of, cut_bytes, scramble, slices, unroll, whole_text
+from shelflift.llm.texts import (
+    bounds_of,
+    cut_bytes,
+    map_batches,
+    scramble,
+    slices,
+    unroll,
+    whole_text,
+)
 from shelflift.operators.joins import lookup
 from shelflift.session import shuffle_partitions
 from shelflift.sources.scratch import stage
@@ -95,9 +103,9 @@ def _shared_signatures(documents: DataFrame, similarity: Similarity) -> DataFram
                 if entries := _entries(sets, similarity):
                     yield from _packed(*_signatures(entries), buckets)
 
+    texts = documents.select(whole_text().alias("text"))
     return (
-        documents.select(whole_text().alias("text"))
-        .mapInArrow(packs, "bucket long, signatures binary, owners binary")
+        map_batches(texts, packs, "bucket long, signatures binary, owners binary")
         .groupBy("bucket")
         .applyInArrow(_shared_in_bucket, "signature long, owner long")
     )

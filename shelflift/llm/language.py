@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflift.llm.texts import slices, whole_text, with_computed
+from shelflift.llm.texts import map_batches, slices, whole_text, with_computed
 
 UNDETERMINED = "und"
 
@@ -63,9 +63,9 @@ def fit_languages(
 
     labelled = documents.where(F.col("lang") != UNDETERMINED)
     in_order = F.array_sort(F.collect_list(F.struct("pos", "col")))["col"]
+    texts = labelled.select("lang", whole_text().alias("text"))
     found = (
-        labelled.select("lang", whole_text().alias("text"))
-        .mapInArrow(bundle_by_language, "lang string, sums array<long>")
+        map_batches(texts, bundle_by_language, "lang string, sums array<long>")
         .select("lang", F.posexplode("sums"))
         .groupBy("lang", "pos")
         .agg(F.sum("col").alias("col"))

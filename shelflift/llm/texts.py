@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +13,8 @@ from xxhash import xxh3_64_intdigest
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+
 # Turns a slice of a column into one array or list for each new column.
 Kernel = Callable[[pa.Array], Sequence]
 
@@ -37,10 +39,23 @@ def with_computed(rows: DataFrame, source: Column, kernel: Kernel, schema: str)
                 arrays = [pa.array(column, field.type) for column, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
+    _keep_batches_small(rows.sparkSession)
     computed = F.arrow_udf(compute, struct)(source)
     return rows.drop(*struct.names).select("*", F.inline(F.array(computed)))
 
 
+def map_batches(rows: DataFrame, work: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts."""
+    _keep_batches_small(rows.sparkSession)
+    return rows.mapInArrow(work, schema)
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """A batch is held several times outside the heap. A session that has set a size keeps it."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive parts of ``values``, each of at most ``max_bytes`` or else a single value."""
     if len(values) > 1 and values.nbytes > max_bytes:

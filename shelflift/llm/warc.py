@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelflift.llm.texts import whole_text
+from shelflift.llm.texts import map_batches, whole_text
 from shelflift.llm.warc_format import (
     EMPTY_FRAME,
     compress_archives,
@@ -77,7 +77,7 @@ def write_warc(
         marked = lookup(rows, originals, "sha1", spread_by="page_id")
         # Spark has no writer of plain bytes, but its text writer passes them on unchanged. It must
         # end each row with something, and an empty skippable frame is harmless there.
-        content = marked.mapInArrow(archives, "archive binary").selectExpr("string(archive)")
+        content = map_batches(marked, archives, "archive binary").selectExpr("string(archive)")
         writer = content.write.options(maxRecordsPerFile=1, compression="none")
         writer.text(str(folder), lineSep=EMPTY_FRAME.decode())
 
