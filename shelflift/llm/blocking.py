@@ -62,7 +62,10 @@ def level_keys(shingles: np.ndarray, similarity: Similarity) -> dict[int, int]:
 
 
 def blocks(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of ``block`` and ``key``, only for sets that may be linked with a different set."""
+    """Rows of ``block`` and ``key``, only for sets that may be linked with a different set.
+
+    ``typical`` sums the frequencies of a set's signatures. Among copies, the original has most.
+    """
     shared = stage(_shared_signatures(documents, similarity))
     holders = shared.groupBy("signature").agg(
         F.count("*").alias("frequency"), F.min("owner").alias("leader")
@@ -71,18 +74,19 @@ def blocks(documents: DataFrame, similarity: Similarity) -> DataFrame:
     rarest_first = F.array_sort(F.collect_set(F.struct("frequency", "signature", "leader")))
     kept = F.size("ranked") - F.col("owner").bitwiseAND(_MOST_SPARE).cast("int")
     leaders = F.array_distinct(F.slice("ranked.leader", 1, F.greatest(kept, F.lit(0))))
+    typical = F.expr("aggregate(ranked.frequency, 0L, (sum, one) -> sum + one) AS typical")
     cells = stage(
         lookup(shared, holders, "signature", "inner", spread_by="owner")
         .groupBy("owner")
         .agg(rarest_first.alias("ranked"))
-        .select("owner", leaders.alias("leaders"))
-        .select("owner", F.array_min("leaders").alias("home"), F.explode("leaders").alias("leader"))
+        .select("owner", typical, leaders.alias("leaders"))
+        .selectExpr("owner", "typical", "array_min(leaders) AS home", "explode(leaders) AS leader")
     )
     # Cells that share a set are merged once more, so most sets are sent to a single block.
     merged = cells.groupBy("leader").agg(F.min("home").alias("block"), F.count("*").alias("sets"))
     return (
         lookup(cells, merged.where("sets > 1"), "leader", "inner", spread_by="owner")
-        .select("block", F.shiftright("owner", _SPARE_BITS).alias("key"))
+        .select("block", F.shiftright("owner", _SPARE_BITS).alias("key"), "typical")
         .distinct()
     )
 

@@ -4,9 +4,9 @@ Texts are never shuffled. One pass deals the sets that may have a partner into b
 keeps their shingles; equal sets count as one. Each block is joined through a count-vector R-tree,
 which reports just enough links to connect it, and those links are closed into components.
 
-A block too large for one task is cut into chunks. Every chunk first meets chunk 0, which connects
-most of a large group of near copies in linear time. Only the sets left outside the block's largest
-component then have to meet all other chunks.
+A block too large for one task is cut into chunks. Every chunk first meets chunk 0, which holds the
+block's most typical set, and that connects most of a large group of near copies in linear time.
+Only the sets left outside the block's largest component then have to meet all other chunks.
 """
 
 import numpy as np
@@ -98,7 +98,7 @@ def _grouped(
         .groupBy("digest", "key", (F.col("n_shingles") + _SET_WEIGHT).alias("weight"))
         .agg(F.min("node").alias("node"))
         .join(block_keys, "key")
-        .select("block", "node", "weight")
+        .select("block", "node", "weight", "typical")
     )
     roots = _BlockJoin(sets, similarity, chunk_shingles).components(members)
 
@@ -149,9 +149,10 @@ class _BlockJoin:
 
     def components(self, members: DataFrame) -> DataFrame:
         """The ``root`` of each ``node`` that is linked with a smaller one, however indirectly."""
-        sizes = stage(members.groupBy("block").agg(self._chunks(F.sum("weight")).alias("chunks")))
+        chunks, centre = self._chunks(F.sum("weight")), F.max_by("node", "typical")
+        sizes = stage(members.groupBy("block").agg(chunks.alias("chunks"), centre.alias("centre")))
         sized = lookup(members, sizes, "block", "inner", spread_by="node")
-        chunk = F.pmod(F.xxhash64("node"), F.col("chunks"))
+        chunk = F.expr("if(node = centre, 0, pmod(xxhash64(node), chunks))")
         every_tile = F.sequence(F.lit(1), F.greatest(F.col("chunks") - 1, F.lit(1)))
         tile = F.explode(F.when(chunk == 0, every_tile).otherwise(F.array(chunk))).alias("tile")
         tiles = sized.select("block", "node", F.col("node").alias("root"), tile)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelflift.llm import jaccard
 from shelflift.llm.blocking import blocks, level_keys
 from shelflift.llm.components import connected_components
 from shelflift.llm.count_tree import CountTree
@@ -67,6 +68,21 @@ def test_components_are_exact_when_blocks_must_be_cut_into_chunks(spark):
     assert [found[n]["component_id"] for n in sorted(found)] == components_by_brute_force(sets, 85)
 
 
+def test_copies_that_link_only_through_their_original_need_no_second_round(spark, monkeypatch):
+    words = prose(1, 100).split()
+    copies = [[*words[:at], f"edit{at}", *words[at + 1 :]] for at in range(4, 96, 4)]
+    leftover, remaining_tiles = [], jaccard._BlockJoin._remaining_tiles
+
+    def watched(join, members):
+        leftover.append(remaining_tiles(join, members).count())
+        return remaining_tiles(join, members)
+
+    monkeypatch.setattr(jaccard._BlockJoin, "_remaining_tiles", watched)
+    rows = documents(spark, map(" ".join, [*copies, words]))
+    found = jaccard_components(rows, 4, 0.9, chunk_shingles=1000)
+    assert (set(column(found, "doc_id", "component_id").values()), leftover) == ({0}, [0])
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked():
     words = [f"w{number}" for number in range(20)]
     texts = [" ".join(words), " ".join(words[:17]).upper(), " ".join(words[4:])]
