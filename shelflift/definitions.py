@@ -10,5 +10,5 @@ def sql_definition(job: Callable) -> str | None:
 
     It reads the input tables as views of the same names and assumes the job's default settings.
     """
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    path = Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

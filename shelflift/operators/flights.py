@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflift.functions.money import or_zero
-from shelflift.operators.joins import lookup
+from shelflift.operators.joins import KeyProfile, lookup
 from shelflift.sources.scratch import checkpoint
 
 
@@ -83,7 +83,8 @@ def _lookup_by_day(
     purchases: DataFrame, daily: DataFrame, keys: list[str], how: str, days: DataFrame
 ) -> DataFrame:
     table = checkpoint(daily)
-    return lookup(purchases, table, keys, how, profile=days, table_rows=table.count())
+    profile = KeyProfile(days, "day")
+    return lookup(purchases, table, keys, how, profile=profile, table_rows=table.count())
 
 
 def _month_number(day: str) -> Column:

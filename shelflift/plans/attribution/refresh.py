@@ -13,7 +13,7 @@ from shelflift.plans.warehouse.fact_updates import newest_valid_purchases
 from shelflift.schemas import CAMPAIGNS, CUSTOMERS, PURCHASE_FEED, PURCHASES
 from shelflift.session import concurrently
 from shelflift.sources.sales import Sales, Source, open_inputs
-from shelflift.sources.scratch import stage
+from shelflift.sources.scratch import freeing_stages, stage
 from shelflift.sources.store import Store
 
 # The purchases that currently give credit, kept so that a correction can take theirs back.
@@ -23,6 +23,7 @@ TOTALS = "attribution_totals"
 _TOUCH_COLUMNS = ("customer_id", "campaign_id", "transaction_date", "total_amount")
 
 
+@freeing_stages()
 def attribution_refresh(
     spark: SparkSession,
     source: Source,

@@ -20,6 +20,7 @@ from shelflift.plans.warehouse.full_load import create_tables, load_warehouse
 from shelflift.schemas import STAR_TABLES
 from shelflift.session import concurrently, literal_frame
 from shelflift.sources.sales import Sales, Source, open_inputs, open_sales
+from shelflift.sources.scratch import freeing_stages
 from shelflift.sources.store import Change, Store
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,7 @@ OUTPUTS = {
 RETRIES = 2
 
 
+@freeing_stages()
 def daily_measurement_run(
     spark: SparkSession,
     source: Source,

@@ -17,7 +17,7 @@ from shelflift.schemas import CSV_FEEDS, CUSTOMERS, DIM_PRODUCT, PRODUCTS, PURCH
 from shelflift.session import concurrently
 from shelflift.sources.csv_lines import data_lines, delivered_lines
 from shelflift.sources.sales import Source
-from shelflift.sources.scratch import stage
+from shelflift.sources.scratch import freeing_stages, stage
 from shelflift.sources.store import Store, quarantine_of
 
 # What a quarantined line needs for someone to find and mend it.
@@ -57,6 +57,7 @@ def csv_file_audit(spark: SparkSession, source: Source) -> DataFrame:
     return audited.withColumn("repeated_lines", repeated).drop("texts", "firsts")
 
 
+@freeing_stages()
 def purchase_csv_ingest(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
@@ -80,6 +81,7 @@ def customer_csv_ingest(
     return parsed.select("line_id", *CUSTOMERS.columns, "problem")
 
 
+@freeing_stages()
 def product_csv_load(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:

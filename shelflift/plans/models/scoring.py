@@ -9,7 +9,7 @@ from shelflift.operators.splitting import SEED
 from shelflift.plans.models.examples import deliveries_to_score, encoded, examples
 from shelflift.schemas import PURCHASE_FEED
 from shelflift.sources.sales import Source, open_inputs
-from shelflift.sources.scratch import stage
+from shelflift.sources.scratch import freeing_stages, stage
 from shelflift.sources.store import Store
 
 BOOSTED_MODEL = "boosted_model"
@@ -17,6 +17,7 @@ BOOSTED_CODE_BOOK = "boosted_code_book"
 DELIVERY_SCORES = "delivery_scores"
 
 
+@freeing_stages()
 def boosted_batch_scoring(
     spark: SparkSession,
     source: Source,

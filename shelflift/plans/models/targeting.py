@@ -14,7 +14,7 @@ from shelflift.operators.splitting import SEED, fold_of
 from shelflift.schemas import CAMPAIGNS, PRODUCTS
 from shelflift.session import concurrently
 from shelflift.sources.sales import Sales, Source, open_inputs
-from shelflift.sources.scratch import stage
+from shelflift.sources.scratch import freeing_stages, stage
 from shelflift.sources.store import Store
 
 CONVERSION_RANKING = "conversion_ranking"
@@ -24,6 +24,7 @@ CONVERSION_AUC = "conversion_auc"
 _HOLDOUT_FOLDS = 5
 
 
+@freeing_stages()
 def customer_conversion_ranking(
     spark: SparkSession,
     source: Source,

@@ -63,7 +63,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def freeing_stages() -> Iterator[None]:
-    """Remove the files of everything staged in the block when it ends."""
+    """Remove the files of everything staged in a block, or a decorated function, as it ends."""
     with ExitStack() as stages:
         stages.callback(_OPEN_STAGES.reset, _OPEN_STAGES.set(stages))
         yield

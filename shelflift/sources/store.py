@@ -110,12 +110,17 @@ class Change(Snapshot):
         self.tables[name] = {**table, "folders": self._merged(name, folders, schema)}
 
     def take_out(self, name: str, keys: DataFrame, partitions: Collection[int]) -> DataFrame:
-        """Drop from a table the files in ``partitions`` that hold ``keys``; return their rows."""
+        """Drop from a table the files in ``partitions`` that hold ``keys``; return their rows.
+
+        The search reads only the key column, and only where statistics allow for the keys' range.
+        """
         table, files = self.tables[name], set()
         if self.folders(name, partitions):
+            (key,) = keys.columns
+            in_range = F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
             file = F.substring_index("_metadata.file_path", "/", -4).alias("file")
-            located = self.read(name, partitions).select(file, *keys.columns)
-            found = located.join(keys, keys.columns, "semi").select("file").distinct()
+            located = self.read(name, partitions).where(in_range).select(file, key)
+            found = located.join(keys, key, "semi").select("file").distinct()
             files = {row.file for row in found.collect()}
         opened = {file.rpartition("/")[0] for file in files} & set(table["folders"])
         inside = [child(folder, file) for folder in opened for file in self._contents(folder)]

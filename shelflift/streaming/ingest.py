@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.functions.dates import REPORTING_PERIOD, Period, month_of_key
-from shelflift.operators.merging import newest, rows_with_keys, swap_rows
+from shelflift.operators.merging import newest, partitions_of
 from shelflift.operators.screening import conform_purchases, dated_outside, screen
 from shelflift.operators.star import fact_rows, keyed_dimension
 from shelflift.schemas import DIMENSIONS, PURCHASE_FEED, PURCHASES, Dimension
-from shelflift.session import cached, concurrently
+from shelflift.session import concurrently
 from shelflift.sources.store import Change, bucket_of, quarantine_of
 from shelflift.streaming.runner import CATCH_UP, Arrivals, Pace
 
@@ -60,17 +60,17 @@ def stream_feed_upsert(
     ``deliveries`` counts a purchase's valid versions. The table itself is the only state. It is
     filed by id, and a batch rewrites only the files that hold a purchase it brings again.
     """
-    key = PURCHASES.key
+    key, bucket = PURCHASES.key, bucket_of(PURCHASES.key)
 
     def merge(change: Change, batch: DataFrame) -> None:
         valid, invalid = conform_purchases(batch, period)
         arrived = valid.withColumn("deliveries", F.lit(1).cast("bigint"))
         change.create(NEWEST_DELIVERIES, arrived.schema)
         ids = valid.select(key).distinct()
-        with cached(rows_with_keys(change, NEWEST_DELIVERIES, ids, bucket_of(key))) as rivals:
-            versions = arrived.unionByName(rivals).withColumnRenamed("deliveries", "counted")
-            winners = newest(versions, key, F.sum("counted").alias("deliveries")).drop("counted")
-            swap_rows(change, NEWEST_DELIVERIES, rivals, winners, key, bucket_of(key))
+        rivals = change.take_out(NEWEST_DELIVERIES, ids, partitions_of(ids, bucket))
+        versions = arrived.unionByName(rivals).withColumnRenamed("deliveries", "counted")
+        winners = newest(versions, key, F.sum("counted").alias("deliveries")).drop("counted")
+        change.append(NEWEST_DELIVERIES, winners, bucket)
         change.append(quarantine_of(NEWEST_DELIVERIES), invalid)
 
     arrivals = Arrivals(spark, PURCHASE_FEED, input_dir, output_dir, pace)
