@@ -42,6 +42,7 @@ _PRIOR_WEIGHTS = {
     "under_16_words": 1.0,
     "over_32_words": -1.0,
     "ends_sentence": -1.5,
+    "share_of_text": -2.0,
     "symbols_per_word": 9.0,
     "punctuation_per_word": 1.0,
     "capital_share": 6.0,
@@ -197,6 +198,7 @@ class _Lines:
             "under_16_words": self.words < 16,
             "over_32_words": self.words > 32,
             "ends_sentence": pc.match_substring_regex(self._lines, _SENTENCE_END).to_numpy(False),
+            "share_of_text": self.words / self.total(self.words)[self._text],
             "symbols_per_word": np.minimum(self.symbols / self.words, 1),
             "punctuation_per_word": np.minimum(self._bytes[:, _PUNCTUATION] / self.words, 1),
             "capital_share": self._bytes[:, _CAPITAL] / self.characters,
