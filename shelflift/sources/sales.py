@@ -102,7 +102,8 @@ class Sales:
     def key_profile(self) -> KeyProfile:
         """The busiest customers, products and campaigns, found once for all joins."""
         purchases = self.table(PURCHASES)
-        return KeyProfile(purchases, *(dimension.key for dimension in DIMENSIONS))
+        keys = [dimension.key for dimension in DIMENSIONS if dimension.key in purchases.columns]
+        return KeyProfile(purchases, *keys)
 
     def purchases(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
         """One row per purchase that meets ``where``: its id and ``columns`` (by default, all).
