@@ -5,9 +5,8 @@ retried task leaves nothing behind.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelflift.llm.texts import map_batches, whole_text
+from shelflift.llm.texts import SLICE_BYTES, map_batches, whole_text
 from shelflift.llm.warc_format import (
     EMPTY_FRAME,
+    Record,
     compress_archives,
     format_record,
     read_archive,
@@ -103,29 +103,41 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20)
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                found = read_archive(content.as_py(), max_record_bytes)
-                while some := list(islice(found, _RECORDS_AT_ONCE)):
+                for some in in_batches(read_archive(content.as_py(), max_record_bytes)):
                     yield pa.record_batch([[name] * len(some), *zip(*some)], schema=arrow_schema)
 
     files = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
     header = F.col("headers").getItem
     stated_bytes = F.col("http_headers")["content-length"].try_cast("long")
     payload_bytes = F.when(header("warc-type") == "revisit", stated_bytes)
-    return (
-        files.select("path", "content")
-        .mapInArrow(records, schema)
-        .select(
-            header("warc-record-id").alias("record_id"),
-            header("warc-type").alias("record_type"),
-            header("warc-target-uri").alias("url"),
-            header("warc-refers-to").alias("refers_to"),
-            header("warc-payload-digest").alias("payload_digest"),
-            payload_bytes.otherwise(F.octet_length("payload")).alias("payload_bytes"),
-            *schema.names,
-        )
+    return map_batches(files.select("path", "content"), records, schema.toDDL()).select(
+        header("warc-record-id").alias("record_id"),
+        header("warc-type").alias("record_type"),
+        header("warc-target-uri").alias("url"),
+        header("warc-refers-to").alias("refers_to"),
+        header("warc-payload-digest").alias("payload_digest"),
+        payload_bytes.otherwise(F.octet_length("payload")).alias("payload_bytes"),
+        *schema.names,
     )
 
 
+def in_batches(records: Iterable[Record], batch_bytes: int = SLICE_BYTES) -> Iterator[list[Record]]:
+    """Consecutive records, in lists that end as soon as they hold ``batch_bytes`` when decoded.
+
+    A count alone bounds nothing, since a small archive can hold many very large records.
+    """
+    some, size = [], 0
+    for record in records:
+        fields = [*(record.headers or {}).items(), *(record.http_headers or {}).items()]
+        size += len(record.payload or b"") + sum(len(name) + len(value) for name, value in fields)
+        some.append(record)
+        if size >= batch_bytes or len(some) == _RECORDS_AT_ONCE:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 def page_id_of(record_id: str) -> Column:
     """The page that a record id of ``write_warc`` names, or null."""
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+):", 1).try_cast("long")

@@ -6,7 +6,7 @@ import struct
 import pytest
 import zstandard
 
-from shelflift.llm.warc import page_id_of, read_warc, write_warc
+from shelflift.llm.warc import in_batches, page_id_of, read_warc, write_warc
 from shelflift.llm.warc_format import compress_archives, format_record, read_archive
 from shelflift.session import literal_frame
 from tests.llm.support import prose
@@ -101,3 +101,11 @@ def test_reading_goes_on_after_a_broken_frame_and_notices_a_cut():
     third = list(read_archive(archive, 10_000))[2].offset
     damaged = archive[: third - 2] + bytes([archive[third - 2] ^ 1]) + archive[third - 1 : -3]
     assert [error is not None for error in errors_in(damaged)] == [False, True, False, True]
+
+
+def test_large_records_of_a_small_archive_are_not_held_together():
+    large = format_record(HEADERS, b"0" * 300_000)
+    wordy = format_record(HEADERS | {"Note": "0" * 300_000}, b"")
+    archive = b"".join(map(zstandard.compress, [RECORD, large, large, wordy, *[RECORD] * 300]))
+    batches = in_batches(read_archive(archive, max_record_bytes=10**6), batch_bytes=200_000)
+    assert list(map(len, batches)) == [2, 1, 1, 256, 44]
