@@ -12,6 +12,9 @@ import pandas as pd
 
 _NEVER = np.iinfo(np.int32).max
 
+# Merging passes over a word once for each merge in it, so a longer word is merged in pieces.
+_PIECE_CHARACTERS = 64
+
 Words = tuple[np.ndarray, np.ndarray]
 
 
@@ -32,6 +35,10 @@ class Merges:
         if (self._rank[made] != ranks).any() or (parts_ready >= ranks).any():
             raise ValueError("each token needs one merge, ranked after those of its parts")
 
+        self._size = np.ones_like(self._rank)
+        for left, right, token in triples:
+            self._size[token] = self._size[left] + self._size[right]
+
         # Only tokens that merging builds from their own characters may be proposed.
         spellings = {token: (token,) for token in set(self._characters.ravel().tolist()) - {-1}}
         for (left, right, token), holds in zip(triples, self._compatible(lefts, rights, ranks)):
@@ -73,10 +80,12 @@ class Merges:
             going_on = (node >= 0) & (start + depth < ends[start])
             start, node = start[going_on], node[going_on]
 
-        chosen, at = np.zeros(len(word), bool), _starts(word)
-        while len(at):
-            chosen[at] = True
-            at = following[at[following[at] < ends[at]]]
+        # Each step follows twice as many tokens as the one before, or leads past all words.
+        chosen, past = _starts(word), len(word)
+        jump = np.append(np.where(following < ends, following, past), past)
+        while (reached := jump[chosen]).min(initial=past) < past:
+            chosen, jump = np.append(chosen, reached[reached < past]), jump[jump]
+        chosen.sort()
         return longest[chosen], word[chosen]
 
     def refuted(self, tokens: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -85,7 +94,30 @@ class Merges:
         holds = self._compatible(tokens[seams], tokens[seams + 1], np.full(len(seams), _NEVER))
         return word[seams[~holds]]
 
-    def merge(self, tokens: np.ndarray, word: np.ndarray) -> Words:
+    def merge(self, characters: np.ndarray, word: np.ndarray) -> Words:
+        """The exact tokens of each word, in a time that grows about linearly with its length.
+
+        The seams between the pieces of a long word are verified like those of a proposal. The
+        tokens around one that fails are merged anew, and twice as many each time, until all hold.
+        """
+        place = np.arange(len(word)) - np.searchsorted(word, word)
+        is_border, is_open = place % _PIECE_CHARACTERS == 0, np.ones(len(word), bool)
+        token_at, reach = characters.copy(), 2
+        while len(at := np.flatnonzero(is_open)):
+            tokens, piece = self._merge_by_rank(characters[at], is_border[at].cumsum())
+            tokens = tokens[np.argsort(piece, kind="stable")]
+            token_at[at] = -1
+            token_at[at[self._size[tokens].cumsum() - self._size[tokens]]] = tokens
+
+            starts = np.flatnonzero(token_at >= 0)
+            tokens = token_at[starts]
+            seams = np.flatnonzero(is_border[starts] & (place[starts] > 0))
+            holds = self._compatible(tokens[seams - 1], tokens[seams], np.full(len(seams), _NEVER))
+            is_open = _around(seams[~holds], reach, len(tokens)).repeat(self._size[tokens])
+            is_border, reach = np.diff(is_open, prepend=False) | (place == 0), 2 * reach
+        return token_at[token_at >= 0], word[token_at >= 0]
+
+    def _merge_by_rank(self, tokens: np.ndarray, word: np.ndarray) -> Words:
         """Apply each word's best-ranked merge, from left to right, until none is left.
 
         Words are returned in the order in which they finish.
@@ -140,6 +172,13 @@ def _starts(word: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(word, prepend=-1))
 
 
+def _around(seams: np.ndarray, reach: int, size: int) -> np.ndarray:
+    """Which of ``size`` tokens are among the ``reach`` ones on either side of a seam."""
+    opened = np.bincount(np.maximum(seams - reach, 0), minlength=size + 1)
+    closed = np.bincount(np.minimum(seams + reach, size), minlength=size + 1)
+    return (opened - closed).cumsum()[:-1] > 0
+
+
 def _character_ids(vocabulary: dict[str, int], word_end: str) -> np.ndarray:
     """By code point, a character's id inside a word and at its end. The last column is unknown."""
     bare = {token.removesuffix(word_end) for token in vocabulary}

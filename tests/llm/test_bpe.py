@@ -1,6 +1,9 @@
 """Encoding and decoding against the tokenizers library."""
 
+import random
+import string
 from hashlib import sha256
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -46,8 +49,19 @@ def test_any_list_of_merges_gives_the_ids_of_the_library(chance, words):
             merges.append(pair)
     vocabulary = {token: number for number, token in enumerate(tokens)}
     expected = [[token.id for token in BPE(vocabulary, merges).tokenize(word)] for word in words]
-    ids, counts = Merges(vocabulary, merges).encode(words)
-    assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
+    for piece_characters in (64, 3, 1):
+        with patch("shelflift.llm.merges._PIECE_CHARACTERS", piece_characters):
+            ids, counts = Merges(vocabulary, merges).encode(words)
+        assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
+
+
+@pytest.mark.parametrize("alphabet", [string.ascii_letters, "acgt", "日本語の文", "!-=.", "a"], ids=len)
+def test_very_long_words_get_the_ids_of_the_library(codec, alphabet):
+    tokenizer, encoder, _ = codec
+    word = "".join(random.Random(1).choices(alphabet, k=30_001))
+    texts = [word, f"b{word} and {word[:65]} {word[:129]}"]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder(pa.array(texts)).to_pylist() == expected
 
 
 def test_only_a_wrong_proposal_is_refuted():
