@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from shelflift.llm.merges import Merges
 from shelflift.llm.texts import bounds_of, cut_bytes, whole_text, with_computed
-from shelflift.llm.tokenizing import SegmentEncoder, is_plain_token, load_tokenizer
+from shelflift.llm.tokenizing import BYTE_OF, SegmentEncoder, is_plain_token, load_tokenizer
 
 
 def encode(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -65,12 +65,16 @@ class Encoder:
         self._special_ids = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._encode_texts = SegmentEncoder(tokenizer, self._encode_segments)
+        self._encode_texts = SegmentEncoder(tokenizer, self._encode_segments, self._encode_words)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         ids, bounds = self._encode_texts(texts)
         return pa.ListArray.from_arrays(bounds, ids.view(np.int32))
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        ids, counts = self._merges.encode(words)
+        return _id_bytes(ids, bounds_of(counts))
+
     def _encode_segments(self, segments: list[str]) -> list[bytes]:
         words, specials, sizes = [], {}, []
         for segment in segments:
@@ -87,8 +91,7 @@ class Encoder:
         ids, counts = self._merges.encode(words)
         ids = np.insert(ids, bounds_of(counts)[list(specials)], list(specials.values()))
         counts[list(specials)] = 1
-        by_segment = cut_bytes(ids.astype(np.uint32), 4 * bounds_of(counts)[bounds_of(sizes)])
-        return by_segment.to_numpy(zero_copy_only=False).tolist()
+        return _id_bytes(ids, bounds_of(counts)[bounds_of(sizes)])
 
 
 class Decoder:
@@ -116,11 +119,9 @@ class Decoder:
         return [text.decode(errors="replace") for text in joined]
 
 
-# Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others from U+0100 on.
-_VISIBLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-_INVISIBLE = sorted(set(range(256)) - set(_VISIBLE))
-_BYTE_OF = {chr(b): b for b in _VISIBLE} | {chr(256 + n): b for n, b in enumerate(_INVISIBLE)}
+def _id_bytes(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    return cut_bytes(ids.astype(np.uint32), 4 * bounds).to_numpy(zero_copy_only=False).tolist()
 
 
 def _token_bytes(token: str) -> bytes:
-    return bytes(map(_BYTE_OF.get, token)) if set(token) <= _BYTE_OF.keys() else token.encode()
+    return bytes(map(BYTE_OF.get, token)) if set(token) <= BYTE_OF.keys() else token.encode()

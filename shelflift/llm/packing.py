@@ -46,7 +46,11 @@ def cut_into_pieces(
         encodings = tokenizer.encode_batch_fast(segments, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
-    encode = SegmentEncoder(tokenizer, library_ids)
+    def model_ids(words: list[str]) -> list[bytes]:
+        tokenized = map(tokenizer.model.tokenize, words)
+        return [array("I", [token.id for token in tokens]).tobytes() for tokens in tokenized]
+
+    encode = SegmentEncoder(tokenizer, library_ids, model_ids)
 
     def pieces_of(texts: pa.Array) -> list[pa.Array]:
         ids, bounds = encode(texts)

@@ -2,11 +2,14 @@
 
 import json
 import os
+import re
 import string
 from collections.abc import Callable
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shelflift.llm.texts import cut_bytes, flat_bytes
@@ -26,17 +29,29 @@ _LOCAL_NORMALIZERS = (
 )
 _BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _WORDS = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed"}
-_LOCAL_PRE_TOKENIZERS = (
-    [_BYTES | {"use_regex": True}],
-    [_WORDS | {"invert": True}, _BYTES | {"use_regex": False}],
-)
+_BARE_WORDS = [_WORDS | {"invert": True}, _BYTES | {"use_regex": False}]
+_LOCAL_PRE_TOKENIZERS = ([_BYTES | {"use_regex": True}], _BARE_WORDS)
 
 # In UTF-8, the last but one byte of every white space character beyond ASCII.
 _ENDS_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xC2]
 
+# Latin, Greek, Cyrillic, Japanese, Chinese and Korean letters that never compose with each other,
+# and that each have one lower case wherever they stand. This leaves out İ and Σ.
+PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΤ-ώЀ-џぁ-ゖァ-ヺ一-龥가-힣"
+_PLAIN_WORD = f"^[ \n]*[{PLAIN_LETTERS}]+$"
+
+# Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others from U+0100 on.
+_VISIBLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
+_INVISIBLE = sorted(set(range(256)) - set(_VISIBLE))
+BYTE_OF = {chr(b): b for b in _VISIBLE} | {chr(256 + n): b for n, b in enumerate(_INVISIBLE)}
+_SPELLING_IN_WORDS = {b: spelled if b > ord(" ") else " " for spelled, b in BYTE_OF.items()}
+
 _MEMORY_BYTES = 96 << 20
 _ENTRY_BYTES = 150
 
+# Returns the bytes of each string's 32-bit ids.
+Encode = Callable[[list[str]], list[bytes]]
+
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
     """A ``tokenizers`` file with truncation and padding off. Only the caller's machine reads it.
@@ -51,16 +66,18 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
 
 
 class SegmentEncoder:
-    """Cuts texts into word-sized segments, and calls ``encode`` only on those it has not met.
+    """Cuts texts into word-sized segments, and encodes only those that it has not met.
 
-    ``encode`` returns the bytes of each segment's 32-bit ids. Texts stay whole under a tokenizer
-    for which cutting is not known to be harmless. Each task has its own copy of this object, whose
-    memory of segments is bounded.
+    Normalizing a word costs more than merging it. So a segment that is one word of plain letters
+    goes to ``encode_words``, spelled as the tokenizer's model expects it, and only the others go to
+    ``encode``. Neither the cuts nor this shortcut are used under a tokenizer for which they are not
+    known to be harmless. Each task has its own copy of this object, whose memory is bounded.
     """
 
-    def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], list[bytes]]) -> None:
-        self._openers = _segment_openers(json.loads(tokenizer.to_str()))
-        self._encode = encode
+    def __init__(self, tokenizer: Tokenizer, encode: Encode, encode_words: Encode) -> None:
+        settings = json.loads(tokenizer.to_str())
+        self._openers, self._may_spell = _segment_openers(settings), _may_spell(settings)
+        self._encode, self._encode_words = encode, encode_words
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -88,27 +105,50 @@ class SegmentEncoder:
             self._known, self._known_bytes = {}, 0
         found = list(map(self._known.get, segments))
         new = [index for index, ids in enumerate(found) if ids is None]
-        encoded = self._encode([segments[index].decode() for index in new])
+        encoded = self._encode_new([segments[index] for index in new])
         for index, ids in zip(new, encoded, strict=True):
             found[index] = self._known[segments[index]] = ids
             self._known_bytes += _ENTRY_BYTES + len(segments[index]) + len(ids)
         return pa.array(found, pa.large_binary())
 
+    def _encode_new(self, segments: list[bytes]) -> list[bytes]:
+        texts = pa.array(segments, pa.large_string())
+        is_plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(False) & self._may_spell
+        lowered = b" ".join(compress(segments, is_plain.tolist())).decode().lower().encode()
+        words = lowered.decode("latin-1").translate(_SPELLING_IN_WORDS).split()
+        of_words = iter(self._encode_words(words))
+        of_others = iter(self._encode(texts.filter(~is_plain).to_pylist()))
+        return [next(of_words if plain else of_others) for plain in is_plain.tolist()]
+
 
 def _segment_openers(settings: dict) -> np.ndarray:
     """For each byte, whether a segment may start with it under these tokenizer settings."""
+    in_added_tokens = "".join(token["content"] for token in settings["added_tokens"])
+    openers = set(" \n" + string.punctuation) - set(in_added_tokens)
+    return np.array([chr(byte) in openers for byte in range(256)]) & _may_cut(settings)
 
-    def steps(part: str, key: str) -> list[dict]:
-        return settings[part].get(key, [settings[part]]) if settings[part] else []
 
-    may_cut = (
-        all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and steps("pre_tokenizer", "pretokenizers") in _LOCAL_PRE_TOKENIZERS
+def _may_cut(settings: dict) -> bool:
+    return (
+        all(step in _LOCAL_NORMALIZERS for step in _steps(settings["normalizer"], "normalizers"))
+        and _steps(settings["pre_tokenizer"], "pretokenizers") in _LOCAL_PRE_TOKENIZERS
         and all(map(is_plain_token, settings["added_tokens"]))
     )
-    in_added_tokens = "".join(token["content"] for token in settings["added_tokens"])
-    openers = set(" \n" + string.punctuation) - set(in_added_tokens)
-    return np.array([may_cut and chr(byte) in openers for byte in range(256)])
+
+
+def _may_spell(settings: dict) -> bool:
+    """Whether the model sees a plain word as its lower-case bytes, without the space before it."""
+    within_word = re.compile(f"[ \n{PLAIN_LETTERS}]*").fullmatch
+    return (
+        _may_cut(settings)
+        and {"type": "Lowercase"} in _steps(settings["normalizer"], "normalizers")
+        and _steps(settings["pre_tokenizer"], "pretokenizers") == _BARE_WORDS
+        and not any(within_word(token["content"]) for token in settings["added_tokens"])
+    )
+
+
+def _steps(part: dict | None, key: str) -> list[dict]:
+    return part.get(key, [part]) if part else []
 
 
 def is_plain_token(added_token: dict) -> bool:

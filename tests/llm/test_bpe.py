@@ -1,6 +1,7 @@
 """Encoding and decoding against the tokenizers library."""
 
 import random
+import re
 import string
 from hashlib import sha256
 from unittest.mock import patch
@@ -13,7 +14,7 @@ from tokenizers.models import BPE
 
 from shelflift.llm import bpe, queries
 from shelflift.llm.merges import Merges
-from shelflift.llm.tokenizing import load_tokenizer
+from shelflift.llm.tokenizing import PLAIN_LETTERS, load_tokenizer
 from shelflift.session import literal_frame
 from tests.llm.support import ODD_TEXTS, documents, table_rows
 from tests.support import by_key, column
@@ -64,6 +65,23 @@ def test_very_long_words_get_the_ids_of_the_library(codec, alphabet):
     assert encoder(pa.array(texts)).to_pylist() == expected
 
 
+def test_every_plain_letter_is_spelled_as_by_the_library(codec):
+    tokenizer, encoder, _ = codec
+    letters = re.findall(f"[{PLAIN_LETTERS}]", "".join(map(chr, range(0xD800))))
+    others = random.Random(1).sample(letters, len(letters))
+    text = " ".join(map(str.__add__, letters, others)) + " \n\nİΣ ΟΔΟΣ word\n"
+    ids = tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder(pa.array([text])).to_pylist() == [ids]
+
+
+def test_an_added_token_is_found_inside_a_plain_word():
+    tokenizer = load_tokenizer()
+    tokenizer.add_special_tokens(["MASK"])
+    ids = tokenizer.encode("an unMASKed word", add_special_tokens=False).ids
+    assert tokenizer.token_to_id("MASK") in ids
+    assert bpe.Encoder(tokenizer)(pa.array(["an unMASKed word"])).to_pylist() == [ids]
+
+
 def test_only_a_wrong_proposal_is_refuted():
     merges = Merges({"a": 0, "b": 1, "c": 2, "bc": 3, "ab": 4}, [["b", "c"], ["a", "b"]])
     words = ["abab", "abc", "bca"]
