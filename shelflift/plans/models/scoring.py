@@ -40,12 +40,12 @@ def boosted_batch_scoring(
         with store.change() as change:
             change.replace(BOOSTED_CODE_BOOK, book)
             if trained.ensemble is not None:
-                trained.ensemble.save(change.model_folder(BOOSTED_MODEL))
+                trained.save(spark, change.model_folder(BOOSTED_MODEL))
 
     with store.change() as change:
         model = BoostedModel(None)
         if BOOSTED_MODEL in change.tables:
-            model = BoostedModel.load(*change.folders(BOOSTED_MODEL))
+            model = BoostedModel.load(spark, *change.folders(BOOSTED_MODEL))
         book = change.read(BOOSTED_CODE_BOOK)
         deliveries = deliveries_to_score(sales.table(PURCHASE_FEED), sales, book, period)
         probability = F.when(F.col("scorable"), F.col("score")).alias("probability")
