@@ -47,7 +47,7 @@ def attribution_refresh(
         delivered = newest_valid_purchases(change, TOUCHES, sales.table(PURCHASE_FEED), period)
         old, new = concurrently(
             spark,
-            lambda: stage(stored_versions(change, TOUCHES, delivered, PURCHASES.key, month_key())),
+            lambda: stage(stored_versions(change, TOUCHES, delivered, PURCHASES.key)),
             lambda: stage(_touches(sales.with_purchases(delivered), delivered.where("ad_exposed"))),
         )
         concurrently(

@@ -1,11 +1,25 @@
 """What large tables cost in shuffles and task sizes, shown on small ones that take their paths."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
+from shelflift import jobs
+from shelflift.operators.joins import join_few, sieve
 from shelflift.sources.csv_files import write_csv
 from shelflift.sources.store import Store
-from tests.support import AS_IF_LARGE, session_with
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same,
+    customers,
+    delivery,
+    purchase,
+    session_with,
+    write_inputs,
+)
+
+ROWS = 20_000
 
 
 @pytest.fixture
@@ -13,6 +27,33 @@ def large(spark):
     return session_with(spark, AS_IF_LARGE)
 
 
+@pytest.fixture(scope="module")
+def inputs(tmp_path_factory) -> str:
+    return write_inputs(
+        tmp_path_factory.mktemp("inputs"),
+        purchases=[purchase(number, f"c{number % 200}") for number in range(ROWS)],
+        customers=customers(*(f"c{number}" for number in range(199))),
+        purchase_feed=[delivery(number, purchase(number * 300, amount=7)) for number in range(99)],
+    )
+
+
+def shuffles_per_row(spark, action) -> float:
+    """How many records ``action`` writes to shuffles for each of the ``ROWS``."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    ran = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in ran for stage in job.stageIds}
+    known = filter(context.statusTracker().getStageInfo, stages)
+    attempts = map(scala.statusStore().lastStageAttempt, known)
+    return sum(attempt.shuffleWriteRecords() for attempt in attempts) / ROWS
+
+
 def test_a_report_is_copied_as_text_and_unchanged(large, tmp_path, monkeypatch):
     written = []
 
@@ -28,3 +69,24 @@ def test_a_report_is_copied_as_text_and_unchanged(large, tmp_path, monkeypatch):
     first, second = (file.read_bytes() for file in tmp_path.rglob("*.csv"))
     assert first == second
     assert written[-1] == {"string"}
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_sieved_join_equals_a_plain_one_with_null_and_repeated_keys(large, how):
+    rows = large.range(3_000).selectExpr("nullif(id % 2000, 7) AS key", "id")
+    table = large.range(900).selectExpr("int(nullif(id % 800 * 3, 9)) AS key", "id AS value")
+    assert_same(join_few(rows, table, "key", how), rows.join(table, "key", how))
+
+
+def test_an_overfull_sieve_loses_no_row(large, monkeypatch):
+    monkeypatch.setattr("shelflift.operators.joins._MOST_CHUNKS", 1)
+    candidates, others = sieve(large.range(ROWS), large.range(0, ROWS, 2), "id")
+    assert candidates.count() + others.count() == ROWS
+    assert others.where("id % 2 = 0").isEmpty()
+
+
+def test_a_refresh_leaves_untouched_purchases_unshuffled(spark, large, inputs, tmp_path):
+    folder = str(tmp_path)
+    jobs.star_schema_load(spark, inputs, folder)
+    refresh = jobs.star_schema_refresh
+    assert 0 < shuffles_per_row(large, lambda: refresh(large, inputs, folder).toArrow()) < 0.8
