@@ -90,3 +90,7 @@ def test_a_refresh_leaves_untouched_purchases_unshuffled(spark, large, inputs, t
     jobs.star_schema_load(spark, inputs, folder)
     refresh = jobs.star_schema_refresh
     assert 0 < shuffles_per_row(large, lambda: refresh(large, inputs, folder).toArrow()) < 0.8
+
+
+def test_an_upsert_shuffles_purchases_only_to_drop_copies(large, inputs):
+    assert 1 <= shuffles_per_row(large, lambda: jobs.fact_upsert(large, inputs).toArrow()) < 1.5
