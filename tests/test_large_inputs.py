@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from shelflift import jobs
 from shelflift.operators.joins import join_few, sieve
+from shelflift.session import shuffle_partitions
 from shelflift.sources.csv_files import write_csv
+from shelflift.sources.sales import Sales
 from shelflift.sources.store import Store
 from tests.support import (
     AS_IF_LARGE,
@@ -94,3 +96,25 @@ def test_a_refresh_leaves_untouched_purchases_unshuffled(spark, large, inputs, t
 
 def test_an_upsert_shuffles_purchases_only_to_drop_copies(large, inputs):
     assert 1 <= shuffles_per_row(large, lambda: jobs.fact_upsert(large, inputs).toArrow()) < 1.5
+
+
+def test_a_large_table_gets_more_tasks_and_a_small_one_changes_nothing(large, inputs, monkeypatch):
+    before = large.conf.getAll
+    Sales.from_folder(large, inputs).purchases()
+    assert large.conf.getAll == before
+
+    monkeypatch.setattr("shelflift.session.TASK_BYTES", 16_384)
+    large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    purchases = Sales.from_folder(large, inputs).purchases()
+    loads = [row["count"] for row in purchases.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == ROWS and max(loads) < ROWS / 8
+    assert large.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1024"
+
+
+def test_a_stored_table_that_is_opened_for_sql_sizes_the_tasks(spark, large, monkeypatch):
+    with Store(spark).change() as change:
+        change.replace("numbers", spark.range(ROWS))
+    monkeypatch.setattr("shelflift.session.TASK_BYTES", 4_096)
+    Store(large, change.root).register_views(["numbers"])
+    assert shuffle_partitions(large) > 20
+    assert large.table("numbers").rdd.getNumPartitions() > 10
