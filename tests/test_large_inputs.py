@@ -2,10 +2,12 @@
 
 import uuid
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelflift import jobs
+from shelflift.operators.classifiers import LogisticModel
 from shelflift.operators.joins import join_few, sieve
 from shelflift.session import shuffle_partitions
 from shelflift.sources.csv_files import write_csv
@@ -118,3 +120,18 @@ def test_a_stored_table_that_is_opened_for_sql_sizes_the_tasks(spark, large, mon
     Store(large, change.root).register_views(["numbers"])
     assert shuffle_partitions(large) > 20
     assert large.table("numbers").rdd.getNumPartitions() > 10
+
+
+def test_a_logistic_fit_of_unscaled_features_takes_few_passes_and_ends_level(spark):
+    label = "int(id % 7 + id % 11 + id % 13 > 14) AS label"
+    rows = spark.range(2_000).selectExpr("id % 7 * 1e6 AS a", "id % 11 / 1e2 AS b", "5 AS c", label)
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    terms = np.array([*LogisticModel.fit(rows, ["a", "b", "c"]).terms.values()])
+    context.removeJobTag(tag)
+    assert len(context._jsc.sc().statusTracker().getJobIdsForTag(tag)) <= 16
+
+    table = np.array(rows.select(F.lit(1), "*").collect())
+    design, labels = table[:, :-1], table[:, -1]
+    slope = design.T @ (1 / (1 + np.exp(-design @ terms)) - labels) + [0, *terms[1:]]
+    assert slope / design.max(axis=0) == pytest.approx(np.zeros(4), abs=1e-8)
