@@ -77,7 +77,7 @@ def with_ads_shown(steps: DataFrame, ads: DataFrame, days: int) -> DataFrame:
     )
     # At equal times ads come first, since they have no transaction id.
     order = ["customer_id", "tally", "at", "transaction_id"]
-    counted = sum_before(events, order, F.col("change"), "ads").where(F.col("change").isNull())
+    counted = sum_before(events, order, F.col("change"), "ads", keep=F.col("change").isNull())
     overall = F.col("tally").isNull()
     return counted.groupBy(*steps.columns).agg(
         F.sum(F.when(overall, F.col("ads"))).alias("impressions"),

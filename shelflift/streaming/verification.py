@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.functions.dates import MICROS_PER_DAY, wall_clock_micros
+from shelflift.operators.joins import is_small
 from shelflift.operators.journeys import with_ads_shown
 from shelflift.operators.merging import rows_with_keys, swap_rows
 from shelflift.schemas import IMPRESSIONS, PURCHASES
@@ -48,13 +49,18 @@ def _verify(change: Change, batch: DataFrame) -> None:
     span = F.col("span")
     purchases = batch.where("impression_id IS NULL").select(PURCHASES.key, "ad_exposed", *_SHARED)
     ads = batch.dropna(subset=["impression_id", "customer_id", "at"]).select(*_SHARED)
-    change.append(SHOWN_ADS, ads, span)
+    regroup = is_small(batch)
 
     revised = purchases.limit(0)
     if VERIFIED_PURCHASES in change.tables:
         revised = _stored_near(change, VERIFIED_PURCHASES, ads, later=True)
     pending = purchases.union(revised.select(*purchases.columns))
-    counted = with_ads_shown(pending, _stored_near(change, SHOWN_ADS, pending, later=False), _DAYS)
+    # The batch's own ads are at hand, so only those of earlier batches are searched for.
+    nearby = ads
+    if SHOWN_ADS in change.tables:
+        nearby = ads.unionByName(_stored_near(change, SHOWN_ADS, pending, later=False))
+    change.append(SHOWN_ADS, ads, span, regroup)
+    counted = with_ads_shown(pending, nearby, _DAYS)
 
     exposed = F.col("ad_exposed")
     status = (
@@ -66,7 +72,7 @@ def _verify(change: Change, batch: DataFrame) -> None:
     )
     judged = counted.withColumn("status", status)
     change.create(VERIFIED_PURCHASES, judged.schema)
-    swap_rows(change, VERIFIED_PURCHASES, revised, judged, PURCHASES.key, span)
+    swap_rows(change, VERIFIED_PURCHASES, revised, judged, PURCHASES.key, span, regroup)
 
 
 def _stored_near(change: Change, name: str, rows: DataFrame, later: bool) -> DataFrame:

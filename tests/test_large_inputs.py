@@ -135,3 +135,8 @@ def test_a_logistic_fit_of_unscaled_features_takes_few_passes_and_ends_level(spa
     design, labels = table[:, :-1], table[:, -1]
     slope = design.T @ (1 / (1 + np.exp(-design @ terms)) - labels) + [0, *terms[1:]]
     assert slope / design.max(axis=0) == pytest.approx(np.zeros(4), abs=1e-8)
+
+
+def test_verification_shuffles_purchases_only_to_drop_copies_sort_and_count(large, inputs):
+    verify = jobs.stream_exposure_verification
+    assert 3 <= shuffles_per_row(large, lambda: verify(large, inputs)) < 3.5
