@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelflift import jobs
 from shelflift.operators.classifiers import LogisticModel
-from shelflift.operators.joins import join_few, sieve
+from shelflift.operators.joins import join_few, sieve, without_floods
 from shelflift.session import shuffle_partitions
 from shelflift.sources.csv_files import write_csv
 from shelflift.sources.sales import Sales
@@ -140,3 +140,13 @@ def test_a_logistic_fit_of_unscaled_features_takes_few_passes_and_ends_level(spa
 def test_verification_shuffles_purchases_only_to_drop_copies_sort_and_count(large, inputs):
     verify = jobs.stream_exposure_verification
     assert 3 <= shuffles_per_row(large, lambda: verify(large, inputs)) < 3.5
+
+
+def test_a_load_shuffles_purchases_once_for_their_order_and_once_per_dimension(large, inputs):
+    assert 1 <= shuffles_per_row(large, lambda: jobs.star_schema_load(large, inputs)) < 4.5
+
+
+def test_a_flood_of_copies_collapses_before_it_is_shuffled(large):
+    thinned = without_floods(large.range(ROWS).selectExpr("if(id % 2 = 0, 0, id) AS id"), "id")
+    assert [row.copies for row in thinned.where("id = 0").collect()] == [ROWS // 2]
+    assert thinned.agg(F.sum("copies")).first()[0] == ROWS
