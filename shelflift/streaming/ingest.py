@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.functions.dates import REPORTING_PERIOD, Period, month_of_key
+from shelflift.operators.joins import is_small
 from shelflift.operators.merging import newest, partitions_of
 from shelflift.operators.screening import conform_purchases, dated_outside, screen
 from shelflift.operators.star import fact_rows, keyed_dimension
@@ -40,7 +41,7 @@ def stream_fact_ingest(
     def append(change: Change, batch: DataFrame) -> None:
         dimensions = {dimension.name: change.read(dimension.name) for dimension in DIMENSIONS}
         dated, others = screen(batch, dated_outside(period))
-        change.append(STREAMED_FACT, fact_rows(dated, dimensions), month_of_key())
+        change.append(STREAMED_FACT, fact_rows(dated, dimensions), month_of_key(), is_small(batch))
         change.append(quarantine_of(STREAMED_FACT), others)
 
     with arrivals.store.change() as setup:

@@ -150,3 +150,9 @@ def test_a_flood_of_copies_collapses_before_it_is_shuffled(large):
     thinned = without_floods(large.range(ROWS).selectExpr("if(id % 2 = 0, 0, id) AS id"), "id")
     assert [row.copies for row in thinned.where("id = 0").collect()] == [ROWS // 2]
     assert thinned.agg(F.sum("copies")).first()[0] == ROWS
+
+
+def test_a_large_batch_is_filed_without_a_shuffle_of_its_own(large, small):
+    rows = Sales.from_folder(large, small).purchases().count()
+    shuffles = shuffles_per_row(large, lambda: jobs.stream_fact_ingest(large, small)) * ROWS / rows
+    assert 1 <= shuffles < 4.9
