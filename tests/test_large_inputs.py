@@ -156,3 +156,7 @@ def test_a_large_batch_is_filed_without_a_shuffle_of_its_own(large, small):
     rows = Sales.from_folder(large, small).purchases().count()
     shuffles = shuffles_per_row(large, lambda: jobs.stream_fact_ingest(large, small)) * ROWS / rows
     assert 1 <= shuffles < 4.9
+
+
+def test_a_repair_shuffles_purchases_only_to_drop_copies_and_find_customers(large, inputs):
+    assert 2 <= shuffles_per_row(large, lambda: jobs.late_customer_repair(large, inputs)) < 2.5
