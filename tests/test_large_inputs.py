@@ -3,11 +3,12 @@
 import uuid
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shelflift import jobs
-from shelflift.operators.classifiers import LogisticModel
+from shelflift.operators.classifiers import Boosting, LogisticModel
 from shelflift.operators.joins import join_few, sieve, without_floods
 from shelflift.session import shuffle_partitions
 from shelflift.sources.csv_files import write_csv
@@ -160,3 +161,13 @@ def test_a_large_batch_is_filed_without_a_shuffle_of_its_own(large, small):
 
 def test_a_repair_shuffles_purchases_only_to_drop_copies_and_find_customers(large, inputs):
     assert 2 <= shuffles_per_row(large, lambda: jobs.late_customer_repair(large, inputs)) < 2.5
+
+
+def columns_left_in(folder) -> set[str]:
+    return {name for file in folder.rglob("part-*.parquet") for name in pq.read_schema(file).names}
+
+
+def test_a_comparison_keeps_its_scores_but_not_its_examples(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelflift.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    assert jobs.model_comparison(spark, small, boosting=Boosting(trees=1)).count() == 2
+    assert columns_left_in(tmp_path) & {"boosted", "age"} == {"boosted"}
