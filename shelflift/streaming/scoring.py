@@ -7,6 +7,7 @@ from shelflift.operators.classifiers import LogisticModel
 from shelflift.plans.models.examples import deliveries_to_score
 from shelflift.plans.models.training import fit_logistic
 from shelflift.schemas import PURCHASE_FEED
+from shelflift.sources.scratch import freeing_stages
 from shelflift.sources.store import Change
 from shelflift.streaming.runner import CATCH_UP, Arrivals, Pace
 
@@ -30,8 +31,8 @@ def stream_exposure_scoring(
     arrivals = Arrivals(spark, PURCHASE_FEED, input_dir, output_dir, pace)
     sales, store = arrivals.sales, arrivals.store
     if not store.has(LOGISTIC_MODEL):
-        fitted, codes = fit_logistic(sales, period)
-        with store.change() as setup:
+        with freeing_stages(), store.change() as setup:
+            fitted, codes = fit_logistic(sales, period)
             setup.replace(LOGISTIC_MODEL, fitted.to_table(spark).coalesce(1))
             setup.replace(LOGISTIC_CODE_BOOK, codes)
     probability = LogisticModel.from_table(store.read(LOGISTIC_MODEL)).probability()

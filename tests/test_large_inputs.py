@@ -171,3 +171,18 @@ def test_a_comparison_keeps_its_scores_but_not_its_examples(spark, small, tmp_pa
     monkeypatch.setattr("shelflift.sources.scratch.shared_folder", lambda _: str(tmp_path))
     assert jobs.model_comparison(spark, small, boosting=Boosting(trees=1)).count() == 2
     assert columns_left_in(tmp_path) & {"boosted", "age"} == {"boosted"}
+
+
+def test_a_logistic_fit_computes_each_example_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+    feature = F.udf(lambda number: computed.add(1) or number % 7, "long")("id").alias("a")
+    rows = spark.range(200).select(feature, F.expr("int(id % 7 + id % 5 > 5) AS label"))
+    model = LogisticModel.fit(rows, ["a"])
+    assert model.terms["a"] > 0
+    assert computed.value == model.example_count == 200
+
+
+def test_a_scoring_stream_keeps_its_model_but_not_its_examples(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelflift.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    jobs.stream_exposure_scoring(spark, small)
+    assert columns_left_in(tmp_path) & {"coefficient", "age"} == {"coefficient"}
