@@ -186,3 +186,18 @@ def test_a_scoring_stream_keeps_its_model_but_not_its_examples(spark, small, tmp
     monkeypatch.setattr("shelflift.sources.scratch.shared_folder", lambda _: str(tmp_path))
     jobs.stream_exposure_scoring(spark, small)
     assert columns_left_in(tmp_path) & {"coefficient", "age"} == {"coefficient"}
+
+
+def test_folds_are_fitted_as_if_alone_but_in_shared_passes(spark):
+    label = "int(id % 4 != 1 AND id % 7 + id % 11 > 8) AS label"
+    rows = spark.range(2_000).selectExpr("id % 7 AS a", "id % 13 AS b", "id % 4 AS fold", label)
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    models = LogisticModel.fit_folds(rows, 4, ["a", "b"])
+    context.removeJobTag(tag)
+    assert len(context._jsc.sc().statusTracker().getJobIdsForTag(tag)) <= 8
+
+    assert [model.example_count for model in models] == [1_500] * 4
+    for fold, model in enumerate(models):
+        alone = LogisticModel.fit(rows.where(f"fold != {fold}"), ["a", "b"])
+        assert model.terms == pytest.approx(alone.terms)
