@@ -16,15 +16,16 @@ from shelflift.sources.scratch import stage
 _END_OF_TIME = 2**63 - 1
 
 
-def with_last_touch(steps: DataFrame, days: int) -> DataFrame:
+def with_last_touch(steps: DataFrame, days: int, copies: str | None = None) -> DataFrame:
     """Add the struct ``touch``: the customer's latest touch at most ``days`` back, or null.
 
     A touch is its own last touch. Among touches tied in time the greatest id wins.
+    If ``copies`` names a column, steps that are equal in all others become one, with its sum.
     """
     previous = F.col("previous")
     recent = F.when(F.col("at") - previous["at"] <= days * MICROS_PER_DAY, previous)
     touch = F.coalesce(_as_touch(), recent)
-    return _with_previous_touch(steps).select(*steps.columns, touch.alias("touch"))
+    return _with_previous_touch(steps, copies).select(*steps.columns, touch.alias("touch"))
 
 
 def with_campaigns_seen(
@@ -112,10 +113,10 @@ def _as_touch() -> Column:
     return F.when(F.col("campaign_id").isNotNull(), touch)
 
 
-def _with_previous_touch(steps: DataFrame) -> DataFrame:
+def _with_previous_touch(steps: DataFrame, copies: str | None = None) -> DataFrame:
     """Add ``previous``, the customer's nearest earlier touch. At equal times touches come first."""
     ranked = steps.withColumn("_untouched", F.col("campaign_id").isNull())
     order = ["customer_id", "at", "_untouched", "transaction_id"]
-    linked = last_before(ranked, order, _as_touch(), "previous")
+    linked = last_before(ranked, order, _as_touch(), "previous", copies)
     own = F.col("previous.customer_id") == F.col("customer_id")
     return linked.select(*steps.columns, F.when(own, F.col("previous")).alias("previous"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelflift.functions.dates import MICROS_PER_MINUTE, wall_clock_micros
 from shelflift.functions.money import cents, from_cents, or_zero, ratio
 from shelflift.operators import journeys
+from shelflift.operators.joins import without_floods
 from shelflift.operators.markov import removal_effects
 from shelflift.schemas import CAMPAIGNS, CUSTOMERS, PURCHASES
 from shelflift.sources.sales import Sales, Source, open_inputs
@@ -22,15 +23,18 @@ def lookback_last_touch(
 ) -> DataFrame:
     """Credit every purchase, organic ones too, to the last campaign its customer saw recently."""
     sales = open_inputs(spark, source)
-    purchases = sales.purchases(
+    dated = sales.table(PURCHASES).where(F.col("transaction_date").isNotNull())
+    delivered = dated.select(
+        "transaction_id",
         "customer_id",
         wall_clock_micros().alias("at"),
         F.when(F.col("ad_exposed"), F.col("campaign_id")).alias("campaign_id"),
         "total_amount",
-        where=F.col("transaction_date").isNotNull(),
     )
+    # Copies go in the sort by time, so no task holds both the customers and a table of purchases.
+    purchases = without_floods(delivered, "transaction_id")
     steps = sales.forget_unknown(sales.only_known(purchases, CUSTOMERS), CAMPAIGNS)
-    return journeys.with_last_touch(steps, days).select(
+    return journeys.with_last_touch(steps, days, "copies").select(
         "transaction_id",
         "total_amount",
         F.col("touch.transaction_id").alias("touch_id"),

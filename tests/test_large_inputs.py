@@ -201,3 +201,8 @@ def test_folds_are_fitted_as_if_alone_but_in_shared_passes(spark):
     for fold, model in enumerate(models):
         alone = LogisticModel.fit(rows.where(f"fold != {fold}"), ["a", "b"])
         assert model.terms == pytest.approx(alone.terms)
+
+
+def test_a_lookback_drops_copies_in_the_shuffle_that_orders_purchases(large, inputs):
+    lookback = jobs.lookback_last_touch
+    assert 1 <= shuffles_per_row(large, lambda: lookback(large, inputs).toArrow()) < 3.5
