@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelflift import jobs
 from shelflift.operators.classifiers import Boosting, LogisticModel
 from shelflift.operators.joins import join_few, sieve, without_floods
+from shelflift.operators.ordering import number_rows
 from shelflift.session import shuffle_partitions
 from shelflift.sources.csv_files import write_csv
 from shelflift.sources.sales import Sales
@@ -206,3 +207,13 @@ def test_folds_are_fitted_as_if_alone_but_in_shared_passes(spark):
 def test_a_lookback_drops_copies_in_the_shuffle_that_orders_purchases(large, inputs):
     lookback = jobs.lookback_last_touch
     assert 1 <= shuffles_per_row(large, lambda: lookback(large, inputs).toArrow()) < 3.5
+
+
+def test_numbered_rows_are_staged_smaller_than_plain_parquet(large, small, tmp_path):
+    numbered = number_rows(Sales.from_folder(large, small).purchases(), ["transaction_id"], "key")
+    numbered.write.parquet(plain := str(tmp_path / "plain"))
+    staged, usual = (
+        large.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0]
+        for files in (numbered.inputFiles(), plain)
+    )
+    assert staged < 0.85 * usual
