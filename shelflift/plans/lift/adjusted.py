@@ -10,7 +10,7 @@ from shelflift.functions.money import cents, lift_pct, or_zero, ratio
 from shelflift.operators import features
 from shelflift.operators.bootstrap import ORIGINAL, bootstrap_sums
 from shelflift.operators.classifiers import LogisticModel
-from shelflift.operators.joins import lookup
+from shelflift.operators.joins import lookup, with_key_in
 from shelflift.operators.raking import raked_means
 from shelflift.operators.significance import compare_means
 from shelflift.operators.splitting import SEED
@@ -108,17 +108,14 @@ def bootstrap_lift_interval(
     priced = F.col("total_amount").isNotNull()
     purchases = sales.purchases("customer_id", "ad_exposed", "total_amount", where=priced)
     exposed = F.col("ad_exposed")
-    customers = (
-        purchases.groupBy("customer_id")
-        .agg(
-            F.lit(1).alias("customers"),
-            F.count_if(exposed).alias("exposed_count"),
-            F.count_if(~exposed).alias("organic_count"),
-            or_zero(F.sum(F.when(exposed, cents()))).alias("exposed_cents"),
-            or_zero(F.sum(F.when(~exposed, cents()))).alias("organic_cents"),
-        )
-        .join(sales.customers, "customer_id", "semi")
+    buyers = purchases.groupBy("customer_id").agg(
+        F.lit(1).alias("customers"),
+        F.count_if(exposed).alias("exposed_count"),
+        F.count_if(~exposed).alias("organic_count"),
+        or_zero(F.sum(F.when(exposed, cents()))).alias("exposed_cents"),
+        or_zero(F.sum(F.when(~exposed, cents()))).alias("organic_cents"),
     )
+    customers = with_key_in(buyers, sales.customers, "customer_id")
     sums = bootstrap_sums(customers, "customer_id", customers.columns[1:], resamples, seed)
 
     original = F.col("resample") == ORIGINAL

@@ -1,5 +1,6 @@
 """What large tables cost in shuffles and task sizes, shown on small ones that take their paths."""
 
+import re
 import uuid
 
 import numpy as np
@@ -8,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflift import jobs
+from shelflift.operators import joins
 from shelflift.operators.classifiers import Boosting, LogisticModel
 from shelflift.operators.joins import join_few, sieve, without_floods
 from shelflift.operators.ordering import number_rows
 from shelflift.session import shuffle_partitions
+from shelflift.sources import scratch
 from shelflift.sources.csv_files import write_csv
 from shelflift.sources.sales import Sales
 from shelflift.sources.store import Store
@@ -217,3 +220,31 @@ def test_numbered_rows_are_staged_smaller_than_plain_parquet(large, small, tmp_p
         for files in (numbered.inputFiles(), plain)
     )
     assert staged < 0.85 * usual
+
+
+def test_a_summary_is_cut_to_known_keys_as_by_a_semi_join(large):
+    rows = large.range(3_000).selectExpr("nullif(id % 2000, 7) AS key", "id")
+    table = large.range(900).selectExpr("nullif(id % 800 * 3, 9) AS key", "id AS value")
+    assert_same(joins.with_key_in(rows, table, "key"), rows.join(table, "key", "semi"))
+
+
+@pytest.fixture
+def customer_joins(spark, inputs, monkeypatch, capsys):
+    """The ways in which a job joins customers whose file is under the broadcast threshold."""
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    store = scratch._through_parquet
+
+    def explain_and_store(rows, *others):
+        rows.explain()
+        return store(rows, *others)
+
+    def of(job) -> set[str]:
+        job(session, inputs).explain()
+        return set(re.findall(r"(\w+Join) \[customer_id", capsys.readouterr().out))
+
+    monkeypatch.setattr(scratch, "_through_parquet", explain_and_store)
+    return of
+
+
+def test_a_bootstrap_holds_no_table_of_all_customers(customer_joins):
+    assert customer_joins(jobs.bootstrap_lift_interval) == {"SortMergeJoin"}
