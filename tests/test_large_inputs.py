@@ -248,3 +248,7 @@ def customer_joins(spark, inputs, monkeypatch, capsys):
 
 def test_a_bootstrap_holds_no_table_of_all_customers(customer_joins):
     assert customer_joins(jobs.bootstrap_lift_interval) == {"SortMergeJoin"}
+
+
+def test_the_frequency_test_holds_no_table_of_all_customers(customer_joins):
+    assert customer_joins(jobs.frequency_test) == {"SortMergeJoin"}
