@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflift.functions.dates import month_key
 from shelflift.functions.labels import or_none
+from shelflift.operators.joins import with_key_in
 from shelflift.operators.overlap import audience_overlap
 from shelflift.schemas import CAMPAIGNS, PURCHASES
 from shelflift.sources.sales import Source, open_inputs, open_sales
@@ -23,11 +24,10 @@ def campaign_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """How many buyers each two campaigns share, which is what dilutes their multi-touch credit."""
     sales = open_sales(spark, source)
     touches = sales.only_known(sales.table(PURCHASES).where("ad_exposed"), CAMPAIGNS)
+    pairs = touches.select("customer_id", "campaign_id").distinct()
     # A list holds each known campaign at most once, however much its customer buys.
     campaigns_by_buyer = (
-        touches.select("customer_id", "campaign_id")
-        .distinct()
-        .join(sales.customers, "customer_id", "semi")
+        with_key_in(pairs, sales.customers, "customer_id")
         .groupBy("customer_id")
         .agg(F.collect_list("campaign_id").alias("campaigns"))
     )

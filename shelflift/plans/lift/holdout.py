@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelflift.functions import moments
 from shelflift.functions.dates import MICROS_PER_DAY, wall_clock_micros
 from shelflift.functions.money import lift_pct, or_zero, ratio
-from shelflift.operators.joins import lookup
+from shelflift.operators.joins import lookup, with_key_in
 from shelflift.operators.significance import ALPHA, is_significant, reported, welch_test
 from shelflift.schemas import IMPRESSIONS
 from shelflift.sources.sales import Sales, Source, open_inputs
@@ -68,7 +68,7 @@ def _members(sales: Sales) -> DataFrame:
     Repeated impressions change neither, so they need not be removed.
     """
     shown = ~F.col("held_out")
-    return (
+    viewers = (
         sales.table(IMPRESSIONS)
         .dropna(subset=["customer_id", "campaign_id", "impression_time"])
         .groupBy("customer_id", "campaign_id")
@@ -76,8 +76,8 @@ def _members(sales: Sales) -> DataFrame:
             F.min(wall_clock_micros("impression_time")).alias("start"),
             F.when(F.bool_and(shown) == F.bool_or(shown), F.bool_or(shown)).alias("treated"),
         )
-        .join(sales.customers, "customer_id", "semi")
     )
+    return with_key_in(viewers, sales.customers, "customer_id")
 
 
 def _with_outcomes(sales: Sales, members: DataFrame, days: int) -> DataFrame:

@@ -252,3 +252,10 @@ def test_a_bootstrap_holds_no_table_of_all_customers(customer_joins):
 
 def test_the_frequency_test_holds_no_table_of_all_customers(customer_joins):
     assert customer_joins(jobs.frequency_test) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.customer_frequency, jobs.paired_customer_test, jobs.campaigns_per_customer]
+)
+def test_a_summary_by_customer_holds_no_table_of_all_customers(customer_joins, job):
+    assert customer_joins(job) == {"SortMergeJoin"}
