@@ -259,3 +259,7 @@ def test_the_frequency_test_holds_no_table_of_all_customers(customer_joins):
 )
 def test_a_summary_by_customer_holds_no_table_of_all_customers(customer_joins, job):
     assert customer_joins(job) == {"SortMergeJoin"}
+
+
+def test_an_append_shuffles_the_starting_purchases_only_to_number_them(large, inputs):
+    assert 1 <= shuffles_per_row(large, lambda: jobs.fact_append(large, inputs).toArrow()) < 1.5
